@@ -7,6 +7,9 @@ sort key, so one hot key (even a run of identical copies, thanks to the unique t
 the caller puts last in ``order``) is spread over many partitions. Inside each
 (key, partition) segment ``lead`` runs as usual; the last row of a segment then takes the
 first row of the key's next segment from a small per-segment summary.
+
+The range-partitioned rows are checkpointed (``spark.checkpoint.dir`` must be set) so that
+segment ids are computed exactly once.
 """
 
 from __future__ import annotations
@@ -33,10 +36,14 @@ def next_in_key_order(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     seg = "_seg"
-    # An explicit partition count keeps adaptive execution from coalescing this exchange,
-    # so every reader of it sees the same partition ids.
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
-        seg, F.spark_partition_id()
+    # Segment ids must be identical for both readers below. Two separately planned range
+    # exchanges may sample different bounds, so the segmented rows are written once to the
+    # shared checkpoint folder (which also cuts the lineage) and both readers use that copy.
+    # The explicit partition count keeps adaptive execution from coalescing the exchange.
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
+        .withColumn(seg, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     in_segment = Window.partitionBy(*keys, seg).orderBy(*order)
     within = ranged.withColumn(next_col, F.lead(F.col(value)).over(in_segment)).withColumn(
