@@ -261,3 +261,36 @@ SELECT empid, ename, salary, deptno,
        THEN false ELSE is_valid END AS is_valid
 FROM employee_history
 """
+
+
+#: Default instant of the point-in-time read: the start of 2024, inside the change period.
+DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 1, 1)
+
+
+def employee_history_as_of(
+    spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_AS_OF_INSTANT
+) -> DataFrame:
+    """Employee versions valid at the instant ``at``, from the dated sequential load.
+
+    A version is valid at ``at`` when its range holds it: ``valid_from`` is NULL (the start
+    is unknown) or at most ``at``, and ``valid_to`` is NULL (open) or after ``at``. Expired
+    versions from the starting dimension carry no close date and are left out, since their
+    range is unknown.
+    """
+    dated = scd2_validity_dates(spark, base_dir)
+    instant = F.lit(at).cast("timestamp_ntz")
+    holds = (F.col("valid_from").isNull() | (F.col("valid_from") <= instant)) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > instant)
+    )
+    undated_expired = (~F.col("is_valid")) & F.col("valid_to").isNull()
+    return dated.where(holds & ~F.coalesce(undated_expired, F.lit(False))).select(
+        "empid", "ename", "salary", "deptno", "valid_from", "valid_to"
+    )
+
+
+EMPLOYEE_HISTORY_AS_OF_SQL = f"""
+SELECT empid, ename, salary, deptno, valid_from, valid_to FROM ({SCD2_VALIDITY_DATES_SQL}) d
+WHERE (valid_from IS NULL OR valid_from <= TIMESTAMP '2024-01-01 00:00:00')
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')
+  AND NOT coalesce((NOT is_valid) AND valid_to IS NULL, false)
+"""

@@ -78,10 +78,12 @@ def stage_fill(
 ) -> None:
     """Append one fill to staging and, if ``log`` is given, to the insert log.
 
-    The fill is checkpointed once so both appends write exactly the same rows even if the
-    upstream source is not repeatable.
+    With a log the fill is checkpointed once, so both appends write exactly the same rows
+    even if the upstream source is not repeatable.
     """
-    rows = fill.select(*load.columns).checkpoint(eager=True)
+    rows = fill.select(*load.columns)
+    if log is not None:
+        rows = rows.checkpoint(eager=True)
     catalog.append_by_name(rows.withColumn(LOAD_NO, F.lit(load_no).cast("int")), load.staging)
     if log is not None:
         catalog.append_by_name(rows, log)
