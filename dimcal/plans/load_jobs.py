@@ -59,8 +59,8 @@ def _run_emp(spark: SparkSession, base_dir: str, ws: Workspace, log: bool) -> lo
     load = emp_load(hr)
     log_table = f"{hr}.{EMP_LOG}" if log else None
     loading.create_staging(spark, load, log_table)
-    loading.create_target(spark, load, ws.root)
-    loading.run_fills(spark, load, read_table(spark, base_dir, "emp_staging"), ws.root, log_table)
+    loading.create_target(spark, load)
+    loading.run_fills(spark, load, read_table(spark, base_dir, "emp_staging"), log_table)
     return load
 
 
@@ -68,8 +68,8 @@ def _run_member(spark: SparkSession, base_dir: str, ws: Workspace) -> loading.St
     crm = ws.ensure_db(spark, "crm")
     load = member_load(crm)
     loading.create_staging(spark, load)
-    loading.create_target(spark, load, ws.root, read_table(spark, base_dir, "member_history"))
-    loading.run_fills(spark, load, read_table(spark, base_dir, "member_staging"), ws.root)
+    loading.create_target(spark, load, read_table(spark, base_dir, "member_history"))
+    loading.run_fills(spark, load, read_table(spark, base_dir, "member_staging"))
     return load
 
 

@@ -1,16 +1,29 @@
-"""Recurring loads through a staging table, with an insert audit log.
+"""Recurring type 2 loads through a staging table, with an insert audit log.
 
 The cycle a warehouse runs for every arriving fill:
 
 1. :func:`stage_fill` appends the fill to the staging table and, when a log is kept, the
    same rows to the insert log (the log is append-only and never truncated).
 2. :func:`load_staged` applies every staged fill not yet applied, in ``load_no`` order,
-   as a set-based type 2 load; writes the target after each fill; empties staging.
+   then empties staging.
 
-Progress is recorded *inside* the target: every row a fill adds carries its ``load_no``,
-and the target is replaced atomically (new version folder, then the catalog entry is
-repointed). So after a stop the next run sees exactly which fills are in the target,
-skips them, and resumes at the first fill not yet applied; no fill is applied twice.
+Storage is append-only, so a fill costs in proportion to the fill, not to the history:
+
+- ``<target>_versions`` holds every version, partitioned by ``load_no`` (the fill that added
+  it; NULL for the rows the target started with). Loading a fill appends one partition.
+- ``<target>`` is a catalog view that derives the current flag. A row added by fill ``i``
+  is current exactly when no later fill holds its key (or its key is NULL); a starting row
+  keeps its flag, except that an exactly-current flag becomes expired once any fill holds
+  its key. That is precisely the state that applying the fills one at a time as set-based
+  type 2 loads produces, because expired versions never change again.
+
+Progress is the partition list itself: a fill is applied once its partition exists (the
+append is committed as one job), so after a stop the next run skips applied fills and
+resumes at the first one not yet applied; no fill is ever applied twice.
+
+Before a fill is appended it is validated as the set-based load requires: a key repeated
+within the fill must not already have a current version. Only fills that repeat a key at
+all pay for that check, which reads the key column of the versions table.
 """
 
 from __future__ import annotations
@@ -20,12 +33,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimcal.operators.history import Flag, scd2_batch
+from dimcal.operators.history import DuplicateBatchKeys, Flag
+from dimcal.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null
 from dimcal.sources import catalog
 
 LOAD_NO = "load_no"
 
 
+def _sql_literal(value: object) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """A staging table and the type 2 target it loads into.
@@ -41,36 +63,64 @@ class StagedLoad:
     column_types: tuple[str, ...]
     flag: Flag
 
-    def staging_ddl(self) -> str:
-        cols = [f"`{c}` {t}" for c, t in zip(self.columns, self.column_types)]
-        return ", ".join([*cols, f"`{LOAD_NO}` INT"])
+    @property
+    def versions(self) -> str:
+        return f"{self.target}_versions"
 
-    def target_ddl(self) -> str:
-        cols = [f"`{c}` {t}" for c, t in zip(self.columns, self.column_types)]
-        return ", ".join([*cols, f"`{self.flag.column}` STRING", f"`{LOAD_NO}` INT"])
+    def _typed(self) -> list[str]:
+        return [f"`{c}` {t}" for c, t in zip(self.columns, self.column_types)]
+
+    def staging_ddl(self) -> str:
+        return ", ".join([*self._typed(), f"`{LOAD_NO}` INT"])
+
+    def versions_columns(self) -> list[str]:
+        return [*self.columns, self.flag.column, LOAD_NO]
+
+    def view_sql(self) -> str:
+        """The current-flag view over the versions table (see the module docstring)."""
+        keys = [f"`{k}`" for k in self.keys]
+        flag = f"`{self.flag.column}`"
+        cur, exp = _sql_literal(self.flag.current), _sql_literal(self.flag.expired)
+        key_null = " OR ".join(f"v.{k} IS NULL" for k in keys)
+        key_present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        on = " AND ".join(f"v.{k} = l.{k}" for k in keys)
+        cols = ", ".join(f"v.`{c}`" for c in self.columns)
+        return (
+            f"SELECT {cols},"
+            f" CASE WHEN v.{LOAD_NO} IS NULL THEN"
+            f"   CASE WHEN v.{flag} = {cur} AND l._latest IS NOT NULL THEN {exp} ELSE v.{flag} END"
+            f" WHEN {key_null} OR v.{LOAD_NO} = l._latest THEN {cur} ELSE {exp} END AS {flag},"
+            f" v.{LOAD_NO}"
+            f" FROM {self.versions} v LEFT JOIN ("
+            f"   SELECT {', '.join(keys)}, max({LOAD_NO}) AS _latest FROM {self.versions}"
+            f"   WHERE {LOAD_NO} IS NOT NULL AND {key_present} GROUP BY {', '.join(keys)}"
+            f" ) l ON {on}"
+        )
 
 
 def create_staging(spark: SparkSession, load: StagedLoad, log: str | None = None) -> None:
     """Create the staging table (and the insert log, same business columns) if absent."""
     catalog.create_table(spark, load.staging, load.staging_ddl())
     if log is not None:
-        cols = [f"`{c}` {t}" for c, t in zip(load.columns, load.column_types)]
-        catalog.create_table(spark, log, ", ".join(cols))
+        catalog.create_table(spark, log, ", ".join(load._typed()))
 
 
-def create_target(
-    spark: SparkSession, load: StagedLoad, versions_root: str, initial: DataFrame | None = None
-) -> None:
-    """Create the target if absent, empty or holding ``initial`` (rows of no fill)."""
-    if spark.catalog.tableExists(load.target):
+def create_target(spark: SparkSession, load: StagedLoad, initial: DataFrame | None = None) -> None:
+    """Create the versions table and the target view if absent.
+
+    ``initial`` rows (with their own flags) become the starting state, belonging to no fill.
+    """
+    if spark.catalog.tableExists(load.versions):
         return
-    if initial is None:
-        initial = spark.createDataFrame([], load.target_ddl())
-    else:
-        initial = initial.select(
-            *load.columns, load.flag.column, F.lit(None).cast("int").alias(LOAD_NO)
-        )
-    catalog.replace_table(spark, initial, load.target, versions_root)
+    flag_type = "BOOLEAN" if isinstance(load.flag.current, bool) else "STRING"
+    spark.sql(
+        f"CREATE TABLE {load.versions} ({', '.join(load._typed())}, `{load.flag.column}` {flag_type},"
+        f" `{LOAD_NO}` INT) USING parquet PARTITIONED BY ({LOAD_NO})"
+    )
+    if initial is not None:
+        rows = initial.select(*load.columns, load.flag.column, F.lit(None).cast("int").alias(LOAD_NO))
+        rows.select(*load.versions_columns()).write.insertInto(load.versions)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {load.target} AS {load.view_sql()}")
 
 
 def stage_fill(
@@ -89,30 +139,65 @@ def stage_fill(
         catalog.append_by_name(rows, log)
 
 
-def applied_fills(spark: SparkSession, target: str) -> set[int]:
-    """Fill numbers already present in the target (a small control result)."""
-    rows = spark.table(target).where(F.col(LOAD_NO).isNotNull()).select(LOAD_NO).distinct()
-    return {r[0] for r in rows.collect()}
+def applied_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
+    """Fill numbers already in the target, read from the partition list (metadata only)."""
+    done = set()
+    for row in spark.sql(f"SHOW PARTITIONS {load.versions}").collect():
+        value = row[0].split("=", 1)[1]
+        if value.lstrip("-").isdigit():
+            done.add(int(value))
+    return done
+
+
+def check_fill(spark: SparkSession, load: StagedLoad, batch: DataFrame) -> None:
+    """Refuse a fill that repeats a key which already has a current version.
+
+    Before a new fill every key of an earlier fill has a current version, and so has every
+    key whose starting row is exactly current; the versions table answers both.
+    """
+    keys = list(load.keys)
+    repeated = (
+        batch.where(all_not_null(keys))
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") >= 2)
+        .select(*keys)
+    )
+    n_repeated = repeated.limit(DEFAULT_BROADCAST_ROWS + 1).count()
+    if n_repeated == 0:
+        return
+    if n_repeated <= DEFAULT_BROADCAST_ROWS:
+        # Few repeated keys: stream the versions past a broadcast of them, no shuffle.
+        repeated = F.broadcast(repeated)
+    versions = spark.table(load.versions)
+    current = versions.where(
+        F.col(LOAD_NO).isNotNull() | (F.col(load.flag.column) == F.lit(load.flag.current))
+    ).select(*keys)
+    bad = current.join(repeated, keys, "left_semi").limit(1).collect()
+    if bad:
+        raise DuplicateBatchKeys(
+            f"fill repeats key {bad[0].asDict()} which already has a current version"
+        )
 
 
-def load_staged(spark: SparkSession, load: StagedLoad, versions_root: str) -> list[int]:
+def load_staged(spark: SparkSession, load: StagedLoad) -> list[int]:
     """Apply every staged fill not yet in the target, in ``load_no`` order, then empty staging.
 
-    Each fill is a set-based type 2 load (:func:`dimcal.operators.history.scd2_batch`),
-    validated before anything is written; a failing fill stops the job with the target at
-    the previous fill and staging untouched. Returns the fill numbers applied by this call.
+    Each fill is validated by :func:`check_fill` before anything is written; a failing fill
+    stops the job with the target at the previous fill and staging untouched. Returns the
+    fill numbers applied by this call.
     """
     staged = spark.table(load.staging)
     fills = sorted(r[0] for r in staged.select(LOAD_NO).distinct().collect())
-    done = applied_fills(spark, load.target)
+    done = applied_fills(spark, load)
     applied = []
     for load_no in fills:
         if load_no in done:
             continue
         batch = staged.where(F.col(LOAD_NO) == load_no)
-        current = spark.table(load.target)
-        nxt = scd2_batch(current, batch, list(load.keys), load.flag)
-        catalog.replace_table(spark, nxt, load.target, versions_root)
+        check_fill(spark, load, batch)
+        rows = batch.select(*load.columns, F.lit(load.flag.current).alias(load.flag.column), LOAD_NO)
+        rows.select(*load.versions_columns()).write.insertInto(load.versions)
         applied.append(load_no)
     catalog.truncate_table(spark, load.staging)
     return applied
@@ -124,13 +209,9 @@ def fill_numbers(fills: DataFrame) -> list[int]:
 
 
 def run_fills(
-    spark: SparkSession,
-    load: StagedLoad,
-    fills: DataFrame,
-    versions_root: str,
-    log: str | None = None,
+    spark: SparkSession, load: StagedLoad, fills: DataFrame, log: str | None = None
 ) -> None:
     """Stage and load each fill of ``fills`` in turn, as the recurring job would run."""
     for load_no in fill_numbers(fills):
         stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
-        load_staged(spark, load, versions_root)
+        load_staged(spark, load)

@@ -29,13 +29,13 @@ def _emp_setup(spark, name):
     load = load_jobs.emp_load(ws.ensure_db(spark, "hr"))
     log = f"{ws.db('hr')}.{load_jobs.EMP_LOG}"
     loading.create_staging(spark, load, log)
-    loading.create_target(spark, load, ws.root)
+    loading.create_target(spark, load)
     return ws, load, log
 
 
 def test_two_fills_into_empty_targets(spark):
     ws, load, log = _emp_setup(spark, "test_emp")
-    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP), ws.root, log)
+    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP), log)
     target = {(r.eid, r.edept, r.esal): r.active for r in spark.table(load.target).collect()}
     assert len(target) == 7 and sum(v == "Y" for v in target.values()) == 5
     assert target[("E201", 10, 40000)] == "N" and target[("E201", 30, 40000)] == "Y"
@@ -44,8 +44,8 @@ def test_two_fills_into_empty_targets(spark):
     cws = Workspace.create(spark, "test_cust")
     cload = load_jobs.member_load(cws.ensure_db(spark, "crm"))
     loading.create_staging(spark, cload)
-    loading.create_target(spark, cload, cws.root)
-    loading.run_fills(spark, cload, spark.createDataFrame(CUST_FILLS, CUST), cws.root)
+    loading.create_target(spark, cload)
+    loading.run_fills(spark, cload, spark.createDataFrame(CUST_FILLS, CUST))
     cust = {(r.cust_id, r.loc): r.active for r in spark.table(cload.target).collect()}
     assert len(cust) == 7 and sum(v == "Y" for v in cust.values()) == 5
     assert cust[(30014, "Mumbai")] == "N" and cust[(30014, "Bangalore")] == "Y"
@@ -55,14 +55,16 @@ def test_resume_never_applies_a_fill_twice(spark):
     ws, load, log = _emp_setup(spark, "test_resume")
     fills = spark.createDataFrame(EMP_FILLS, EMP)
     loading.stage_fill(spark, load, fills.where("load_no = 1"), 1, log)
-    assert loading.load_staged(spark, load, ws.root) == [1]
-    # The next fill is staged, and the job stops after writing the target but before
-    # emptying staging: simulate by loading without the truncate and staging again.
+    assert loading.load_staged(spark, load) == [1]
     loading.stage_fill(spark, load, fills.where("load_no = 2"), 2, log)
-    assert loading.load_staged(spark, load, ws.root) == [2]
+    assert loading.load_staged(spark, load) == [2]
+    # A stop after fill 2 was written but before staging was emptied leaves fill 2 staged
+    # again; the rerun must skip it.
     loading.stage_fill(spark, load, fills.where("load_no = 2"), 2)
-    assert loading.load_staged(spark, load, ws.root) == []
+    assert loading.load_staged(spark, load) == []
     assert spark.table(load.target).count() == 7
+    assert spark.table(load.staging).count() == 0
+    assert loading.applied_fills(spark, load) == {1, 2}
 
 
 def test_failing_fill_stops_with_previous_state(spark):
@@ -71,7 +73,7 @@ def test_failing_fill_stops_with_previous_state(spark):
         [("E1", "A", 1, 1, 1), ("E1", "A", 2, 1, 2), ("E1", "A", 3, 1, 2)], EMP
     )
     with pytest.raises(Exception, match="current version"):
-        loading.run_fills(spark, load, fills, ws.root)
+        loading.run_fills(spark, load, fills)
     assert [r.esal for r in spark.table(load.target).collect()] == [1]
 
 
@@ -99,3 +101,38 @@ def test_filter_table_uses_parameters(spark):
     assert [r.ename for r in quoted] == ["O'Neil"]
     with pytest.raises(load_jobs.UnknownTable):
         load_jobs.filter_table(spark, f"{db}.missing", "ename", "x")
+
+
+def test_append_only_view_equals_fill_by_fill_batch_loads(spark):
+    import random
+
+    from dimcal.operators.history import scd2_batch
+
+    rng = random.Random(11)
+    # Made-up starting rows with odd flags (NULL, lower case) and fills that revisit keys.
+    start = [(k, f"n{k}", rng.choice(["Y", "N", "y", None])) for k in range(12)] + [(None, "nul", "Y")]
+    fills = []
+    for load_no in range(1, 6):
+        keys = rng.sample(range(20), 6)
+        fills += [(k, f"n{k}-{load_no}", load_no) for k in keys]
+        fills.append((None, f"nul-{load_no}", load_no))
+    hist_schema = "cust_id bigint, cust_name string, active string"
+    fill_schema = "cust_id bigint, cust_name string, load_no int"
+
+    ws = Workspace.create(spark, "test_view_equivalence")
+    db = ws.ensure_db(spark, "crm")
+    load = loading.StagedLoad(
+        staging=f"{db}.stage", target=f"{db}.dim", keys=("cust_id",),
+        columns=("cust_id", "cust_name"), column_types=("BIGINT", "STRING"), flag=load_jobs.ACTIVE,
+    )
+    loading.create_staging(spark, load)
+    loading.create_target(spark, load, spark.createDataFrame(start, hist_schema))
+    loading.run_fills(spark, load, spark.createDataFrame(fills, fill_schema))
+    got = sorted((tuple(r) for r in spark.table(load.target).select("cust_id", "cust_name", "active").collect()), key=str)
+
+    state = spark.createDataFrame(start, hist_schema)
+    for load_no in range(1, 6):
+        batch = spark.createDataFrame([f[:2] for f in fills if f[2] == load_no], "cust_id bigint, cust_name string")
+        state = spark.createDataFrame(scd2_batch(state, batch, ["cust_id"], load_jobs.ACTIVE).collect(), hist_schema)
+    want = sorted((tuple(r) for r in state.collect()), key=str)
+    assert got == want
