@@ -44,10 +44,10 @@ def scd2_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = audit_log.arriving_rows(
         spark, base_dir, "employee_updates.parquet*", schemas.EMPLOYEE_UPDATES
     )
-    stream.run_scd2_stream(
-        changes, state_root, ws.path("_checkpoints", "scd2"), EMP_KEYS, CHANGE_ORDER
+    stream.run_scd2_stream(changes, state_root, ws.path("_checkpoints", "scd2"), CHANGE_ORDER)
+    return stream.read_dimension(
+        spark, state_root, schemas.EMPLOYEE_HISTORY.fieldNames(), EMP_KEYS
     )
-    return stream.read_state(spark, state_root).select(*schemas.EMPLOYEE_HISTORY.fieldNames())
 
 
 SCD2_STREAM_SQL = history_jobs.EMPLOYEE_SCD2_SEQUENTIAL_SQL

@@ -1,16 +1,19 @@
 """Streaming type 2 load: a change feed maintains a dimension, micro-batch by micro-batch.
 
-The dimension is the stream's state, kept as versioned Parquet folders: micro-batch ``n``
-reads version ``n`` and writes version ``n + 1`` (each attempt to a fresh folder, marked
-complete by ``_SUCCESS``), so a replayed micro-batch writes the same state again and a
-restart continues from the last committed batch. Nothing is ever overwritten. No state store or
-watermark is needed because the state is the dimension itself.
-
-Changes are applied in *change* order, not arrival order: every version carries its
-change position ``(order columns..., batch id, row id)``, and within a key only the
-largest position seen so far is current. A change that arrives late therefore never
-becomes current over a later change of the same key, and after all input has arrived the
-dimension equals the batch sequential load of the whole change table.
+The dimension is kept append-only. Micro-batch ``n`` writes just its own changes, each
+tagged with its change position ``(order columns..., batch id, row id)``, to a new folder
+``b<n>-<attempt>`` under the state root; the starting dimension sits in a ``base-<attempt>``
+folder. A folder counts once it is complete (``_SUCCESS``) and only the first complete
+attempt of each batch is read, so a replayed micro-batch or a restart never duplicates a
+change and nothing is ever overwritten. Each micro-batch therefore costs in proportion to
+the batch, not to the dimension.
+
+The current flag is derived when the dimension is read (:func:`read_dimension`): within a
+key only the change with the largest position is current, and every starting row of a
+key that has changes is expired. Changes are thus applied in *change* order, not arrival
+order: a change that arrives late never becomes current over a later change of the same
+key, and after all input has arrived the dimension equals the batch sequential load of
+the whole change table.
 """
 
 from __future__ import annotations
@@ -25,143 +28,131 @@ from dimcal.operators.history import BOOLEAN_FLAG, Flag
 from dimcal.operators.joins import all_not_null
 
 POSITION = "_change_position"
-_LATEST = "_latest"
+BASE = "base"
 
 
-def _new_version_path(state_root: str, version: int) -> str:
-    return f"{state_root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex}"
+def _attempt_path(state_root: str, part: str) -> str:
+    return f"{state_root.rstrip('/')}/{part}-{uuid.uuid4().hex}"
 
 
-def _complete_versions(spark: SparkSession, state_root: str) -> dict[int, str]:
-    """Complete state folders by version (the first complete attempt of each version)."""
+def _batch_part(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
+def complete_parts(spark: SparkSession, state_root: str) -> dict[str, str]:
+    """The first complete folder of each part (``base`` or ``b<n>``) under ``state_root``."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(state_root)
     fs = root.getFileSystem(hconf)
     if not fs.exists(root):
         return {}
-    found: dict[int, str] = {}
+    found: dict[str, str] = {}
     for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        number = name[1:].split("-", 1)[0]
-        if not (name.startswith("v") and number.isdigit()):
+        part = status.getPath().getName().split("-", 1)[0]
+        if part != BASE and not (part.startswith("b") and part[1:].isdigit()):
             continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.setdefault(int(number), status.getPath().toString())
+            found.setdefault(part, status.getPath().toString())
     return found
 
 
-def latest_version(spark: SparkSession, state_root: str) -> int | None:
-    """Highest fully written state version under ``state_root`` (None if there is none)."""
-    versions = _complete_versions(spark, state_root)
-    return max(versions) if versions else None
-
-
-def read_state(spark: SparkSession, state_root: str, version: int | None = None) -> DataFrame:
-    """The dimension as of ``version`` (default: the latest), with its change positions."""
-    versions = _complete_versions(spark, state_root)
-    if version is None and versions:
-        version = max(versions)
-    if version not in versions:
-        raise FileNotFoundError(f"no complete state version {version} under {state_root}")
-    return spark.read.parquet(versions[version])
-
-
 def initialise_state(
     spark: SparkSession, dimension: DataFrame, order_schema: str, state_root: str
 ) -> None:
-    """Write the starting dimension as version 0, unless a state already exists."""
-    if latest_version(spark, state_root) is not None:
+    """Write the starting dimension as the base part, unless one exists already."""
+    if BASE in complete_parts(spark, state_root):
         return
     start = dimension.withColumn(POSITION, F.lit(None).cast(order_schema))
-    start.write.parquet(_new_version_path(state_root, 0))
+    start.write.parquet(_attempt_path(state_root, BASE))
 
 
-def apply_changes(
-    state: DataFrame,
-    changes: DataFrame,
-    batch_id: int,
-    keys: list[str],
-    order_by: list[str],
-    flag: Flag = BOOLEAN_FLAG,
+def state_writer(
+    state_root: str, order_by: list[str], flag: Flag = BOOLEAN_FLAG
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch's changes to the state."""
+
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        if _batch_part(batch_id) in complete_parts(spark, state_root):
+            return  # a replay of a batch that was already written
+        flag_type = "boolean" if isinstance(flag.current, bool) else "string"
+        positioned = changes.withColumn(flag.column, F.lit(None).cast(flag_type)).withColumn(
+            POSITION,
+            F.struct(
+                *[F.col(c) for c in order_by],
+                F.lit(batch_id).cast("long").alias("batch_id"),
+                F.monotonically_increasing_id().alias("row_id"),
+            ),
+        )
+        positioned.write.parquet(_attempt_path(state_root, _batch_part(batch_id)))
+
+    return write_batch
+
+
+def read_versions(spark: SparkSession, state_root: str, columns: list[str]) -> DataFrame:
+    """Every stored version (starting rows and changes) with its change position."""
+    parts = complete_parts(spark, state_root)
+    if BASE not in parts:
+        raise FileNotFoundError(f"no starting dimension under {state_root}")
+    frames = [spark.read.parquet(path).select(*columns, POSITION) for path in parts.values()]
+    out = frames[0]
+    for more in frames[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def derive_current(
+    versions: DataFrame, keys: list[str], flag: Flag = BOOLEAN_FLAG
 ) -> DataFrame:
-    """Next state after one micro-batch of changes (see the module docstring).
+    """Set the flag from change positions: the latest change of a key is its current version.
 
-    Keys of the batch get as current version the change with the largest position among
-    the state's current version and the batch's changes; all their other versions are
-    expired. Rows of other keys are unchanged. Changes with a NULL key are current.
+    Starting rows (no position) keep their flag unless their key has changes, in which case
+    they are expired. Changes with a NULL key are current. The per-key latest position is a
+    map-side combined aggregation joined back, so no task holds a whole key.
     """
-    columns = [c for c in state.columns if c != POSITION]
-    data_cols = [c for c in columns if c != flag.column]
-    incoming = changes.withColumn(
-        POSITION,
-        F.struct(
-            *[F.col(c) for c in order_by],
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.monotonically_increasing_id().alias("row_id"),
-        ),
-    )
-    batch_latest = (
-        incoming.where(all_not_null(keys)).groupBy(*keys).agg(F.max(POSITION).alias("_b"))
-    )
-    state_latest = (
-        state.where(flag.is_current() & F.col(POSITION).isNotNull())
+    columns = [c for c in versions.columns if c != POSITION]
+    latest = (
+        versions.where(F.col(POSITION).isNotNull() & all_not_null(keys))
         .groupBy(*keys)
-        .agg(F.max(POSITION).alias("_s"))
-    )
-    latest = batch_latest.join(state_latest, keys, "left").select(
-        *keys, F.greatest("_b", "_s").alias(_LATEST)
+        .agg(F.max(POSITION).alias("_latest"))
     )
-    old = state.join(latest, keys, "left").select(
-        *data_cols,
-        F.when(
-            F.col(_LATEST).isNull(), F.col(flag.column)
-        ).when(F.col(POSITION) == F.col(_LATEST), F.lit(flag.current))
+    joined = versions.join(latest, keys, "left")
+    is_change = F.col(POSITION).isNotNull()
+    current = (
+        F.when(~is_change & F.col("_latest").isNull(), F.col(flag.column))
+        .when(~is_change, F.lit(flag.expired))
+        .when(F.col("_latest").isNull() | (F.col(POSITION) == F.col("_latest")), F.lit(flag.current))
         .otherwise(F.lit(flag.expired))
-        .alias(flag.column),
-        POSITION,
     )
-    new = incoming.join(latest, keys, "left").select(
-        *data_cols,
-        F.when(
-            F.col(_LATEST).isNull() | (F.col(POSITION) == F.col(_LATEST)), F.lit(flag.current)
-        )
-        .otherwise(F.lit(flag.expired))
-        .alias(flag.column),
-        POSITION,
-    )
-    return old.select(*columns, POSITION).unionByName(new.select(*columns, POSITION))
-
-
-def state_writer(
-    state_root: str, keys: list[str], order_by: list[str], flag: Flag = BOOLEAN_FLAG
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that applies each micro-batch to the versioned state."""
+    return joined.select(*[current.alias(c) if c == flag.column else F.col(c) for c in columns])
 
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        state = read_state(spark, state_root, batch_id)
-        nxt = apply_changes(state, changes, batch_id, keys, order_by, flag)
-        nxt.write.parquet(_new_version_path(state_root, batch_id + 1))
 
-    return write_batch
+def read_dimension(
+    spark: SparkSession,
+    state_root: str,
+    columns: list[str],
+    keys: list[str],
+    flag: Flag = BOOLEAN_FLAG,
+) -> DataFrame:
+    """The dimension as of the last written micro-batch, with derived current flags."""
+    return derive_current(read_versions(spark, state_root, columns), keys, flag)
 
 
 def run_scd2_stream(
     changes: DataFrame,
     state_root: str,
     checkpoint_path: str,
-    keys: list[str],
     order_by: list[str],
     flag: Flag = BOOLEAN_FLAG,
 ) -> None:
-    """Consume all available changes into the state, one ``foreachBatch`` write per batch.
+    """Consume all available changes into the state, one ``foreachBatch`` append per batch.
 
-    ``initialise_state`` must have written version 0 first. Batch ids continue across
-    restarts (they come from the checkpoint), so batch ``n`` always reads version ``n``.
+    ``initialise_state`` must have written the base part first. Batch ids come from the
+    checkpoint, so they continue across restarts.
     """
     query = (
-        changes.writeStream.foreachBatch(state_writer(state_root, keys, order_by, flag))
+        changes.writeStream.foreachBatch(state_writer(state_root, order_by, flag))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

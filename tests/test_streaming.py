@@ -57,10 +57,12 @@ def test_stream_equals_sequential_load_with_late_changes(spark):
     state, ckpt = ws.path("state"), ws.path("ckpt")
     stream.initialise_state(spark, history, POSITION_TYPE, state)
 
+    columns = schemas.EMPLOYEE_HISTORY.fieldNames()
+
     def run():
         changes = audit_log.arriving_rows(spark, inbox, "arrival-*", schemas.EMPLOYEE_UPDATES)
-        stream.run_scd2_stream(changes, state, ckpt, ["empid"], ["changed_at", "change_id"])
-        return stream.read_state(spark, state).drop(stream.POSITION)
+        stream.run_scd2_stream(changes, state, ckpt, ["changed_at", "change_id"])
+        return stream.read_dimension(spark, state, columns, ["empid"])
 
     run()
     _updates(spark, late).write.parquet(f"{inbox}/arrival-2")
@@ -68,9 +70,10 @@ def test_stream_equals_sequential_load_with_late_changes(spark):
     expected = scd2_sequential(history, _updates(spark, early + late), ["empid"], ["changed_at", "change_id"])
     assert sorted(map(tuple, streamed.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
     assert [r.salary for r in streamed.where("empid = 2 AND is_valid").collect()] == [21]
-    # A replayed micro-batch writes the same state again.
-    version = stream.latest_version(spark, state)
-    replay = stream.state_writer(state, ["empid"], ["changed_at", "change_id"])
-    replay(_updates(spark, late), version - 1)
-    again = stream.read_state(spark, state, version).drop(stream.POSITION)
+    # A replayed micro-batch leaves the same state, and so does a rerun with no new input.
+    parts = stream.complete_parts(spark, state)
+    last = max(p for p in parts if p != stream.BASE)
+    stream.state_writer(state, ["changed_at", "change_id"])(_updates(spark, late), int(last[1:]))
+    assert stream.complete_parts(spark, state) == parts
+    again = run()
     assert sorted(map(tuple, again.collect()), key=key) == sorted(map(tuple, streamed.collect()), key=key)
