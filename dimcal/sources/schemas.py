@@ -1,7 +1,7 @@
 """Declared schemas of the tables the jobs read.
 
 Jobs read with these schemas instead of inferring them, so a file that drifts from the
-contract fails at the scan instead of producing silently different types downstream.
+declared shape fails at the scan instead of producing silently different types downstream.
 """
 
 from __future__ import annotations

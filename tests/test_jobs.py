@@ -1,4 +1,4 @@
-"""Every job against its DuckDB reference SQL, and the shape of the plans."""
+"""Every job against an independent DuckDB statement of its result, and the shape of the plans."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = [(m, name) for m, names in JOBS for name in names]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, sf_mid, module, name):
+def test_job_matches_duckdb_statement(spark, sf_mid, module, name):
     df = getattr(module, name)(spark, sf_mid)
     assert_matches_sql(df, getattr(module, name.upper() + "_SQL"), sf_mid)
 
