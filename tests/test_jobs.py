@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from dimcal.operators.history import DuplicateBatchKeys
+from dimcal.operators.history import DuplicateBatchKeys, scd2_sequential
 from dimcal.plans import calendar_jobs, customer_jobs, history_jobs, load_jobs, report_jobs, stream_jobs
+from dimcal.sources.tables import read_table
 from tests.oracle import assert_matches_sql
 
 JOBS = [
@@ -86,3 +87,27 @@ def test_filter_and_columns_reach_the_scan(spark, sf_small):
     plan = report_jobs.scan_project_filter(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(deptid), EqualTo(deptid,D003)]" in plan
     assert "ReadSchema: struct<empid:bigint,name:string,deptid:string,salary:int>" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small):
+    reports = _plan(report_jobs.position_by_reports(spark, sf_small))
+    assert "partial_count" in reports
+    sequential = _plan(
+        scd2_sequential(
+            read_table(spark, sf_small, "employee_history"),
+            read_table(spark, sf_small, "employee_updates"),
+            history_jobs.EMP_KEYS,
+            history_jobs.CHANGE_ORDER,
+        )
+    )
+    # The last change per key comes from a combined aggregation, never a window per key.
+    assert "partial_max" in sequential and "Window" not in sequential
+
+
+def test_dated_load_spreads_keys_by_range(spark, sf_small):
+    plan = _plan(history_jobs.scd2_validity_dates(spark, sf_small))
+    assert "Window" in plan and "_seg" in plan
