@@ -75,6 +75,7 @@ def table_columns(spark: SparkSession, tables: list[str]) -> DataFrame:
         if not spark.catalog.tableExists(qualified):
             continue
         database, _, name = qualified.rpartition(".")
-        for position, column in enumerate(spark.catalog.listColumns(qualified), start=1):
-            rows.append((database, name, column.name, position))
+        # The resolved table schema lists the columns in stored order; no data is read.
+        for position, column in enumerate(spark.table(qualified).schema.fieldNames(), start=1):
+            rows.append((database, name, column, position))
     return spark.createDataFrame(rows, TABLE_COLUMNS_SCHEMA)
