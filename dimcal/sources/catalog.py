@@ -35,8 +35,13 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root:
 
 
 def append_by_name(df: DataFrame, table: str) -> None:
-    """Append ``df`` to an existing ``table``, matching columns by name, keeping duplicates."""
-    df.write.mode("append").saveAsTable(table)
+    """Append ``df`` to an existing ``table``, matching columns by name, keeping duplicates.
+
+    Columns are put in the table's order by name first, so the positional insert lands
+    every value in its own column; a missing column fails before anything is written.
+    """
+    columns = df.sparkSession.table(table).columns
+    df.select(*columns).write.insertInto(table)
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
