@@ -109,20 +109,30 @@ def create_target(spark: SparkSession, load: StagedLoad, initial: DataFrame | No
     """Create the versions table and the target view if absent.
 
     ``initial`` rows (with their own flags) become the starting state, belonging to no fill.
+    Every step is safe to repeat after a stop: the starting rows are loaded only while their
+    partition does not exist yet (an insert commits as a whole), and the view is created if
+    missing.
     """
-    if spark.catalog.tableExists(load.versions):
-        return
     flag_type = "BOOLEAN" if isinstance(load.flag.current, bool) else "STRING"
     spark.sql(
-        f"CREATE TABLE {load.versions} ({', '.join(load._typed())}, `{load.flag.column}` {flag_type},"
-        f" `{LOAD_NO}` INT) USING parquet PARTITIONED BY ({LOAD_NO})"
+        f"CREATE TABLE IF NOT EXISTS {load.versions} ({', '.join(load._typed())},"
+        f" `{load.flag.column}` {flag_type}, `{LOAD_NO}` INT) USING parquet PARTITIONED BY ({LOAD_NO})"
     )
-    if initial is not None:
+    if initial is not None and not _has_starting_rows(spark, load):
         rows = initial.select(*load.columns, load.flag.column, F.lit(None).cast("int").alias(LOAD_NO))
         rows.select(*load.versions_columns()).write.insertInto(load.versions)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {load.target} AS {load.view_sql()}")
 
 
+def _partition_values(spark: SparkSession, load: StagedLoad) -> list[str]:
+    rows = spark.sql(f"SHOW PARTITIONS {load.versions}").collect()
+    return [row[0].split("=", 1)[1] for row in rows]
+
+
+def _has_starting_rows(spark: SparkSession, load: StagedLoad) -> bool:
+    return "__HIVE_DEFAULT_PARTITION__" in _partition_values(spark, load)
+
+
 def stage_fill(
     spark: SparkSession, load: StagedLoad, fill: DataFrame, load_no: int, log: str | None = None
 ) -> None:
@@ -141,12 +151,12 @@ def stage_fill(
 
 def applied_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
     """Fill numbers already in the target, read from the partition list (metadata only)."""
-    done = set()
-    for row in spark.sql(f"SHOW PARTITIONS {load.versions}").collect():
-        value = row[0].split("=", 1)[1]
-        if value.lstrip("-").isdigit():
-            done.add(int(value))
-    return done
+    return {int(v) for v in _partition_values(spark, load) if v.lstrip("-").isdigit()}
+
+
+def staged_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
+    """Fill numbers waiting in the staging table (a small control result)."""
+    return {r[0] for r in spark.table(load.staging).select(LOAD_NO).distinct().collect()}
 
 
 def check_fill(spark: SparkSession, load: StagedLoad, batch: DataFrame) -> None:
@@ -188,7 +198,7 @@ def load_staged(spark: SparkSession, load: StagedLoad) -> list[int]:
     fill numbers applied by this call.
     """
     staged = spark.table(load.staging)
-    fills = sorted(r[0] for r in staged.select(LOAD_NO).distinct().collect())
+    fills = sorted(staged_fills(spark, load))
     done = applied_fills(spark, load)
     applied = []
     for load_no in fills:
@@ -211,7 +221,13 @@ def fill_numbers(fills: DataFrame) -> list[int]:
 def run_fills(
     spark: SparkSession, load: StagedLoad, fills: DataFrame, log: str | None = None
 ) -> None:
-    """Stage and load each fill of ``fills`` in turn, as the recurring job would run."""
+    """Stage and load each fill of ``fills`` in turn, as the recurring job would run.
+
+    A fill that is already applied, or already waiting in staging after a stop, is not
+    staged again, so rerunning the whole cycle neither duplicates staged rows nor applies a
+    fill twice.
+    """
     for load_no in fill_numbers(fills):
-        stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
+        if load_no not in applied_fills(spark, load) | staged_fills(spark, load):
+            stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
         load_staged(spark, load)

@@ -136,3 +136,19 @@ def test_append_only_view_equals_fill_by_fill_batch_loads(spark):
         state = spark.createDataFrame(scd2_batch(state, batch, ["cust_id"], load_jobs.ACTIVE).collect(), hist_schema)
     want = sorted((tuple(r) for r in state.collect()), key=str)
     assert got == want
+
+
+def test_rerunning_the_whole_cycle_changes_nothing(spark):
+    ws, load, log = _emp_setup(spark, "test_rerun_cycle")
+    fills = spark.createDataFrame(EMP_FILLS, EMP)
+    # A stop right after fill 2 was staged (and logged) but before it was loaded.
+    loading.stage_fill(spark, load, fills.where("load_no = 1"), 1, log)
+    loading.load_staged(spark, load)
+    loading.stage_fill(spark, load, fills.where("load_no = 2"), 2, log)
+    # The rerun of the whole cycle must neither stage fill 2 again nor apply anything twice.
+    loading.create_target(spark, load)
+    loading.run_fills(spark, load, fills, log)
+    loading.run_fills(spark, load, fills, log)
+    target = spark.table(load.target)
+    assert target.count() == 7 and target.where("active = 'Y'").count() == 5
+    assert spark.table(log).count() == 7
