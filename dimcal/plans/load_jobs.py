@@ -275,7 +275,7 @@ def filter_table(spark: SparkSession, table: str, column: str, value: str, colla
     """
     if not spark.catalog.tableExists(table):
         raise UnknownTable(f"no table named {table!r}")
-    col = f"IDENTIFIER(:col)"
+    col = "IDENTIFIER(:col)"
     predicate = (
         f"lower(rtrim({col})) = lower(rtrim(:value))" if collated else f"{col} = :value"
     )

@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimcal.operators import history as scd
 from dimcal.operators.ordering import next_in_key_order
