@@ -74,7 +74,8 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 @pytest.mark.parametrize(
     "module,name",
-    [(m, n) for m, n in CASES if m in (calendar_jobs, report_jobs, history_jobs) and n != "scd2_rerun_growth"],
+    [(m, n) for m, n in CASES if m is not stream_jobs],
+    ids=[n for m, n in CASES if m is not stream_jobs],
 )
 def test_plans_stay_in_the_jvm(spark, sf_small, module, name):
     df = getattr(module, name)(spark, sf_small)
