@@ -95,11 +95,13 @@ def read_versions(spark: SparkSession, state_root: str, columns: list[str]) -> D
     parts = complete_parts(spark, state_root)
     if BASE not in parts:
         raise FileNotFoundError(f"no starting dimension under {state_root}")
-    frames = [spark.read.parquet(path).select(*columns, POSITION) for path in parts.values()]
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more)
-    return out
+    base = spark.read.parquet(parts.pop(BASE)).select(*columns, POSITION)
+    if not parts:
+        return base
+    # One scan over every micro-batch folder keeps the plan the same size however many
+    # batches have run.
+    changes = spark.read.parquet(*parts.values()).select(*columns, POSITION)
+    return base.unionByName(changes)
 
 
 def derive_current(
