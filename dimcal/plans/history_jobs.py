@@ -278,7 +278,8 @@ def employee_history_as_of(
     range is unknown.
     """
     dated = scd2_validity_dates(spark, base_dir)
-    instant = F.lit(at).cast("timestamp_ntz")
+    # Built from text so the wall-clock instant does not depend on any time zone.
+    instant = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
     holds = (F.col("valid_from").isNull() | (F.col("valid_from") <= instant)) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > instant)
     )
