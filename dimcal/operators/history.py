@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimcal.operators.joins import all_not_null
+from dimcal.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null
 from dimcal.operators.merge import DateLike, as_date
 from dimcal.operators.ordering import next_in_key_order
 
@@ -185,8 +185,25 @@ def duplicate_batch_keys(
 def check_batch(
     history: DataFrame, batch: DataFrame, keys: list[str], flag: Flag = BOOLEAN_FLAG
 ) -> None:
-    """Raise :class:`DuplicateBatchKeys` if the batch repeats a key that has a current version."""
-    bad = duplicate_batch_keys(history, batch, keys, flag).limit(1).collect()
+    """Raise :class:`DuplicateBatchKeys` if the batch repeats a key that has a current version.
+
+    The batch's repeated keys are found first; only if there are any is the history read,
+    and then only its key and flag columns, streamed past a broadcast of the repeated keys
+    when their number is within the broadcast bound.
+    """
+    repeated = (
+        batch.where(all_not_null(keys))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_updates"))
+        .where(F.col("n_updates") >= 2)
+    )
+    n_repeated = repeated.limit(DEFAULT_BROADCAST_ROWS + 1).count()
+    if n_repeated == 0:
+        return
+    if n_repeated <= DEFAULT_BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+    current = history.where(flag.is_current()).select(*keys)
+    bad = current.join(repeated, keys, "left_semi").limit(1).collect()
     if bad:
         raise DuplicateBatchKeys(
             f"batch repeats key {bad[0].asDict()} which has a current version; "
