@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -44,6 +45,24 @@ def append_by_name(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
+def insert_rows(
+    spark: SparkSession, table: str, rows: list[tuple], columns: list[str] | None = None
+) -> None:
+    """Append literal rows to ``table``, by position or, with ``columns``, by column name.
+
+    With ``columns`` the rows give only those columns; the table's other columns get NULL.
+    Values are cast to the table's column types.
+    """
+    schema = spark.table(table).schema
+    names = columns or schema.fieldNames()
+    given = T.StructType([schema[name] for name in names])
+    df = spark.createDataFrame(rows, given)
+    missing = [f for f in schema.fields if f.name not in names]
+    for field in missing:
+        df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    append_by_name(df, table)
+
+
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty a managed table and keep its schema."""
     spark.sql(f"TRUNCATE TABLE {_quote(table)}")

@@ -151,3 +151,19 @@ def test_rerunning_the_whole_cycle_changes_nothing(spark):
     target = spark.table(load.target)
     assert target.count() == 7 and target.where("active = 'Y'").count() == 5
     assert spark.table(log).count() == 7
+
+
+def test_literal_inserts_by_position_and_by_name(spark):
+    from dimcal.sources import catalog
+
+    ws = Workspace.create(spark, "test_insert_rows")
+    table = f"{ws.ensure_db(spark, 'hr')}.emp_data"
+    catalog.create_table(spark, table, load_jobs.EMP_DATA_DDL)
+    catalog.insert_rows(spark, table, [("E1", "Ann", 10, 1), ("E2", "Bo", 20, 2)])
+    catalog.insert_rows(spark, table, [(3, "E3")], columns=["edept", "eid"])
+    got = sorted(map(tuple, spark.table(table).collect()), key=str)
+    assert got == sorted([("E1", "Ann", 10, 1), ("E2", "Bo", 20, 2), ("E3", None, None, 3)], key=str)
+    catalog.truncate_table(spark, table)
+    assert spark.table(table).count() == 0 and spark.table(table).columns == ["eid", "ename", "esal", "edept"]
+    catalog.drop_table(spark, table)
+    assert not spark.catalog.tableExists(table)
