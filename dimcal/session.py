@@ -50,6 +50,8 @@ def build_session(
         builder = builder.master(master)
     settings = recommended_settings(input_bytes)
     settings["spark.checkpoint.dir"] = checkpoint_dir
+    # Batch jobs need no web UI; pass extra={"spark.ui.enabled": "true"} to have one.
+    settings["spark.ui.enabled"] = "false"
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
