@@ -298,21 +298,31 @@ def most_common_value(df: DataFrame, column: str) -> str | None:
     return top[0][0] if top else None
 
 
-def _filter_history(spark: SparkSession, base_dir: str, collated: bool) -> DataFrame:
+def _filter_history(
+    spark: SparkSession, base_dir: str, collated: bool, value: str | None, table: str
+) -> DataFrame:
     ws = Workspace.create(spark, "dynamic_table_filter")
-    [table] = register_tables(spark, base_dir, ws.db("raw"), ["employee_history"])
-    value = most_common_value(spark.table(table), "ename")
-    return filter_table(spark, table, "ename", value, collated=collated)
+    [qualified] = register_tables(spark, base_dir, ws.db("raw"), [table])
+    if value is None:
+        value = most_common_value(spark.table(qualified), "ename")
+    return filter_table(spark, qualified, "ename", value, collated=collated)
 
 
-def dynamic_table_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Filter a table named at run time on an exact name match (the most common name)."""
-    return _filter_history(spark, base_dir, collated=False)
+def dynamic_table_filter(
+    spark: SparkSession, base_dir: str, value: str | None = None, table: str = "employee_history"
+) -> DataFrame:
+    """Filter a table named at run time on an exact name match.
+
+    ``value`` defaults to the table's most common name.
+    """
+    return _filter_history(spark, base_dir, False, value, table)
 
 
-def dynamic_table_filter_collated(spark: SparkSession, base_dir: str) -> DataFrame:
+def dynamic_table_filter_collated(
+    spark: SparkSession, base_dir: str, value: str | None = None, table: str = "employee_history"
+) -> DataFrame:
     """The run-time filter with a case- and trailing-space-insensitive comparison."""
-    return _filter_history(spark, base_dir, collated=True)
+    return _filter_history(spark, base_dir, True, value, table)
 
 
 _MOST_COMMON_ENAME_SQL = """
