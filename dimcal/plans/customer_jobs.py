@@ -35,17 +35,27 @@ def _load_master(
     job: str,
     next_state: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Register the supplied master as this run's table, load it, and return the new state."""
+    """Publish the supplied master as this run's ``customer_master``, load it, return the result.
+
+    The dimension is a view over its current version. The next state is written bucketed
+    by ``c_mobile`` (one bucket per shuffle partition), so the next load's key validation
+    and its join with the feed read the dimension without shuffling it.
+    """
     ws = Workspace.create(spark, job)
-    target = f"{ws.ensure_db(spark, 'crm')}.customer_master"
+    db = ws.ensure_db(spark, "crm")
+    target = f"{db}.customer_master"
     spark.catalog.createTable(
-        target,
+        f"{target}__input",
         path=table_path(base_dir, "customer_master"),
         source="parquet",
         schema=schemas.CUSTOMER_MASTER,
     )
+    spark.sql(f"CREATE VIEW {target} AS SELECT * FROM {target}__input")
     feed = read_table(spark, base_dir, "customer_feed")
-    catalog.replace_table(spark, next_state(spark.table(target), feed), target, ws.root)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    catalog.replace_table(
+        spark, next_state(spark.table(target), feed), target, ws.root, bucket_by=(buckets, KEYS)
+    )
     return spark.table(target)
 
 

@@ -19,13 +19,36 @@ def _quote(table: str) -> str:
     return ".".join(f"`{part}`" for part in table.split("."))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> str:
+def replace_table(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    versions_root: str,
+    bucket_by: tuple[int, list[str]] | None = None,
+) -> str:
     """Write ``df`` as the next version of ``table`` and point the catalog entry at it.
 
     The version folder is new for every call, so the previous version (which ``df`` may
     be reading) stays intact until the write has succeeded. Returns the version folder.
+
+    With ``bucket_by=(n, keys)`` the version is written bucketed (and sorted) by ``keys``
+    into ``n`` buckets, one file each, as its own catalog table, and ``table`` is a view
+    that is replaced to point at it. Later joins and aggregations on ``keys`` then read
+    the dimension without shuffling it. ``table`` must then be a view (or not exist yet).
     """
     location = f"{versions_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    if bucket_by is not None:
+        buckets, keys = bucket_by
+        version = f"{table}__v{uuid.uuid4().hex[:12]}"
+        (
+            df.repartition(buckets, *keys)
+            .write.bucketBy(buckets, *keys)
+            .sortBy(*keys)
+            .option("path", location)
+            .saveAsTable(version)
+        )
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT * FROM {_quote(version)}")
+        return location
     df.write.parquet(location)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{location}'")

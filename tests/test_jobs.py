@@ -112,3 +112,19 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small):
 def test_dated_load_spreads_keys_by_range(spark, sf_small):
     plan = _plan(history_jobs.scd2_validity_dates(spark, sf_small))
     assert "Window" in plan and "_seg" in plan
+
+
+def test_loaded_customer_dimension_is_bucketed_by_key(spark, sf_small):
+    dimension = customer_jobs.customer_scd1_upsert(spark, sf_small)
+    by_key = _plan(dimension.groupBy("c_mobile").count())
+    assert "Bucketed: true" in by_key and "Exchange" not in by_key
+    # At this size the join would be broadcast; with broadcasting off it must still not
+    # shuffle the dimension, only the feed.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = read_table(spark, sf_small, "customer_feed")
+        again = _plan(feed.join(dimension, "c_mobile", "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Bucketed: true" in again and again.count("Exchange hashpartitioning") == 1
