@@ -5,7 +5,7 @@ The cycle a warehouse runs for every arriving fill:
 1. :func:`stage_fill` appends the fill to the staging table and, when a log is kept, the
    same rows to the insert log (the log is append-only and never truncated).
 2. :func:`load_staged` applies every staged fill not yet applied, in ``load_no`` order,
-   then empties staging.
+   then empties staging (dropping the applied fills' partitions).
 
 Storage is append-only, so a fill costs in proportion to the fill, not to the history:
 
@@ -99,8 +99,15 @@ class StagedLoad:
 
 
 def create_staging(spark: SparkSession, load: StagedLoad, log: str | None = None) -> None:
-    """Create the staging table (and the insert log, same business columns) if absent."""
-    catalog.create_table(spark, load.staging, load.staging_ddl())
+    """Create the staging table (and the insert log, same business columns) if absent.
+
+    Staging is partitioned by ``load_no``: the fills waiting in it are its partition list,
+    and reading one fill prunes to its partition.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {load.staging} ({load.staging_ddl()})"
+        f" USING parquet PARTITIONED BY ({LOAD_NO})"
+    )
     if log is not None:
         catalog.create_table(spark, log, ", ".join(load._typed()))
 
@@ -124,13 +131,17 @@ def create_target(spark: SparkSession, load: StagedLoad, initial: DataFrame | No
     spark.sql(f"CREATE VIEW IF NOT EXISTS {load.target} AS {load.view_sql()}")
 
 
-def _partition_values(spark: SparkSession, load: StagedLoad) -> list[str]:
-    rows = spark.sql(f"SHOW PARTITIONS {load.versions}").collect()
+def _partition_values(spark: SparkSession, table: str) -> list[str]:
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
     return [row[0].split("=", 1)[1] for row in rows]
 
 
+def _fill_partitions(spark: SparkSession, table: str) -> set[int]:
+    return {int(v) for v in _partition_values(spark, table) if v.lstrip("-").isdigit()}
+
+
 def _has_starting_rows(spark: SparkSession, load: StagedLoad) -> bool:
-    return "__HIVE_DEFAULT_PARTITION__" in _partition_values(spark, load)
+    return "__HIVE_DEFAULT_PARTITION__" in _partition_values(spark, load.versions)
 
 
 def stage_fill(
@@ -151,12 +162,12 @@ def stage_fill(
 
 def applied_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
     """Fill numbers already in the target, read from the partition list (metadata only)."""
-    return {int(v) for v in _partition_values(spark, load) if v.lstrip("-").isdigit()}
+    return _fill_partitions(spark, load.versions)
 
 
 def staged_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
-    """Fill numbers waiting in the staging table (a small control result)."""
-    return {r[0] for r in spark.table(load.staging).select(LOAD_NO).distinct().collect()}
+    """Fill numbers waiting in the staging table, read from its partition list."""
+    return _fill_partitions(spark, load.staging)
 
 
 def check_fill(spark: SparkSession, load: StagedLoad, batch: DataFrame) -> None:
@@ -209,7 +220,9 @@ def load_staged(spark: SparkSession, load: StagedLoad) -> list[int]:
         rows = batch.select(*load.columns, F.lit(load.flag.current).alias(load.flag.column), LOAD_NO)
         rows.select(*load.versions_columns()).write.insertInto(load.versions)
         applied.append(load_no)
-    catalog.truncate_table(spark, load.staging)
+    # Every staged fill is now in the target: empty staging by dropping their partitions.
+    for load_no in fills:
+        spark.sql(f"ALTER TABLE {load.staging} DROP IF EXISTS PARTITION ({LOAD_NO} = {int(load_no)})")
     return applied
 
 
