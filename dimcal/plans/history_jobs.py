@@ -18,11 +18,18 @@ from dimcal.operators import history as scd
 from dimcal.operators.merge import update_matched
 from dimcal.plans.customer_jobs import DEFAULT_LOAD_DATE
 from dimcal.sources import catalog, schemas
-from dimcal.sources.tables import read_table, table_path
+from dimcal.sources.tables import FILE_POSITION, read_table, table_path, with_file_position
 from dimcal.sources.workspace import Workspace
 
 EMP_KEYS = ["empid"]
 CHANGE_ORDER = ["changed_at", "change_id"]
+#: Change order plus the file position, which makes the order total (re-sent copies share
+#: change_id and changed_at) in a way every scan of the change table agrees on.
+TOTAL_CHANGE_ORDER = [*CHANGE_ORDER, *FILE_POSITION]
+
+
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_file_position(read_table(spark, base_dir, "employee_updates"))
 MEMBER_KEYS = ["cust_id"]
 MEMBER_FLAG = scd.yes_no_flag("active")
 MEMBER_COLUMNS = ["cust_id", "cust_name", "loc", "membership"]
@@ -46,14 +53,14 @@ def _replace_dimension(
 
 def employee_scd2_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every employee change one by one in change order to the employee history."""
-    updates = read_table(spark, base_dir, "employee_updates")
+    updates = _changes(spark, base_dir)
     return _replace_dimension(
         spark,
         base_dir,
         "employee_scd2_sequential",
         "hr",
         "employee_history",
-        lambda history: scd.scd2_sequential(history, updates, EMP_KEYS, CHANGE_ORDER),
+        lambda history: scd.scd2_sequential(history, updates, EMP_KEYS, TOTAL_CHANGE_ORDER),
     )
 
 
@@ -120,9 +127,9 @@ def scd2_validity_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sequential employee load that also dates every version with a half-open range."""
     return scd.scd2_sequential_with_validity(
         read_table(spark, base_dir, "employee_history"),
-        read_table(spark, base_dir, "employee_updates"),
+        _changes(spark, base_dir),
         EMP_KEYS,
-        CHANGE_ORDER,
+        TOTAL_CHANGE_ORDER,
         valid_time="changed_at",
     )
 
@@ -228,11 +235,11 @@ def scd2_rerun_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     would read the written dimension, which also cuts the lineage of the second load.
     """
     Workspace.create(spark, "scd2_rerun_growth")  # makes sure the checkpoint folder is set
-    updates = read_table(spark, base_dir, "employee_updates")
+    updates = _changes(spark, base_dir)
     first = scd.scd2_sequential(
-        read_table(spark, base_dir, "employee_history"), updates, EMP_KEYS, CHANGE_ORDER
+        read_table(spark, base_dir, "employee_history"), updates, EMP_KEYS, TOTAL_CHANGE_ORDER
     ).checkpoint(eager=True)
-    return scd.scd2_sequential(first, updates, EMP_KEYS, CHANGE_ORDER)
+    return scd.scd2_sequential(first, updates, EMP_KEYS, TOTAL_CHANGE_ORDER)
 
 
 SCD2_RERUN_GROWTH_SQL = f"""

@@ -8,6 +8,7 @@ filter pushdown reach the Parquet scan and no schema inference job runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimcal.sources import schemas
 
@@ -45,3 +46,20 @@ def register_tables(
             )
         registered.append(qualified)
     return registered
+
+
+#: Columns that :func:`with_file_position` adds.
+FILE_POSITION = ["_file_hash", "_row_index"]
+
+
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Add the row's position in its source file (file hash, row index) to a file scan.
+
+    The position depends only on the files, not on how a scan is split into tasks, so it is
+    a tie-break that every scan of the table agrees on, even after a task is retried.
+    """
+    return df.select(
+        "*",
+        F.xxhash64(F.col("_metadata.file_path")).alias("_file_hash"),
+        F.col("_metadata.row_index").alias("_row_index"),
+    )

@@ -142,3 +142,20 @@ def test_sequential_with_validity_brute_force(spark):
         (2, 20, True, None, None),
         (3, 30, False, None, None), (3, 31, True, ts, None),
     ], key=str)
+
+
+def test_file_position_is_unique_and_independent_of_scan_splits(spark, sf_mid):
+    from dimcal.sources.tables import FILE_POSITION, read_table, with_file_position
+
+    def positions(split_bytes):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            df = with_file_position(read_table(spark, sf_mid, "employee_updates"))
+            return sorted(tuple(r) for r in df.select("change_id", *FILE_POSITION).collect())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    coarse, fine = positions("128m"), positions("64k")
+    assert coarse == fine
+    assert len({r[1:] for r in coarse}) == len(coarse)
