@@ -146,22 +146,31 @@ def _has_starting_rows(spark: SparkSession, load: StagedLoad) -> bool:
 
 def stage_fill(
     spark: SparkSession, load: StagedLoad, fill: DataFrame, load_no: int, log: str | None = None
-) -> None:
-    """Append one fill to staging and, if ``log`` is given, to the insert log.
+) -> bool:
+    """Append one fill to staging and, if ``log`` is given, copy the inserted rows to the log.
 
-    With a log the fill is checkpointed once, so both appends write exactly the same rows
-    even if the upstream source is not repeatable.
+    The fill lands in its own staging partition, and the log copies exactly that partition,
+    as an insert trigger copies the inserted rows. A fill that is already staged or already
+    applied is not staged again (returns False), so a rerun never duplicates rows in staging
+    or in the log.
     """
-    rows = fill.select(*load.columns)
-    if log is not None:
-        rows = rows.checkpoint(eager=True)
-    catalog.append_by_name(rows.withColumn(LOAD_NO, F.lit(load_no).cast("int")), load.staging)
+    if load_no in applied_fills(spark, load) | staged_fills(spark, load):
+        return False
+    rows = fill.select(*load.columns).withColumn(LOAD_NO, F.lit(load_no).cast("int"))
+    catalog.append_by_name(rows, load.staging)
     if log is not None:
-        catalog.append_by_name(rows, log)
+        inserted = spark.table(load.staging).where(F.col(LOAD_NO) == load_no)
+        catalog.append_by_name(inserted.select(*load.columns), log)
+    return True
 
 
 def applied_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
-    """Fill numbers already in the target, read from the partition list (metadata only)."""
+    """Fill numbers already in the target, read from the partition list (metadata only).
+
+    Empty when the target has not been created (staging can be filled on its own).
+    """
+    if not spark.catalog.tableExists(load.versions):
+        return set()
     return _fill_partitions(spark, load.versions)
 
 
@@ -241,6 +250,5 @@ def run_fills(
     fill twice.
     """
     for load_no in fill_numbers(fills):
-        if load_no not in applied_fills(spark, load) | staged_fills(spark, load):
-            stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
+        stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
         load_staged(spark, load)

@@ -57,9 +57,8 @@ def test_resume_never_applies_a_fill_twice(spark):
     assert loading.load_staged(spark, load) == [1]
     loading.stage_fill(spark, load, fills.where("load_no = 2"), 2, log)
     assert loading.load_staged(spark, load) == [2]
-    # A stop after fill 2 was written but before staging was emptied leaves fill 2 staged
-    # again; the rerun must skip it.
-    loading.stage_fill(spark, load, fills.where("load_no = 2"), 2)
+    # A rerun of the cycle offers fill 2 again: it is neither staged nor applied twice.
+    assert not loading.stage_fill(spark, load, fills.where("load_no = 2"), 2)
     assert loading.load_staged(spark, load) == []
     assert spark.table(load.target).count() == 7
     assert spark.table(load.staging).count() == 0
