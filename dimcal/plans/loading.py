@@ -252,3 +252,16 @@ def run_fills(
     for load_no in fill_numbers(fills):
         stage_fill(spark, load, fills.where(F.col(LOAD_NO) == load_no), load_no, log)
         load_staged(spark, load)
+
+
+def snapshot_target(
+    spark: SparkSession, load: StagedLoad, snapshot: str, versions_root: str
+) -> DataFrame:
+    """Write the target's current state, flags derived, as a plain table for fast reads.
+
+    Reading the target view runs one aggregation over all versions; a snapshot taken after
+    a load serves readers without it. The snapshot is replaced through a new version folder,
+    so readers of the previous snapshot are never cut off mid-write.
+    """
+    catalog.replace_table(spark, spark.table(load.target), snapshot, versions_root)
+    return spark.table(snapshot)

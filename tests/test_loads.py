@@ -166,3 +166,12 @@ def test_literal_inserts_by_position_and_by_name(spark):
     assert spark.table(table).count() == 0 and spark.table(table).columns == ["eid", "ename", "esal", "edept"]
     catalog.drop_table(spark, table)
     assert not spark.catalog.tableExists(table)
+
+
+def test_snapshot_equals_the_target_view(spark):
+    ws, load, log = _emp_setup(spark, "test_snapshot")
+    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP), log)
+    snap = loading.snapshot_target(spark, load, f"{ws.db('hr')}.emp_target_snapshot", ws.root)
+    view = spark.table(load.target)
+    assert sorted(map(tuple, snap.collect()), key=str) == sorted(map(tuple, view.collect()), key=str)
+    assert "Aggregate" not in snap._jdf.queryExecution().executedPlan().toString()
