@@ -1,0 +1 @@
+"""Declared schemas, table readers, the shared work area and catalog/write helpers."""
