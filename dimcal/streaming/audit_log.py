@@ -13,13 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Files per micro-batch. A large backlog is then consumed as several bounded micro-batches
+#: (``availableNow`` honours the limit) instead of one batch over every waiting file.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def arriving_rows(
-    spark: SparkSession, folder: str, pattern: str, schema: T.StructType
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    schema: T.StructType,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
+    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch.
+    """
     return (
         spark.readStream.schema(schema)
         .option("basePath", folder)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", "false")
         .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 

@@ -31,7 +31,7 @@ def test_insert_log_restart_adds_nothing(spark):
     log, ckpt = ws.path("log"), ws.path("ckpt")
 
     def run():
-        rows = audit_log.arriving_rows(spark, inbox, "fill-*", schemas.EMP_STAGING)
+        rows = audit_log.arriving_rows(spark, inbox, "fill-*", schemas.EMP_STAGING, files_per_batch=1)
         audit_log.run_insert_log(rows, ["eid", "ename", "esal", "edept"], log, ckpt)
         return spark.read.parquet(log).count()
 
