@@ -31,7 +31,9 @@ def as_date(as_of: DateLike) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def _present(df: DataFrame, keys: list[str], marker: str, extra: list[str] = ()) -> DataFrame:
+def _present(
+    df: DataFrame, keys: list[str], marker: str, extra: tuple[str, ...] = ()
+) -> DataFrame:
     return df.select(*keys, *extra, F.lit(True).alias(marker))
 
 
@@ -56,7 +58,7 @@ def mirror_sync(
         require_unique_keys(source, keys, "source")
     load_date = as_date(as_of)
     marker = "_in_target"
-    joined = source.join(_present(target, keys, marker, list(audit_cols)), keys, "left")
+    joined = source.join(_present(target, keys, marker, tuple(audit_cols)), keys, "left")
     audit = [
         (
             load_date
