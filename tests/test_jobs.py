@@ -40,10 +40,10 @@ def test_job_matches_duckdb_statement(spark, sf_mid, module, name):
     assert_matches_sql(df, getattr(module, name.upper() + "_SQL"), sf_mid)
 
 
-ODD = ["working_days", "working_hours", "date_differences", "half_case_name", "job_label",
-       "employee_details", "string_functions", "employee_constraint_violations",
-       "employee_scd2_sequential", "scd2_validity_dates", "scd2_rerun_growth",
-       "scd2_current_for_keys", "staging_constraint_violations"]
+# On the odd tables these loads must refuse: a re-sent row for a key that is already current.
+REFUSED_ON_ODD = {"member_scd2_batch", "scd2_batch_validity_dates", "emp_staged_reload",
+                  "member_staged_reload", "scd2_lookup_load"}
+ODD = [n for _, n in CASES if n not in REFUSED_ON_ODD]
 
 
 @pytest.mark.parametrize("name", ODD)
@@ -55,11 +55,13 @@ def test_job_on_odd_tables(spark, data_dir, name):
     assert_matches_sql(getattr(module, name)(spark, odd), getattr(module, name.upper() + "_SQL"), odd)
 
 
-def test_odd_fill_with_repeated_current_key_is_refused(spark, data_dir):
+@pytest.mark.parametrize("name", sorted(REFUSED_ON_ODD))
+def test_odd_fill_with_repeated_current_key_is_refused(spark, data_dir, name):
     # The odd copy re-sends a staged row whose key is already current, which the
-    # set-based load refuses before writing.
+    # set-based loads refuse before writing.
+    module = next(m for m, names in JOBS if name in names)
     with pytest.raises(DuplicateBatchKeys):
-        load_jobs.emp_staged_reload(spark, os.path.join(data_dir, "odd"))
+        getattr(module, name)(spark, os.path.join(data_dir, "odd"))
 
 
 def test_whole_change_table_batch_is_refused(spark, sf_mid):
