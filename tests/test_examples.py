@@ -62,3 +62,16 @@ def test_salary_band_and_halving(spark, scratch):
     assert halves[1] == (5, 5.5, 5, 6, 5.5, 22)
     assert halves[5] == (-3, -3.5, -4, -3, -3.5, -14)
     assert halves[2] == (None, None, None, None, None, None)
+
+
+def test_command_line_resolves_jobs_by_module_and_name():
+    import pytest
+
+    from dimcal.__main__ import _job
+    from dimcal.plans import report_jobs
+
+    assert _job("report_jobs.employee_details") is report_jobs.employee_details
+    with pytest.raises(SystemExit):
+        _job("report_jobs")
+    with pytest.raises(SystemExit):
+        _job("report_jobs.no_such_job")
