@@ -103,3 +103,10 @@ def test_constraint_violations(spark):
         ("too_long", "c_name", 2, 1),
         ("too_long", "c_name", None, 1),
     ], key=str)
+
+
+def test_insert_new_keeps_repeated_source_rows(spark):
+    target, source = _customers(spark)
+    doubled = source.unionByName(source.where("c_mobile = 666666666"))
+    new = merge.insert_new(target, doubled, KEYS, {c: merge.as_date(AS_OF) for c in AUDIT})
+    assert sorted(r.c_mobile for r in new.collect()) == [666666666, 666666666, 777777777]
