@@ -66,3 +66,37 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(0, 5)),
+            st.one_of(st.none(), st.text(alphabet="ab ü", min_size=0, max_size=8)),
+            st.integers(1, 3),
+        ),
+        max_size=25,
+    )
+)
+def test_constraint_violations_brute_force(spark, rows):
+    from collections import Counter
+
+    from dimcal.operators.quality import constraint_violations
+
+    df = spark.createDataFrame(rows, "k bigint, name string, fill int")
+    got = Counter(
+        (r.fill, r.rule, r.column_name, r.k, r.n_rows)
+        for r in constraint_violations(df, "k", {"name": 4}, group_by=["fill"]).collect()
+    )
+    want = Counter()
+    per_key = Counter((fill, k) for k, _, fill in rows)
+    for (fill, k), n in per_key.items():
+        if k is None:
+            want[(fill, "null_key", "k", None, n)] += 1
+        elif n >= 2:
+            want[(fill, "duplicate_key", "k", k, n)] += 1
+    long_names = Counter((fill, k) for k, name, fill in rows if name is not None and len(name) > 4)
+    for (fill, k), n in long_names.items():
+        want[(fill, "too_long", "name", k, n)] += 1
+    assert got == want
