@@ -15,6 +15,7 @@ from dimcal.functions.calendar import first_pay_date
 from dimcal.functions.text import half_case, job_label
 from dimcal.operators.joins import broadcast_if_small
 
+# Position labels of the employee report: two or more direct reports, and everyone else.
 SUPER_SENIOR = "Super Senior"
 SENIOR = "Senior"
 
