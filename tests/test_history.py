@@ -144,18 +144,30 @@ def test_sequential_with_validity_brute_force(spark):
     ], key=str)
 
 
-def test_file_position_is_unique_and_independent_of_scan_splits(spark, sf_mid):
-    from dimcal.sources.tables import FILE_POSITION, read_table, with_file_position
+def test_file_position_is_unique_and_independent_of_scan_splits(spark, scratch):
+    import os
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from dimcal.sources.tables import FILE_POSITION, with_file_position
+
+    # A made-up file with many small row groups, so small splits really cut it apart.
+    folder = os.path.join(scratch, f"positions-{uuid.uuid4().hex}")
+    spark.range(200_000).select(
+        (F.col("id") % 7).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("pad")
+    ).coalesce(1).write.option("parquet.block.size", 256 * 1024).parquet(folder)
 
     def positions(split_bytes):
         before = spark.conf.get("spark.sql.files.maxPartitionBytes")
         spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         try:
-            df = with_file_position(read_table(spark, sf_mid, "employee_updates"))
-            return sorted(tuple(r) for r in df.select("change_id", *FILE_POSITION).collect())
+            df = with_file_position(spark.read.parquet(folder))
+            return df.rdd.getNumPartitions(), sorted(tuple(r) for r in df.select("pad", *FILE_POSITION).collect())
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
-    coarse, fine = positions("128m"), positions("64k")
+    (coarse_parts, coarse), (fine_parts, fine) = positions("128m"), positions("256k")
+    assert fine_parts > coarse_parts
     assert coarse == fine
     assert len({r[1:] for r in coarse}) == len(coarse)
