@@ -8,6 +8,7 @@ longer character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +37,28 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(column: pa.Array, limit: int = 1 << 23) -> Iterator[slice]:
+    """Cut the rows of a string column into stretches of about ``limit`` bytes.
+
+    The work arrays of a task are many times larger than its text. A longer single text is a
+    stretch of its own.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(column):
+        done = int(sizes[at - 1]) if at else 0
+        end = max(at + 1, int(np.searchsorted(sizes, done + limit, "right")))
+        yield slice(at, end)
+        at = end
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of limited text (column ``text``)."""
+    for batch in batches:
+        for part in portions(batch.column("text")):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
 def word_spans(
     flat: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

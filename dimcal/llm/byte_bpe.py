@@ -17,6 +17,7 @@ import base64
 import codecs
 import struct
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from dimcal.llm.pieces import PieceEncoder
 from dimcal.llm.storage import read_input, tokenizer_file
 
 #: States kept before the transducer is built up afresh.
-MAX_STATES = 100_000
+MAX_STATES = 60_000
 #: Positions after which finished tokens of a long piece are written out.
 FLUSH_AFTER = 4096
 DECODE_BLOCK = 1 << 14
@@ -84,7 +85,7 @@ class Transducer:
             left = self._bytes[before] if before >= 0 else b""
             parts = self.merge(left + self._bytes[token])
             known = parts == ([left] if left else []) + [self._bytes[token]]
-            if len(self._fit) > 10 * MAX_STATES:
+            if len(self._fit) > 5 * MAX_STATES:
                 self._fit.clear()
             self._fit[before, token] = known
         return known
@@ -172,11 +173,16 @@ class Codec:
     _latest: tuple[str, Codec] | None = None
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encode = PieceEncoder(Transducer(ranks).encode_packed)
+        self._ranks = ranks
         self._tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
 
+    @cached_property
+    def encode(self) -> PieceEncoder:
+        """Built when first used: workers that only decode do without it."""
+        return PieceEncoder(Transducer(self._ranks).encode_packed)
+
     def decode(self, packed: bytes) -> str:
         return StreamDecoder(self._tokens).decode(np.frombuffer(packed, "<u4"))
 

@@ -48,7 +48,7 @@ def buckets(points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts per language of one task's documents."""
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in arrays.small_batches(batches):
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
         for lang in np.unique(langs.astype(str)):
             own = batch.column("text").filter(pa.array(langs == lang))
@@ -132,9 +132,14 @@ def language_column(spark: SparkSession, model: LanguageModel):
 
     @F.arrow_udf("lang_pred string, score double")
     def compute(text: pa.Array) -> pa.Array:
-        names, share = shared.value.predict(text)
+        names, shares = [], [np.zeros(0)]
+        for part in arrays.portions(text):
+            found, share = shared.value.predict(text[part])
+            names += found
+            shares.append(share)
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), pa.array(share)], names=["lang_pred", "score"]
+            [pa.array(names, pa.string()), pa.array(np.concatenate(shares))],
+            names=["lang_pred", "score"],
         )
 
     return compute

@@ -31,7 +31,7 @@ from dimcal.llm.storage import read_input, stored
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
 #: Passages per automaton; about 17 trie nodes each.
-SHARD_PASSAGES = 100_000
+SHARD_PASSAGES = 40_000
 
 HELD = "anchor long, windows int, holders array<bigint>, firsts array<bigint>"
 
@@ -40,7 +40,7 @@ def _passages(window: int, gram: int):
     """Each distinct stretch of a batch with its holders, smallest doc_id first."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             starts, ends, offsets = arrays.word_spans(flat, offsets)

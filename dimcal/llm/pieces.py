@@ -21,7 +21,7 @@ FIND_PIECES = regex.compile(SPLIT).findall
 SPACE_AMID_SPACE = regex.compile(r"\s (?:\s|\Z)").search
 
 #: Chunks, and pieces, in one generation of a task's memory; two generations are kept.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class _Memory(dict):

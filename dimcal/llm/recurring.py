@@ -128,7 +128,7 @@ def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.Record
 
 def _segment_task(window: int, gram: int, words: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             if words:

@@ -80,7 +80,7 @@ class SparseModel:
 class FtrlProximal:
     """Logistic regression with a learning rate and L1 threshold per coordinate."""
 
-    def __init__(self, size: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.0):
+    def __init__(self, size: int, alpha: float = 3.0, beta: float = 1.0, l1: float = 5.0, l2: float = 0.0):
         self.z, self.n = np.zeros(size), np.zeros(size)
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         #: The bias is never shrunk to zero.
@@ -106,19 +106,24 @@ def fit(
     texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, min_documents: int = MIN_DOCUMENTS
 ) -> SparseModel:
     """Fit a model to the features that at least ``min_documents`` of the texts have."""
-    hashes, rows = features(texts)
-    keys, ids = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(rows * max(1, len(keys)) + ids)
-    rows, ids = pairs // max(1, len(keys)), pairs % max(1, len(keys))
-    common = np.bincount(ids, minlength=len(keys)) >= min_documents
-    place = np.cumsum(common) - 1
-    rows, ids = rows[common[ids]], place[ids[common[ids]]]
-    keys = keys[common]
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    # Most features are rare: a coarse count of leading bits turns them away early.
+    seen, found = np.zeros(1 << 24, dtype=np.int32), []
+    for part in arrays.portions(texts, 1 << 20):
+        hashes, rows = features(texts[part])
+        order = np.argsort(rows, kind="stable")
+        for own in np.split(hashes[order], np.searchsorted(rows[order], range(1, part.stop - part.start))):
+            found.append(np.unique(own))
+            np.add.at(seen, found[-1] >> np.uint64(40), 1)
+    found = [own[seen[own >> np.uint64(40)] >= min_documents] for own in found]
+    bounds = np.cumsum([0, *map(len, found)])
+    keys, ids, counts = np.unique(
+        np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True, return_counts=True
+    )
+    examples = [ids[a:b][counts[ids[a:b]] >= min_documents] for a, b in zip(bounds, bounds[1:])]
     model, order = FtrlProximal(len(keys)), np.random.default_rng(5)
     for _ in range(epochs):
-        for i in order.permutation(len(texts)):
-            model.learn(ids[bounds[i] : bounds[i + 1]], labels[i])
+        for i in order.permutation(len(examples)):
+            model.learn(examples[i], labels[i])
     weights = model.weights()
     used = np.flatnonzero(weights)
     return SparseModel(keys[used], weights[used], model.bias)
@@ -185,7 +190,8 @@ def toxicity_score(spark: SparkSession, model: SparseModel):
 
     @F.arrow_udf("double")
     def compute(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(text))
+        scores = [shared.value.score(text[part]) for part in arrays.portions(text)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return compute
 
