@@ -30,8 +30,9 @@ class _Memory(dict):
     When it is full, its entries move to an older generation, from which they return on use.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], size: int):
         super().__init__()
+        self._size = size
         self._compute = compute
         self._older: dict[str, bytes] = {}
 
@@ -39,7 +40,7 @@ class _Memory(dict):
         value = self._older.get(key)
         if value is None:
             value = self._compute(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self._size:
             self._older = dict(self)
             self.clear()
         self[key] = value
@@ -52,9 +53,9 @@ class PieceEncoder:
     ``encode_piece`` returns the ids of a piece as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self._pieces = _Memory(encode_piece)
-        self._chunks = _Memory(lambda chunk: self._join(FIND_PIECES(chunk)))
+    def __init__(self, encode_piece: Callable[[str], bytes], remembered: int = REMEMBERED):
+        self._pieces = _Memory(encode_piece, remembered)
+        self._chunks = _Memory(lambda chunk: self._join(FIND_PIECES(chunk)), remembered)
 
     def _join(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self._pieces.__getitem__, pieces))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from dimcal.llm.storage import new_folder, read_input, shuffle_files_freed, toke
 
 #: A block is closed once it holds this many ids; a longer document has a block of its own.
 BLOCK_IDS = 1 << 17
+#: Pieces that a worker remembers the ids of.
+REMEMBERED = 350_000
 #: Id that ends each document.
 END_ID = 2
 
@@ -79,16 +82,31 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
     return lanes.reshape(-1)[skipped : skipped + count].astype("<u4")
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=1)
 def _load(path: str) -> tuple[PieceEncoder, int]:
+    """Encoder and id width of a tokenizer file, kept for all tasks of a worker.
+
+    The library's BPE model gets one piece at a time, as its own splitting would hand it over.
+    Text that looks like a special token is ordinary text.
+    """
     tokenizer = Tokenizer.from_file(path)
-    # Text that looks like a special token is ordinary text.
-    tokenizer.encode_special_tokens = True
+    model, characters = tokenizer.model, byte_characters()
 
     def encode_piece(piece: str) -> bytes:
-        ids = tokenizer.encode(piece, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        tokens = model.tokenize(piece.encode().decode("latin-1").translate(characters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
-    return PieceEncoder(encode_piece), bits_for(tokenizer.get_vocab_size())
+    return PieceEncoder(encode_piece, REMEMBERED), bits_for(tokenizer.get_vocab_size())
 
 
 def _write_blocks(name: str, end_id: int):
