@@ -55,7 +55,8 @@ class PieceEncoder:
 
     def __init__(self, encode_piece: Callable[[str], bytes], remembered: int = REMEMBERED):
         self._pieces = _Memory(encode_piece, remembered)
-        self._chunks = _Memory(lambda chunk: self._join(FIND_PIECES(chunk)), remembered)
+        # Every chunk but the first of a text has a space before it.
+        self._chunks = _Memory(lambda chunk: self._join(FIND_PIECES(" " + chunk)), remembered)
 
     def _join(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self._pieces.__getitem__, pieces))
@@ -65,5 +66,4 @@ class PieceEncoder:
         if SPACE_AMID_SPACE(text):
             return self._join(FIND_PIECES(text))
         first, *rest = text.split(" ")
-        known = self._chunks.__getitem__
-        return known(first) + b"".join([known(" " + chunk) for chunk in rest])
+        return self._join(FIND_PIECES(first)) + b"".join(map(self._chunks.__getitem__, rest))
