@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dimcal.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null
 from dimcal.operators.merge import DateLike, as_date
 from dimcal.operators.ordering import next_in_key_order
+from dimcal.sources.workspace import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,7 @@ def scd2_sequential(
     keys: list[str],
     order_by: list[str],
     flag: Flag = BOOLEAN_FLAG,
+    total_order: bool = False,
 ) -> DataFrame:
     """Apply ``updates`` one by one in ``order_by`` order; each expires all versions of its key.
 
@@ -81,12 +83,19 @@ def scd2_sequential(
     update rows only the last in change order is current; when the last change was resent,
     exactly one copy is current. Update rows with a NULL key match nothing and are current.
     Columns are the history's; updates supply them by name.
+
+    The changes are read twice and their order compared, so both reads must agree on it. Say
+    ``total_order`` if no two rows are equal in ``order_by``; otherwise the changes are
+    numbered and checkpointed once, which needs ``spark.checkpoint.dir``.
     """
     columns = history.columns
     data_cols = [c for c in columns if c != flag.column]
-    u = _with_row_id(updates).withColumn(
-        _ORDER, F.struct(*[F.col(c) for c in order_by], F.col(_RID))
-    )
+    if total_order:
+        u, order = updates, order_by
+    else:
+        checkpoint_root(updates.sparkSession)
+        u, order = _with_row_id(updates).checkpoint(eager=True), [*order_by, _RID]
+    u = u.withColumn(_ORDER, F.struct(*order))
     last = u.where(all_not_null(keys)).groupBy(*keys).agg(F.max(_ORDER).alias(_LAST))
     new_rows = u.join(last, keys, "left").select(
         *data_cols,

@@ -29,6 +29,10 @@ AUDIT = ("c_insert_dt", "c_update_dt")
 FEED_WIDTHS = {"c_name": 30, "c_email": 100}
 
 
+#: Buckets of the customer dimension at most; Spark itself refuses more than 100,000.
+MAX_BUCKETS = 20_000
+
+
 def _load_master(
     spark: SparkSession,
     base_dir: str,
@@ -52,7 +56,7 @@ def _load_master(
     )
     spark.sql(f"CREATE VIEW {target} AS SELECT * FROM {target}__input")
     feed = read_table(spark, base_dir, "customer_feed")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     catalog.replace_table(
         spark, next_state(spark.table(target), feed), target, ws.root, bucket_by=(buckets, KEYS)
     )

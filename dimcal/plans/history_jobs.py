@@ -60,7 +60,9 @@ def employee_scd2_sequential(spark: SparkSession, base_dir: str) -> DataFrame:
         "employee_scd2_sequential",
         "hr",
         "employee_history",
-        lambda history: scd.scd2_sequential(history, updates, EMP_KEYS, TOTAL_CHANGE_ORDER),
+        lambda history: scd.scd2_sequential(
+            history, updates, EMP_KEYS, TOTAL_CHANGE_ORDER, total_order=True
+        ),
     )
 
 
@@ -239,7 +241,7 @@ def scd2_rerun_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     first = scd.scd2_sequential(
         read_table(spark, base_dir, "employee_history"), updates, EMP_KEYS, TOTAL_CHANGE_ORDER
     ).checkpoint(eager=True)
-    return scd.scd2_sequential(first, updates, EMP_KEYS, TOTAL_CHANGE_ORDER)
+    return scd.scd2_sequential(first, updates, EMP_KEYS, TOTAL_CHANGE_ORDER, total_order=True)
 
 
 SCD2_RERUN_GROWTH_SQL = f"""
@@ -281,8 +283,8 @@ def employee_history_as_of(
 
     A version is valid at ``at`` when its range holds it: ``valid_from`` is NULL (the start
     is unknown) or at most ``at``, and ``valid_to`` is NULL (open) or after ``at``. Expired
-    versions from the starting dimension carry no close date and are left out, since their
-    range is unknown.
+    and unflagged versions from the starting dimension carry no close date and are left out,
+    since their range is unknown.
     """
     dated = scd2_validity_dates(spark, base_dir)
     # Built from text so the wall-clock instant does not depend on any time zone.
@@ -290,8 +292,8 @@ def employee_history_as_of(
     holds = (F.col("valid_from").isNull() | (F.col("valid_from") <= instant)) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > instant)
     )
-    undated_expired = (~F.col("is_valid")) & F.col("valid_to").isNull()
-    return dated.where(holds & ~F.coalesce(undated_expired, F.lit(False))).select(
+    current_or_dated = F.col("is_valid") | F.col("valid_to").isNotNull()
+    return dated.where(holds & F.coalesce(current_or_dated, F.lit(False))).select(
         "empid", "ename", "salary", "deptno", "valid_from", "valid_to"
     )
 
@@ -300,5 +302,5 @@ EMPLOYEE_HISTORY_AS_OF_SQL = f"""
 SELECT empid, ename, salary, deptno, valid_from, valid_to FROM ({SCD2_VALIDITY_DATES_SQL}) d
 WHERE (valid_from IS NULL OR valid_from <= TIMESTAMP '2024-01-01 00:00:00')
   AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')
-  AND NOT coalesce((NOT is_valid) AND valid_to IS NULL, false)
+  AND coalesce(is_valid OR valid_to IS NOT NULL, false)
 """

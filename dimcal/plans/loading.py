@@ -102,14 +102,17 @@ def create_staging(spark: SparkSession, load: StagedLoad, log: str | None = None
     """Create the staging table (and the insert log, same business columns) if absent.
 
     Staging is partitioned by ``load_no``: the fills waiting in it are its partition list,
-    and reading one fill prunes to its partition.
+    and reading one fill prunes to its partition. So is the log, which tells which fills it holds.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {load.staging} ({load.staging_ddl()})"
         f" USING parquet PARTITIONED BY ({LOAD_NO})"
     )
     if log is not None:
-        catalog.create_table(spark, log, ", ".join(load._typed()))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {log} ({load.staging_ddl()})"
+            f" USING parquet PARTITIONED BY ({LOAD_NO})"
+        )
 
 
 def create_target(spark: SparkSession, load: StagedLoad, initial: DataFrame | None = None) -> None:
@@ -152,16 +155,16 @@ def stage_fill(
     The fill lands in its own staging partition, and the log copies exactly that partition,
     as an insert trigger copies the inserted rows. A fill that is already staged or already
     applied is not staged again (returns False), so a rerun never duplicates rows in staging
-    or in the log.
+    or in the log. A fill that a stopped run staged without logging it is logged now.
     """
-    if load_no in applied_fills(spark, load) | staged_fills(spark, load):
-        return False
-    rows = fill.select(*load.columns).withColumn(LOAD_NO, F.lit(load_no).cast("int"))
-    catalog.append_by_name(rows, load.staging)
-    if log is not None:
+    known = load_no in applied_fills(spark, load) | staged_fills(spark, load)
+    if not known:
+        rows = fill.select(*load.columns).withColumn(LOAD_NO, F.lit(load_no).cast("int"))
+        catalog.append_by_name(rows, load.staging)
+    if log is not None and load_no in staged_fills(spark, load) - _fill_partitions(spark, log):
         inserted = spark.table(load.staging).where(F.col(LOAD_NO) == load_no)
-        catalog.append_by_name(inserted.select(*load.columns), log)
-    return True
+        catalog.append_by_name(inserted, log)
+    return not known
 
 
 def applied_fills(spark: SparkSession, load: StagedLoad) -> set[int]:
@@ -211,26 +214,25 @@ def check_fill(spark: SparkSession, load: StagedLoad, batch: DataFrame) -> None:
 
 
 def load_staged(spark: SparkSession, load: StagedLoad) -> list[int]:
-    """Apply every staged fill not yet in the target, in ``load_no`` order, then empty staging.
+    """Apply every staged fill not yet in the target, in ``load_no`` order.
 
-    Each fill is validated by :func:`check_fill` before anything is written; a failing fill
-    stops the job with the target at the previous fill and staging untouched. Returns the
-    fill numbers applied by this call.
+    Each fill leaves staging once it is in the target. A fill is validated by
+    :func:`check_fill` before anything is written; a failing fill stops the job with the
+    target at the previous fill, and it and later fills still staged. Returns the fill numbers
+    applied by this call.
     """
     staged = spark.table(load.staging)
     fills = sorted(staged_fills(spark, load))
     done = applied_fills(spark, load)
     applied = []
     for load_no in fills:
-        if load_no in done:
-            continue
-        batch = staged.where(F.col(LOAD_NO) == load_no)
-        check_fill(spark, load, batch)
-        rows = batch.select(*load.columns, F.lit(load.flag.current).alias(load.flag.column), LOAD_NO)
-        rows.select(*load.versions_columns()).write.insertInto(load.versions)
-        applied.append(load_no)
-    # Every staged fill is now in the target: empty staging by dropping their partitions.
-    for load_no in fills:
+        if load_no not in done:
+            batch = staged.where(F.col(LOAD_NO) == load_no)
+            check_fill(spark, load, batch)
+            flag = F.lit(load.flag.current).alias(load.flag.column)
+            rows = batch.select(*load.columns, flag, LOAD_NO)
+            rows.select(*load.versions_columns()).write.insertInto(load.versions)
+            applied.append(load_no)
         spark.sql(f"ALTER TABLE {load.staging} DROP IF EXISTS PARTITION ({LOAD_NO} = {int(load_no)})")
     return applied
 

@@ -18,11 +18,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A stored table lacks columns that its declared schema names."""
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    Raises :class:`MissingColumns` if the stored table lacks a declared column, which would
+    otherwise read as NULL.
+    """
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}; known tables: {sorted(schemas.TABLES)}")
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [c for c in schemas.TABLES[name].fieldNames() if c.lower() not in stored]
+    if missing:
+        raise MissingColumns(f"table {name} at {path} lacks the columns {missing}")
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def register_tables(
@@ -30,7 +43,8 @@ def register_tables(
 ) -> list[str]:
     """Register the folder's tables as external catalog tables in ``database``.
 
-    Nothing is copied: each catalog entry points at the existing file. Returns the
+    Nothing is copied: each catalog entry points at the existing file and has the columns
+    stored there, in their stored order. Returns the
     qualified names that were registered. Tables already registered are left as they are.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -42,7 +56,6 @@ def register_tables(
                 qualified,
                 path=table_path(base_dir, name),
                 source="parquet",
-                schema=schemas.TABLES[name],
             )
         registered.append(qualified)
     return registered

@@ -171,3 +171,18 @@ def test_file_position_is_unique_and_independent_of_scan_splits(spark, scratch):
     assert fine_parts > coarse_parts
     assert coarse == fine
     assert len({r[1:] for r in coarse}) == len(coarse)
+
+
+def test_sequential_keeps_one_current_row_after_a_shuffle(spark, sf_mid):
+    """Row numbers of a shuffled feed differ between reads; the result must not."""
+    from dimcal.sources.tables import read_table
+
+    history = read_table(spark, sf_mid, "employee_history")
+    changes = read_table(spark, sf_mid, "employee_updates")
+    for feed in (changes.dropDuplicates(["change_id"]), changes.repartition(7, "change_id")):
+        loaded = scd.scd2_sequential(history, feed, ["empid"], ["changed_at", "change_id"])
+        # All columns are read: pruning some would hide a difference between the reads.
+        rows = loaded.toPandas()
+        changed = set(changes.where("empid IS NOT NULL").select("empid").distinct().toPandas().empid)
+        current = rows[rows.is_valid.eq(True) & rows.empid.isin(changed)]
+        assert len(current) == len(changed) == current.empid.nunique()

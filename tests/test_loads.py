@@ -175,3 +175,45 @@ def test_snapshot_equals_the_target_view(spark):
     view = spark.table(load.target)
     assert sorted(map(tuple, snap.collect()), key=str) == sorted(map(tuple, view.collect()), key=str)
     assert "Aggregate" not in snap._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_columns_are_refused_and_stored_order_is_listed(spark, tmp_path):
+    from dimcal.sources import catalog
+    from dimcal.sources.tables import MissingColumns, read_table, register_tables
+
+    folder = str(tmp_path)
+    spark.createDataFrame([("Ops", "D1", 3)], "deptname string, deptid string, floor int").write.parquet(
+        f"{folder}/departments.parquet"
+    )
+    assert read_table(spark, folder, "departments").columns == ["deptid", "deptname"]
+    names = register_tables(spark, folder, "listed", ["departments"])
+    listed = [r.column_name for r in catalog.table_columns(spark, names).orderBy("ordinal_position").collect()]
+    assert listed == ["deptname", "deptid", "floor"]
+    spark.createDataFrame([("D1",)], "deptid string").write.parquet(f"{folder}/b/departments.parquet")
+    with pytest.raises(MissingColumns):
+        read_table(spark, f"{folder}/b", "departments")
+
+
+def test_a_fill_staged_before_a_stop_is_logged_once(spark, monkeypatch):
+    from dimcal.sources import catalog
+
+    ws = Workspace.create(spark, "log_test")
+    hr = ws.ensure_db(spark, "hr")
+    load = load_jobs.emp_load(hr)
+    log = f"{hr}.log"
+    loading.create_staging(spark, load, log)
+    fill = spark.createDataFrame([("E1", "Ann", 5, 1), ("E2", "Bo", 6, 1)], ", ".join(load._typed()))
+    append = catalog.append_by_name
+
+    def stopped(rows, table):
+        if table == log:
+            raise RuntimeError("stopped")
+        append(rows, table)
+
+    monkeypatch.setattr(catalog, "append_by_name", stopped)
+    with pytest.raises(RuntimeError):
+        loading.stage_fill(spark, load, fill, 1, log)
+    monkeypatch.setattr(catalog, "append_by_name", append)
+    for _ in range(2):
+        loading.stage_fill(spark, load, fill, 1, log)
+    assert spark.table(log).count() == 2
