@@ -11,7 +11,7 @@ rank is unique cannot start a repeat and leave, the others are ranked again over
    of a repeated passage.
 
 A rank is a 64-bit fingerprint of the bytes rather than an order number, so a round needs no
-global renumbering; later rounds compare within the earlier rank, which makes 128 bits.
+global renumbering. The last round folds the first rank into its own, which halves what is sorted.
 """
 
 from __future__ import annotations
@@ -48,14 +48,15 @@ def _rank_positions(length: int):
                 counts = windows[own]
                 skipped = np.cumsum(counts) - counts
                 at = np.repeat(first[own] - skipped, counts) + np.arange(counts.sum())
+                within = np.repeat(anchors[own], counts).view(np.uint64)
+                rank = arrays.mixed(hashed(at, at + length) + within)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(anchors[own], counts)),
-                        pa.array(hashed(at, at + length).view(np.int64)),
+                        pa.array(rank.view(np.int64)),
                         pa.array(np.full(len(at), ids[i])),
                         pa.array(at),
                     ],
-                    names=["anchor", "rank", "doc_id", "first"],
+                    names=["rank", "doc_id", "first"],
                 )
 
     return task
@@ -77,13 +78,15 @@ def repeated_positions(documents: DataFrame, length: int = REPEAT_BYTES) -> Data
     ranked = (
         texts.join(still_open, "doc_id")
         .select("doc_id", "text", "runs", "anchors")
-        .mapInArrow(_rank_positions(length), "anchor long, rank long, doc_id long, first long")
+        .mapInArrow(_rank_positions(length), "rank long, doc_id long, first long")
     )
-    same = Window.partitionBy("anchor", "rank")
-    settled = (
+    same = Window.partitionBy("rank")
+    # Written, so that its shuffles are gone before the texts are dealt out again.
+    settled = stored(
         ranked.withColumn("_earliest", F.min("doc_id").over(same))
         .where("_earliest < doc_id")
-        .select("doc_id", "first", F.lit(1).alias("windows"))
+        .select("doc_id", "first", F.lit(1).alias("windows")),
+        "suffix_dedup",
     )
     return found.where("covered").select("doc_id", "first", "windows").unionByName(settled)
 
