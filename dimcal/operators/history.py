@@ -11,8 +11,9 @@ Two forms:
   finds each key's last change with a map-side-combined ``max`` aggregation and joins that
   one-row-per-key result back; the same result serves to expire the key's old versions.
 - :func:`scd2_batch` applies a whole batch at once: expire the current versions of the
-  batch's keys, add every batch row as current. It refuses a batch in which a key that
-  already has a current version appears twice, because the outcome would be ambiguous.
+  batch's keys, add every batch row as current. Without an order for the batch it refuses one
+  in which a key that already has a current version appears twice, because the outcome would
+  be ambiguous; with an order, a key's rows are successive versions.
 
 Neither form detects unchanged rows: a resent row becomes a new version. Keys compare with
 ``=``, so NULL keys never match and their rows stay current.
@@ -68,6 +69,22 @@ def _with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(_RID, F.monotonically_increasing_id())
 
 
+def _ordered_versions(
+    batch: DataFrame, keys: list[str], order_by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``batch`` with ``_order`` and its key's ``_last`` order, and the last order of every key.
+
+    ``order_by`` must tell all rows apart. Rows with a NULL key have no last order.
+    """
+    ordered = batch.withColumn(_ORDER, F.struct(*order_by))
+    last = ordered.where(all_not_null(keys)).groupBy(*keys).agg(F.max(_ORDER).alias(_LAST))
+    return ordered.join(last, keys, "left"), last
+
+
+def _is_last_version() -> Column:
+    return F.col(_LAST).isNull() | (F.col(_ORDER) == F.col(_LAST))
+
+
 def scd2_sequential(
     history: DataFrame,
     updates: DataFrame,
@@ -95,11 +112,10 @@ def scd2_sequential(
     else:
         checkpoint_root(updates.sparkSession)
         u, order = _with_row_id(updates).checkpoint(eager=True), [*order_by, _RID]
-    u = u.withColumn(_ORDER, F.struct(*order))
-    last = u.where(all_not_null(keys)).groupBy(*keys).agg(F.max(_ORDER).alias(_LAST))
-    new_rows = u.join(last, keys, "left").select(
+    versions, last = _ordered_versions(u, keys, order)
+    new_rows = versions.select(
         *data_cols,
-        F.when(F.col(_LAST).isNull() | (F.col(_ORDER) == F.col(_LAST)), F.lit(flag.current))
+        F.when(_is_last_version(), F.lit(flag.current))
         .otherwise(F.lit(flag.expired))
         .alias(flag.column),
     )
@@ -228,6 +244,7 @@ def scd2_batch(
     check: bool = True,
     as_of: DateLike = None,
     validity: tuple[str, str] | None = None,
+    order_by: list[str] | None = None,
 ) -> DataFrame:
     """Set-based type 2 load: expire current versions of the batch's keys, add the batch as current.
 
@@ -237,8 +254,11 @@ def scd2_batch(
     yields several current rows. With ``check`` (the default) the batch is first validated
     with :func:`check_batch`. With ``validity=(from_col, to_col)`` expired rows end on
     ``as_of`` and new rows start on it; all other rows get NULL in both.
+
+    With ``order_by``, columns that tell all batch rows apart, a key may repeat in any batch:
+    only its last row is added as current, the earlier ones as expired on ``as_of``.
     """
-    if check:
+    if check and order_by is None:
         check_batch(history, batch, keys, flag)
     columns = history.columns
     data_cols = [c for c in columns if c != flag.column]
@@ -254,7 +274,13 @@ def scd2_batch(
         *data_cols,
         F.when(expire, F.lit(flag.expired)).otherwise(F.col(flag.column)).alias(flag.column),
     ]
-    new_cols = [*data_cols, F.lit(flag.current).alias(flag.column)]
+    superseded = F.lit(False)
+    new_rows = batch
+    if order_by is not None:
+        new_rows, _ = _ordered_versions(batch, keys, order_by)
+        superseded = ~_is_last_version()
+    new_flag = F.when(superseded, F.lit(flag.expired)).otherwise(F.lit(flag.current))
+    new_cols = [*data_cols, new_flag.alias(flag.column)]
     out_cols = list(columns)
     if validity is not None:
         load_date = as_date(as_of)
@@ -263,11 +289,10 @@ def scd2_batch(
             F.lit(None).cast("date").alias(valid_from),
             F.when(expire, load_date).alias(valid_to),
         ]
-        new_cols += [load_date.alias(valid_from), F.lit(None).cast("date").alias(valid_to)]
+        new_cols += [load_date.alias(valid_from), F.when(superseded, load_date).alias(valid_to)]
         out_cols += [valid_from, valid_to]
     old_rows = joined.select(*old_cols).select(*out_cols)
-    new_rows = batch.select(*new_cols).select(*out_cols)
-    return old_rows.unionByName(new_rows)
+    return old_rows.unionByName(new_rows.select(*new_cols).select(*out_cols))
 
 
 def current_rows(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimcal.functions.calendar import first_pay_date
 from dimcal.functions.text import half_case, job_label
 from dimcal.operators.joins import broadcast_if_small
+from dimcal.sources.workspace import checkpoint_root
 
 # Position labels of the employee report: two or more direct reports, and everyone else.
 SUPER_SENIOR = "Super Senior"
@@ -71,3 +72,45 @@ def employee_details(
         job_label("name", "deptname", uniform_space=uniform_space).alias("Emp_job"),
         F.col("emp_position").alias("Emp_Position"),
     )
+
+
+def headcounts(employees: DataFrame) -> DataFrame:
+    """``direct_reports`` and ``all_reports`` (any level below) of every distinct ``empid``.
+
+    Each step doubles the length of the chains that are followed, so the number of steps grows
+    with the logarithm of the longest chain; it ends, in loops too, once no new pair appears.
+    Steps are checkpointed. Nobody counts in their own numbers.
+    """
+    checkpoint_root(employees.sparkSession)
+    links = (
+        employees.where("empid IS NOT NULL AND empid != reports_to_id")
+        .select(F.col("empid").alias("person"), F.col("reports_to_id").alias("boss"))
+        .distinct()
+        .checkpoint()
+    )
+
+    def chained(lower: DataFrame, upper: DataFrame) -> DataFrame:
+        upper = upper.select(F.col("person").alias("boss"), F.col("boss").alias("_top"))
+        return lower.join(upper, "boss").select("person", F.col("_top").alias("boss"))
+
+    # ``within`` holds chains shorter than a power of two, ``exact`` those of just that length.
+    within, exact, known = links, chained(links, links).distinct().checkpoint(), links.count()
+    while True:
+        within = within.union(exact).union(chained(within, exact)).distinct().checkpoint()
+        found = within.count()
+        if found == known:
+            break
+        known, exact = found, chained(exact, exact).distinct().checkpoint()
+    direct = links.groupBy(F.col("boss").alias("empid")).agg(F.count("*").alias("direct_reports"))
+    everyone = (
+        within.where("person != boss")
+        .groupBy(F.col("boss").alias("empid"))
+        .agg(F.count("*").alias("all_reports"))
+    )
+    return (
+        employees.select("empid")
+        .distinct()
+        .join(direct, "empid", "left")
+        .join(everyone, "empid", "left")
+        .na.fill(0, ["direct_reports", "all_reports"])
+    )

@@ -86,20 +86,31 @@ SELECT empid, ename, salary, deptno, (empid IS NULL OR rn = 1) FROM {_LAST_CHANG
 def employee_scd2_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Set-based type 2 load of the whole change table as one batch.
 
-    Refuses (raises :class:`dimcal.operators.history.DuplicateBatchKeys`, writing nothing)
-    when a key with a current version appears more than once in the batch.
+    An employee's changes are successive versions in change order, the last one current.
+    Unlike the change-by-change load, only versions flagged as current are expired; those
+    without a flag stay as they are.
     """
-    updates = read_table(spark, base_dir, "employee_updates")
+    updates = _changes(spark, base_dir)
     return _replace_dimension(
         spark,
         base_dir,
         "employee_scd2_batch",
         "hr",
         "employee_history",
-        lambda history: scd.scd2_batch(history, updates, EMP_KEYS),
+        lambda history: scd.scd2_batch(history, updates, EMP_KEYS, order_by=TOTAL_CHANGE_ORDER),
     )
 
 
+EMPLOYEE_SCD2_BATCH_SQL = f"""
+SELECT empid, ename, salary, deptno,
+  CASE WHEN is_valid AND empid IN (SELECT empid FROM employee_updates WHERE empid IS NOT NULL)
+       THEN false ELSE is_valid END AS is_valid
+FROM employee_history
+UNION ALL
+SELECT empid, ename, salary, deptno, (empid IS NULL OR rn = 1) FROM {_LAST_CHANGE_SQL} u
+"""
+
+
 def member_scd2_batch(spark: SparkSession, base_dir: str, load_no: int = FIRST_FILL) -> DataFrame:
     """Set-based type 2 load of one staged membership fill into the membership history."""
     staging = read_table(spark, base_dir, "member_staging")

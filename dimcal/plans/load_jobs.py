@@ -8,9 +8,10 @@ Production callers use :mod:`dimcal.plans.loading` with their own table names.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimcal.operators.history import yes_no_flag
@@ -107,6 +108,101 @@ FROM member_staging s
 """
 
 
+#: Default day of the membership read: between two fills.
+DEFAULT_MEMBERSHIP_DAY = dt.date(2024, 6, 10)
+
+
+def member_history_as_of(
+    spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_MEMBERSHIP_DAY
+) -> DataFrame:
+    """Membership versions that were valid on ``day``, by the load dates of the staged fills.
+
+    A fill's load date is the latest staging date in it or any earlier fill. A version is valid
+    from the load date of its fill (starting rows: unknown) until that of the next fill with the
+    same customer. Starting rows count only if they were current.
+    """
+    load = _run_member(spark, base_dir, Workspace.create(spark, "member_history_as_of"))
+    staged = read_table(spark, base_dir, "member_staging")
+    # One row per fill, so a window over all of them is small.
+    so_far = Window.orderBy("fill").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dates = (
+        staged.groupBy(F.col("load_no").alias("fill"))
+        .agg(F.max(F.to_date("staged_at")).alias("staged_on"))
+        .select("fill", F.max("staged_on").over(so_far).alias("loaded_on"))
+    )
+    # A customer's set of fills never outgrows the number of fills.
+    later = staged.groupBy("cust_id").agg(F.collect_set("load_no").alias("fills"))
+    next_fill = F.array_min(
+        F.filter("fills", lambda fill: F.col("load_no").isNull() | (fill > F.col("load_no")))
+    )
+    starts = dates.select(F.col("fill").alias("load_no"), F.col("loaded_on").alias("valid_from"))
+    ends = dates.select(F.col("fill").alias("next_fill"), F.col("loaded_on").alias("valid_to"))
+    on_day = F.lit(day)
+    return (
+        spark.table(load.versions)
+        .where(F.col("load_no").isNotNull() | ACTIVE.is_current())
+        .join(later, "cust_id", "left")
+        .withColumn("next_fill", next_fill)
+        .join(starts, "load_no", "left")
+        .join(ends, "next_fill", "left")
+        .where(F.col("valid_from").isNull() | (F.col("valid_from") <= on_day))
+        .where(F.col("valid_to").isNull() | (F.col("valid_to") > on_day))
+        .select(*MEMBER_COLUMNS, "valid_from", "valid_to")
+    )
+
+
+MEMBER_HISTORY_AS_OF_SQL = """
+WITH fills AS (
+  SELECT load_no, max(max(CAST(staged_at AS DATE))) OVER (ORDER BY load_no) AS loaded_on
+  FROM member_staging GROUP BY load_no),
+versions AS (
+  SELECT cust_id, cust_name, loc, membership, NULL AS load_no FROM member_history WHERE active = 'Y'
+  UNION ALL
+  SELECT cust_id, cust_name, loc, membership, load_no FROM member_staging),
+dated AS (
+  SELECT v.*,
+    (SELECT loaded_on FROM fills f WHERE f.load_no = v.load_no) AS valid_from,
+    (SELECT min(f.loaded_on) FROM member_staging s JOIN fills f ON s.load_no = f.load_no
+     WHERE s.cust_id = v.cust_id AND s.load_no > coalesce(v.load_no, -1)) AS valid_to
+  FROM versions v)
+SELECT cust_id, cust_name, loc, membership, valid_from, valid_to FROM dated
+WHERE (valid_from IS NULL OR valid_from <= DATE '2024-06-10')
+  AND (valid_to IS NULL OR valid_to > DATE '2024-06-10')
+"""
+
+
+def dimension_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the state of both type 2 targets after their staged loads, and read it back.
+
+    Each target has a snapshot table of its own with the flag stored, so readers need not
+    derive it. Both loads finish before the first snapshot is written.
+    """
+    ws = Workspace.create(spark, "dimension_snapshot")
+    loads = {
+        "hr.emp_target": _run_emp(spark, base_dir, ws, log=False),
+        "crm.member_history": _run_member(spark, base_dir, ws),
+    }
+    emp, member = (
+        loading.snapshot_target(spark, load, f"{load.target}_snapshot", ws.root).withColumn(
+            "trg_table", F.lit(name)
+        )
+        for name, load in loads.items()
+    )
+    return emp.unionByName(member, allowMissingColumns=True).select(
+        "trg_table", *EMP_COLUMNS, *MEMBER_COLUMNS, "active"
+    )
+
+
+DIMENSION_SNAPSHOT_SQL = f"""
+SELECT 'hr.emp_target' AS trg_table, eid, ename, esal, edept, NULL AS cust_id, NULL AS cust_name,
+  NULL AS loc, NULL AS membership, active
+FROM ({EMP_STAGED_RELOAD_SQL}) e
+UNION ALL
+SELECT 'crm.member_history', NULL, NULL, NULL, NULL, cust_id, cust_name, loc, membership, active
+FROM ({MEMBER_STAGED_RELOAD_SQL}) m
+"""
+
+
 @dataclass(frozen=True)
 class KnownLoad:
     """A source the lookup-driven load accepts, the target it may load and its key."""

@@ -253,3 +253,25 @@ def violations_sql(table: str, key: str, widths: dict[str, int], group_by: str |
 
 
 EMPLOYEE_CONSTRAINT_VIOLATIONS_SQL = violations_sql("employees", "empid", EMPLOYEE_WIDTHS)
+
+
+def org_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people report to every employee, directly and at any level below."""
+    return workforce.headcounts(read_table(spark, base_dir, "employees"))
+
+
+ORG_HEADCOUNT_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT empid AS person, reports_to_id AS boss FROM employees WHERE empid != reports_to_id),
+reach AS (
+  SELECT person, boss FROM links
+  UNION
+  SELECT r.person, l.boss FROM reach r JOIN links l ON r.boss = l.person)
+SELECT e.empid,
+  coalesce(d.n, 0) AS direct_reports,
+  coalesce(a.n, 0) AS all_reports
+FROM (SELECT DISTINCT empid FROM employees) e
+LEFT JOIN (SELECT boss, count(*) AS n FROM links GROUP BY boss) d ON d.boss = e.empid
+LEFT JOIN (SELECT boss, count(*) AS n FROM reach WHERE person != boss GROUP BY boss) a
+  ON a.boss = e.empid
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dimcal.operators.history import DuplicateBatchKeys, scd2_sequential
+from dimcal.operators.history import DuplicateBatchKeys, scd2_batch, scd2_sequential
 from dimcal.plans import calendar_jobs, customer_jobs, history_jobs, load_jobs, report_jobs, stream_jobs
 from dimcal.sources.tables import read_table
 from tests.oracle import assert_matches_sql
@@ -16,17 +16,18 @@ JOBS = [
                      "first_pay_date", "working_days_to_first_pay", "date_differences", "date_parts",
                      "date_arithmetic", "sql_calendar_functions", "working_time_by_employee"]),
     (report_jobs, ["half_case_name", "job_label", "job_label_uniform_space", "position_by_reports",
-                   "employee_details", "employee_details_uniform_space", "string_functions",
+                   "employee_details", "employee_details_uniform_space", "org_headcount", "string_functions",
                    "math_functions", "conditional_cast", "scan_project_filter",
                    "employee_constraint_violations"]),
     (customer_jobs, ["customer_mirror_sync", "mirror_sync_stamp_matched", "customer_scd1_upsert",
                      "merge_classification", "update_matched", "insert_select",
                      "customer_constraint_violations"]),
-    (history_jobs, ["employee_scd2_sequential", "member_scd2_batch", "scd2_validity_dates",
+    (history_jobs, ["employee_scd2_sequential", "employee_scd2_batch", "member_scd2_batch", "scd2_validity_dates",
                     "scd2_batch_validity_dates", "scd2_current_rows", "scd2_current_for_keys",
                     "scd2_duplicate_batch_check", "scd2_rerun_growth", "update_matched_conditional",
                     "employee_history_as_of"]),
-    (load_jobs, ["emp_staged_reload", "member_staged_reload", "scd2_lookup_load", "emp_insert_audit_log",
+    (load_jobs, ["emp_staged_reload", "member_staged_reload", "member_history_as_of",
+                 "dimension_snapshot", "scd2_lookup_load", "emp_insert_audit_log",
                  "table_lifecycle", "table_columns", "staging_constraint_violations",
                  "dynamic_table_filter", "dynamic_table_filter_collated"]),
     (stream_jobs, ["insert_audit_stream", "scd2_stream"]),
@@ -42,7 +43,8 @@ def test_job_matches_duckdb_statement(spark, sf_mid, module, name):
 
 # On the odd tables these loads must refuse: a re-sent row for a key that is already current.
 REFUSED_ON_ODD = {"member_scd2_batch", "scd2_batch_validity_dates", "emp_staged_reload",
-                  "member_staged_reload", "scd2_lookup_load"}
+                  "member_staged_reload", "member_history_as_of", "dimension_snapshot",
+                  "scd2_lookup_load"}
 ODD = [n for _, n in CASES if n not in REFUSED_ON_ODD]
 
 
@@ -64,11 +66,14 @@ def test_odd_fill_with_repeated_current_key_is_refused(spark, data_dir, name):
         getattr(module, name)(spark, os.path.join(data_dir, "odd"))
 
 
-def test_whole_change_table_batch_is_refused(spark, sf_mid):
-    # The change table repeats keys that have current versions, so the set-based load must
-    # refuse it rather than guess.
+def test_unordered_batch_that_repeats_current_keys_is_refused(spark, sf_mid):
+    # Without an order, which of a key's changes is the current one would be a guess.
     with pytest.raises(DuplicateBatchKeys):
-        history_jobs.employee_scd2_batch(spark, sf_mid)
+        scd2_batch(
+            read_table(spark, sf_mid, "employee_history"),
+            read_table(spark, sf_mid, "employee_updates"),
+            history_jobs.EMP_KEYS,
+        )
 
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
