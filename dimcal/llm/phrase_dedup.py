@@ -15,7 +15,10 @@ number of shards follows the number of passages, which bounds the size of each a
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -121,10 +124,12 @@ def _locate(window: int):
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
-        numbers: dict[bytes, int] = {}
+        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        number = numbers.__getitem__
 
+        @cache
         def numbered(phrase: bytes) -> tuple[int, ...]:
-            return tuple([numbers.setdefault(w, len(numbers)) for w in phrase.split(b" ")])
+            return tuple(map(number, phrase.split(b" ")))
 
         rows = list(
             zip(*(table.column(n).to_pylist() for n in ("anchor", "phrase", "holders", "firsts")))
@@ -215,7 +220,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     a row without doc_id is left whole and removes nothing elsewhere; rows that repeat a
     doc_id never remove each other.
     """
-    runs = with_runs(documents, repeated_windows(documents, window))
+    # Stored first, so that the shuffled passages are gone before the texts are shuffled.
+    runs = with_runs(documents, stored(repeated_windows(documents, window), "repeated_windows"))
     return runs.select("document", _cut_words(window)("document.text", "runs").alias("cut"))
 
 
