@@ -54,9 +54,15 @@ class PieceEncoder:
     """
 
     def __init__(self, encode_piece: Callable[[str], bytes], remembered: int = REMEMBERED):
+        self._encode_piece = encode_piece
         self._pieces = _Memory(encode_piece, remembered)
         # Every chunk but the first of a text has a space before it.
-        self._chunks = _Memory(lambda chunk: self._join(FIND_PIECES(" " + chunk)), remembered)
+        self._chunks = _Memory(self._encode_chunk, remembered)
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isalpha() and chunk.isascii():  # one piece, which the chunk's own entry remembers
+            return self._encode_piece(" " + chunk)
+        return self._join(FIND_PIECES(" " + chunk))
 
     def _join(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self._pieces.__getitem__, pieces))

@@ -101,9 +101,14 @@ def _load(path: str) -> tuple[PieceEncoder, int]:
     """
     tokenizer = Tokenizer.from_file(path)
     model, characters = tokenizer.model, byte_characters()
+    space = chr(characters[ord(" ")])
 
     def encode_piece(piece: str) -> bytes:
-        tokens = model.tokenize(piece.encode().decode("latin-1").translate(characters))
+        if piece.isascii() and piece.isprintable():  # only the space has another character
+            shown = piece.replace(" ", space)
+        else:
+            shown = piece.encode().decode("latin-1").translate(characters)
+        tokens = model.tokenize(shown)
         return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     return PieceEncoder(encode_piece, REMEMBERED), bits_for(tokenizer.get_vocab_size())
@@ -173,13 +178,17 @@ def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             lengths = np.asarray(cell("lengths").values, dtype=np.int64)
             ends = np.cumsum(lengths)
             ids = unpack(cell("packed").as_py(), cell("width").as_py(), 0, int(lengths.sum()))
-            data = ids.tobytes()
+            # Each document's ids are a stretch of the block's ids, so nothing is copied one by one.
+            bounds = np.concatenate([[0], 4 * ends]).astype(np.int64)
+            stretches = pa.Array.from_buffers(
+                pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     cell("doc_ids").values,
                     pa.array(ends - lengths + cell("offset").as_py() + cell("base").as_py()),
                     pa.array(lengths),
-                    pa.array([data[4 * (e - n) : 4 * e] for e, n in zip(ends, lengths)], pa.binary()),
+                    stretches.cast(pa.binary()),
                 ],
                 names=["doc_id", "start", "n_tokens", "ids"],
             )
@@ -191,12 +200,13 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.parquet(path)
-    # One row per written shard, each with the number of ids in earlier shards.
+    # One row per written shard, each with the number of ids in earlier shards: never more rows
+    # than the write had tasks, so they are broadcast and the blocks stay where they are.
     sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return (
-        blocks.join(bases, "shard")
+        blocks.join(F.broadcast(bases), "shard")
         .select("offset", "base", "width", "doc_ids", "lengths", "packed")
         .mapInArrow(_read_documents, "doc_id long, start long, n_tokens long, ids binary")
     )
