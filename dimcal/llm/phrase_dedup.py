@@ -117,6 +117,16 @@ def _automaton(by_anchor: dict[int, dict[bytes, int]], numbered, window: int):
     return found
 
 
+def _joined(hits: Iterator[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Hits (first window, number of windows, earliest doc_id), adjoining ones of a document as one."""
+    out: list[tuple[int, int, int]] = []
+    for at, windows, earliest in hits:
+        if out and out[-1][2] == earliest and out[-1][0] + out[-1][1] == at:
+            at, windows = out[-1][0], out.pop()[1] + windows
+        out.append((at, windows, earliest))
+    return out
+
+
 def _locate(window: int):
     """Stream a shard's texts through its automaton; emit the windows earlier documents hold."""
 
@@ -143,10 +153,10 @@ def _locate(window: int):
         known: dict[bytes, list] = {}
         for _, phrase, holders, firsts in rows:
             if (hits := known.get(phrase)) is None:
-                hits = known[phrase] = [
+                hits = known[phrase] = _joined(
                     (end + 1 - size, size - window + 1, earliest)
                     for end, (size, earliest) in automaton.iter(numbered(phrase))
-                ]
+                )
             for doc_id, first in zip(holders, firsts):
                 for at, windows, earliest in hits:
                     if earliest < doc_id:
