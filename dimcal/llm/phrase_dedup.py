@@ -48,7 +48,7 @@ def _passages(window: int, gram: int):
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             starts, ends, offsets = arrays.word_spans(flat, offsets)
             symbols = arrays.word_symbols(flat, starts, ends)
-            first, windows, anchor, extent = segments(
+            first, windows, anchor, extent, *_ = segments(
                 lambda a, b: symbols[a:b], len(symbols), offsets, window, gram
             )
             if not len(first):

@@ -8,6 +8,10 @@ of one row per position. Spark sorts the segments by the fingerprint of their an
 whose anchor stands in one document only drop out, and the rest are compared over their whole
 extent.
 
+A window reaches far beyond its anchor on at least one side. So an open segment also carries
+the fingerprint of its anchor grown to the left and to the right; where the grown anchor stands
+in one document only, those windows cannot recur and drop out too.
+
 A passage that many documents share is settled inside each Arrow batch first, so a key of
 any frequency reaches the shuffle once per batch.
 """
@@ -27,7 +31,10 @@ from dimcal.llm import arrays
 #: Symbols that one numpy step works on.
 BLOCK = 1 << 18
 
-SEGMENTS = "anchor long, extent long, doc_id long, first long, windows int, settled boolean"
+SEGMENTS = (
+    "anchor long, extent long, doc_id long, first long, windows int, settled boolean,"
+    " left_windows int, left int, right int"
+)
 SEGMENT_SCHEMA = pa.schema(
     [
         ("anchor", pa.int64()),
@@ -36,6 +43,9 @@ SEGMENT_SCHEMA = pa.schema(
         ("first", pa.int64()),
         ("windows", pa.int32()),
         ("settled", pa.bool_()),
+        ("left_windows", pa.int32()),
+        ("left", pa.int32()),
+        ("right", pa.int32()),
     ]
 )
 
@@ -52,7 +62,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 def _block_segments(
     symbols: np.ndarray, allowed: np.ndarray, window: int, gram: int
 ) -> tuple[np.ndarray, ...]:
-    """Segments of one block: first window, number of windows, anchor and extent fingerprints."""
+    """Segments of one block; see :func:`segments` for what is returned."""
     hashed = arrays.Sequences(symbols)
     grams = hashed.every(gram)
     low = np.uint64((1 << int(len(grams)).bit_length()) - 1)
@@ -63,7 +73,19 @@ def _block_segments(
     counts = np.diff(edges, append=len(at))
     kept = at[edges] >= 0
     edges, counts = edges[kept], counts[kept]
-    return edges, counts, grams[at[edges]], hashed(edges, edges + counts - 1 + window)
+    at = at[edges]
+    reach = (window - gram + 1) // 2
+    left_windows = np.clip(at - edges - reach + 1, 0, counts)
+    right_end = np.minimum(at + window - reach + 1, len(symbols))
+    return (
+        edges,
+        counts,
+        grams[at],
+        hashed(edges, edges + counts - 1 + window),
+        left_windows,
+        hashed(np.maximum(at - reach, 0), at + gram),
+        hashed(at, right_end),
+    )
 
 
 def segments(
@@ -73,6 +95,10 @@ def segments(
 
     ``symbols_of(a, b)`` gives the 64-bit symbols from a to b; document i spans
     ``offsets[i]`` to ``offsets[i + 1]``. Windows never cross documents.
+
+    Returns arrays: first window, number of windows, fingerprints of the anchor and of the whole
+    extent; then how many of the windows, from the first, hold the anchor grown to the left (the
+    others hold it grown to the right), and the fingerprints of both grown anchors.
     """
     bounds = np.zeros(size + 1, dtype=np.int32)
     np.add.at(bounds, np.maximum(offsets[:-1], offsets[1:] - window + 1), 1)
@@ -86,7 +112,8 @@ def segments(
             first, *rest = _block_segments(symbols_of(begin, end + window - 1), ok, window, gram)
             found.append((first + begin, *rest))
     if not found:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        no_counts, no_prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return no_counts, no_counts, no_prints, no_prints, no_counts, no_prints, no_prints
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
@@ -102,7 +129,7 @@ def _settle_in_batch(ids: np.ndarray, doc: np.ndarray, extent: np.ndarray) -> np
 
 
 def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.RecordBatch:
-    first, windows, anchor, extent = found
+    first, windows, anchor, extent, left_windows, left, right = found
     doc = np.searchsorted(offsets, first, "right") - 1
     settled = _settle_in_batch(ids, doc, extent)
     # Neighbouring settled segments of a document become one row.
@@ -120,6 +147,10 @@ def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.Record
         (first - offsets[doc])[heads],
         windows.astype(np.int32),
         settled[heads],
+        left_windows[heads],
+        # Half a fingerprint is enough beside that of the anchor, and only rules windows out.
+        left[heads].astype(np.uint32).view(np.int32),
+        right[heads].astype(np.uint32).view(np.int32),
     )
     return pa.RecordBatch.from_arrays(
         [pa.array(c, f.type) for c, f in zip(columns, SEGMENT_SCHEMA)], schema=SEGMENT_SCHEMA
@@ -145,6 +176,13 @@ def _segment_task(window: int, gram: int, words: bool):
     return task
 
 
+def _grown_recurs(side: str, has_windows: Column) -> Column:
+    """Whether the anchor grown to one side stands in several documents."""
+    same = Window.partitionBy("anchor", side)
+    holder = F.when(has_windows, F.col("doc_id"))
+    return has_windows & (F.min(holder).over(same) < F.max(holder).over(same))
+
+
 def recurring_segments(
     documents: DataFrame, window: int, gram: int, words: bool = False
 ) -> DataFrame:
@@ -161,6 +199,10 @@ def recurring_segments(
     anchored = Window.partitionBy("anchor")
     same_extent = Window.partitionBy("anchor", "extent")
     settled: Column = F.col("settled")
+    is_open = ~F.col("covered")
+    left_windows, right_windows = F.col("left_windows"), F.col("windows") - F.col("left_windows")
+    on_left = F.when(F.col("on_left"), left_windows).otherwise(0)
+    on_right = F.when(F.col("on_right"), right_windows).otherwise(0)
     return (
         found.withColumn("_low", F.min("doc_id").over(anchored))
         .withColumn("_high", F.max("doc_id").over(anchored))
@@ -169,7 +211,16 @@ def recurring_segments(
         .withColumn("covered", settled | (F.min("doc_id").over(same_extent) < F.col("doc_id")))
         # The first text of a passage that recurs in one form only has nothing left to settle.
         .where(F.col("covered") | ~F.col("_one_extent"))
-        .select("doc_id", "first", "windows", "anchor", "covered")
+        .withColumn("on_left", _grown_recurs("left", is_open & (left_windows > 0)))
+        .withColumn("on_right", _grown_recurs("right", is_open & (right_windows > 0)))
+        .where("covered OR on_left OR on_right")
+        .select(
+            "doc_id",
+            (F.col("first") + F.when(is_open & ~F.col("on_left"), left_windows).otherwise(0)).alias("first"),
+            F.when(is_open, on_left + on_right).otherwise(F.col("windows")).alias("windows"),
+            "anchor",
+            "covered",
+        )
     )
 
 

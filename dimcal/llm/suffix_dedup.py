@@ -6,7 +6,7 @@ rank is unique cannot start a repeat and leave, the others are ranked again over
 
 1. the first 16 bytes at sampled positions (see :mod:`dimcal.llm.recurring`: every string of
    the threshold length contains one sampled position, at the same place in all its copies);
-2. the whole stretch of text around each surviving position;
+2. twice as many bytes around each surviving position, and the whole stretch of text there;
 3. the threshold length at every position that is still open, which are those near the ends
    of a repeated passage.
 
