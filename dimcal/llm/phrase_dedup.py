@@ -1,7 +1,8 @@
 """Remove word passages that an earlier document already holds, with phrase automata.
 
 1. Find passages that may recur: stretches around an anchor phrase (see
-   :mod:`dimcal.llm.recurring`) that stands in more than one document.
+   :mod:`dimcal.llm.recurring`) that stands in more than one document, also when it is grown
+   to one side.
 2. Deal their words out to shards by anchor, so every passage meets all texts that can hold
    it, and compile one Aho-Corasick automaton per shard over the passages that do recur.
 3. Stream the shard's texts through its automaton; each occurrence tells which windows an
@@ -23,7 +24,7 @@ from itertools import count
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
@@ -37,6 +38,7 @@ ANCHOR_WORDS = 4
 SHARD_PASSAGES = 40_000
 
 HELD = "anchor long, windows int, holders array<bigint>, firsts array<bigint>"
+GROWN = "left long, right long"
 
 
 def _passages(window: int, gram: int):
@@ -48,7 +50,7 @@ def _passages(window: int, gram: int):
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             starts, ends, offsets = arrays.word_spans(flat, offsets)
             symbols = arrays.word_symbols(flat, starts, ends)
-            first, windows, anchor, extent, *_ = segments(
+            first, windows, anchor, extent, left_windows, left, right = segments(
                 lambda a, b: symbols[a:b], len(symbols), offsets, window, gram
             )
             if not len(first):
@@ -57,14 +59,17 @@ def _passages(window: int, gram: int):
             order = np.lexsort((ids[doc], extent))
             heads = np.flatnonzero(np.diff(extent[order], prepend=~extent[order[:1]]))
             lists = pa.array(np.append(heads, len(order)), pa.int32())
+            one = order[heads]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor[order[heads]].view(np.int64)),
-                    pa.array(windows[order[heads]], pa.int32()),
+                    pa.array(anchor[one].view(np.int64)),
+                    pa.array(windows[one], pa.int32()),
                     pa.ListArray.from_arrays(lists, pa.array(ids[doc[order]], pa.int64())),
                     pa.ListArray.from_arrays(lists, pa.array((first - offsets[doc])[order])),
+                    pa.array(left[one].view(np.int64), mask=left_windows[one] == 0),
+                    pa.array(right[one].view(np.int64), mask=left_windows[one] == windows[one]),
                 ],
-                names=["anchor", "windows", "holders", "firsts"],
+                names=["anchor", "windows", "holders", "firsts", "left", "right"],
             )
 
     return task
@@ -168,16 +173,25 @@ def _locate(window: int):
     return task
 
 
+def _in_several_documents(*key: str) -> Column:
+    """Whether the passages that agree in ``key``, none of it null, have different holders."""
+    same = Window.partitionBy(*key)
+    low, high = F.min(F.col("holders")[0]), F.max(F.element_at("holders", -1))
+    return F.col(key[-1]).isNotNull() & (low.over(same) < high.over(same))
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Windows (doc_id, first word, number of windows) that a smaller doc_id also holds."""
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchored = Window.partitionBy("anchor")
     shared = stored(
-        texts.mapInArrow(_passages(window, min(ANCHOR_WORDS, window)), HELD)
-        .withColumn("_low", F.min(F.col("holders")[0]).over(anchored))
-        .withColumn("_high", F.max(F.element_at("holders", -1)).over(anchored))
-        .where("_low < _high")
-        .drop("_low", "_high"),
+        texts.mapInArrow(_passages(window, min(ANCHOR_WORDS, window)), f"{HELD}, {GROWN}")
+        .withColumn("_shared", _in_several_documents("anchor"))
+        .where("_shared")
+        # Every window holds its anchor grown to one side, which recurs far less by chance.
+        .withColumn("_left", _in_several_documents("anchor", "left"))
+        .withColumn("_right", _in_several_documents("anchor", "right"))
+        .where("_left OR _right")
+        .select("anchor", "windows", "holders", "firsts"),
         "phrase_dedup",
     )
     shards = max(1, math.ceil(shared.count() / SHARD_PASSAGES))

@@ -136,10 +136,15 @@ def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.Record
     start = np.ones(len(first), dtype=bool)
     start[1:] = ~(settled[1:] & settled[:-1] & (first[1:] == first[:-1] + windows[:-1]))
     heads = np.flatnonzero(start)
+    windows_each = windows
     if len(heads):
         windows = np.add.reduceat(windows, heads)
     # Settled rows only pass through the grouping: a key of their own spreads them.
     anchor = np.where(settled, arrays.mixed(first.astype(np.uint64) + anchor), anchor)
+    # Fingerprints that nothing asks for are zero, which costs next to nothing in the shuffle.
+    extent = np.where(settled, np.uint64(0), extent)
+    left = np.where(settled | (left_windows == 0), np.uint64(0), left)
+    right = np.where(settled | (left_windows == windows_each), np.uint64(0), right)
     columns = (
         anchor[heads].view(np.int64),
         extent[heads].view(np.int64),
