@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimcal.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null
 from dimcal.operators.merge import DateLike, as_date
-from dimcal.operators.ordering import next_in_key_order
+from dimcal.operators.ordering import latest_before, next_in_key_order
 from dimcal.sources.workspace import checkpoint_root
 
 
@@ -137,6 +137,7 @@ def scd2_sequential_with_validity(
     valid_time: str,
     flag: Flag = BOOLEAN_FLAG,
     validity: tuple[str, str] = ("valid_from", "valid_to"),
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """:func:`scd2_sequential` plus a half-open validity range on every version.
 
@@ -145,10 +146,12 @@ def scd2_sequential_with_validity(
     (NULL). History rows have no start; those that were current and whose key changed end
     at the key's earliest change, all others stay open. The next change is found with a
     skew-safe range-partitioned lead, so a key with a huge share of the changes is split.
+    ``keep`` names further columns of the updates to return; history rows have NULL there.
     """
     valid_from, valid_to = validity
     columns = history.columns
     data_cols = [c for c in columns if c != flag.column]
+    keep = keep or []
     u = _with_row_id(updates)
     keyed = u.where(all_not_null(keys))
     ordered = next_in_key_order(
@@ -161,12 +164,14 @@ def scd2_sequential_with_validity(
         ),
         F.col(valid_time).alias(valid_from),
         F.col("_next_time").alias(valid_to),
+        *keep,
     )
     null_key_rows = u.where(~all_not_null(keys)).select(
         *data_cols,
         F.lit(flag.current).alias(flag.column),
         F.col(valid_time).alias(valid_from),
         F.lit(None).cast(u.schema[valid_time].dataType).alias(valid_to),
+        *keep,
     )
     first_change = keyed.groupBy(*keys).agg(F.min(valid_time).alias("_first_time"))
     old_rows = history.join(first_change, keys, "left").select(
@@ -176,8 +181,9 @@ def scd2_sequential_with_validity(
         .alias(flag.column),
         F.lit(None).cast(u.schema[valid_time].dataType).alias(valid_from),
         F.when(flag.is_current(), F.col("_first_time")).alias(valid_to),
+        *(F.lit(None).cast(u.schema[c].dataType).alias(c) for c in keep),
     )
-    out_cols = [*columns, valid_from, valid_to]
+    out_cols = [*columns, valid_from, valid_to, *keep]
     return (
         old_rows.select(*out_cols)
         .unionByName(keyed_rows.select(*out_cols))
@@ -185,6 +191,39 @@ def scd2_sequential_with_validity(
     )
 
 
+def compact_versions(
+    dated: DataFrame,
+    keys: list[str],
+    order_by: list[str],
+    flag: Flag = BOOLEAN_FLAG,
+    validity: tuple[str, str] = ("valid_from", "valid_to"),
+) -> DataFrame:
+    """Merge neighbouring versions of a key that differ in nothing but their validity range.
+
+    ``dated`` is what :func:`scd2_sequential_with_validity` returns with the columns of
+    ``order_by`` kept; they must tell a key's versions apart and are not returned. A merged row
+    starts with its first version and takes flag and end from its last. NULLs are equal, text
+    compares exactly. Versions without a start or with a NULL key stay as they are.
+    """
+    valid_from, valid_to = validity
+    columns = [c for c in dated.columns if c not in order_by]
+    values = [c for c in columns if c not in (*keys, flag.column, *validity)]
+    ordered = all_not_null([*keys, valid_from])
+    versions = dated.where(ordered).withColumn("_values", F.struct(*values))
+    versions = next_in_key_order(versions, keys, order_by, "_values", "_next_values", "_has_next")
+    # The version after a run starts the next one, at the time when the run ends.
+    ends_run = ~F.col("_has_next") | ~F.col("_values").eqNullSafe(F.col("_next_values"))
+    versions = versions.withColumn("_ends_run", ends_run).withColumn(
+        "_run_end", F.when(F.col("_ends_run"), F.col(valid_to))
+    )
+    runs = latest_before(versions, keys, order_by, "_run_end", "_run_start").where("_ends_run")
+    first = dated.where(ordered).groupBy(*keys).agg(F.min(valid_from).alias("_first_start"))
+    merged = runs.join(first, keys).withColumn(
+        valid_from, F.coalesce("_run_start", "_first_start")
+    )
+    return dated.where(~ordered).select(*columns).unionByName(merged.select(*columns))
+
+
 def duplicate_batch_keys(
     history: DataFrame, batch: DataFrame, keys: list[str], flag: Flag = BOOLEAN_FLAG
 ) -> DataFrame:

@@ -67,3 +67,44 @@ def next_in_key_order(
         .alias(next_col),
         (F.col(has_next_col) | F.col("_next_seg")).alias(has_next_col),
     )
+
+
+def latest_before(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    latest_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``latest_col``: the last non-NULL ``value`` among the key's rows before this one.
+
+    Rows and keys are as in :func:`next_in_key_order`, and a hot key is split the same way: each
+    (key, partition) segment looks back within itself, then to the segments before it.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seg = "_seg"
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
+        .withColumn(seg, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    earlier_rows = (
+        Window.partitionBy(*keys, seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_segments = (
+        Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # max_by leaves out rows whose ordering value is NULL.
+    position = F.when(F.col(value).isNotNull(), F.struct(*order))
+    bridge = (
+        ranged.groupBy(*keys, seg)
+        .agg(F.max_by(value, position).alias("_last_value"))
+        .select(*keys, seg, F.last("_last_value", True).over(earlier_segments).alias("_carried"))
+    )
+    return (
+        ranged.withColumn(latest_col, F.last(value, True).over(earlier_rows))
+        .join(bridge, [*keys, seg], "left")
+        .select(*df.columns, F.coalesce(latest_col, "_carried").alias(latest_col))
+    )

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcal.operators import history as scd
+from dimcal.functions import calendar as cal
 from dimcal.operators.merge import update_matched
+from dimcal.operators.ordering import latest_before
+from dimcal.plans.calendar_jobs import WORKING_HOURS_EXPR_SQL
 from dimcal.plans.customer_jobs import DEFAULT_LOAD_DATE
 from dimcal.sources import catalog, schemas
 from dimcal.sources.tables import FILE_POSITION, read_table, table_path, with_file_position
@@ -315,3 +318,93 @@ WHERE (valid_from IS NULL OR valid_from <= TIMESTAMP '2024-01-01 00:00:00')
   AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')
   AND coalesce(is_valid OR valid_to IS NOT NULL, false)
 """
+
+
+def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dated employee history with successive versions merged that differ in nothing."""
+    dated = scd.scd2_sequential_with_validity(
+        read_table(spark, base_dir, "employee_history"),
+        _changes(spark, base_dir),
+        EMP_KEYS,
+        TOTAL_CHANGE_ORDER,
+        valid_time="changed_at",
+        keep=TOTAL_CHANGE_ORDER,
+    )
+    return scd.compact_versions(dated, EMP_KEYS, TOTAL_CHANGE_ORDER)
+
+
+HISTORY_COMPACTION_SQL = f"""
+WITH u AS (SELECT *, row_number() OVER () AS rid FROM employee_updates WHERE empid IS NOT NULL),
+o AS (
+  SELECT *, row_number() OVER w AS n, lead(changed_at) OVER w AS nxt,
+    lag(struct_pack(a := ename, b := salary, c := deptno)) OVER w
+      IS DISTINCT FROM struct_pack(a := ename, b := salary, c := deptno) AS starts
+  FROM u WINDOW w AS (PARTITION BY empid ORDER BY changed_at, change_id, rid)),
+r AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY empid ORDER BY n) AS run FROM o)
+SELECT * FROM ({SCD2_VALIDITY_DATES_SQL}) d WHERE valid_from IS NULL OR empid IS NULL
+UNION ALL
+SELECT empid, any_value(ename), any_value(salary), any_value(deptno), arg_max(nxt IS NULL, n),
+  min(changed_at), CASE WHEN bool_or(nxt IS NULL) THEN NULL ELSE max(nxt) END
+FROM r GROUP BY empid, run
+"""
+
+
+def spans_with_employee_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Working hours of every time span with the employee's values when it started.
+
+    That is the last change up to the start, in change order. Before an employee's first change
+    all current rows of the starting history hold, so a span may appear once for each. Spans
+    and changes are put in one order per employee, where each span looks back to a change.
+    """
+    version = ["ename", "salary", "deptno"]
+    spans = read_table(spark, base_dir, "time_spans").withColumn(
+        "working_hours", cal.working_hours("start_at", "end_at")
+    )
+    span = ["span_id", "empid", "kind", "start_at", "working_hours"]
+    dated = F.col("start_at").isNotNull() & F.col("empid").isNotNull()
+    changes = read_table(spark, base_dir, "employee_updates").where("empid IS NOT NULL")
+    # Changes sort before spans of the same time.
+    timeline = changes.select(
+        "empid",
+        F.col("changed_at").alias("at"),
+        F.lit(0).alias("is_span"),
+        F.col("change_id").alias("id"),
+        F.struct(*version).alias("version"),
+    ).unionByName(
+        spans.where(dated).select(
+            "empid",
+            F.col("start_at").alias("at"),
+            F.lit(1).alias("is_span"),
+            F.col("span_id").alias("id"),
+            F.struct(*span).alias("span"),
+        ),
+        allowMissingColumns=True,
+    )
+    changed = latest_before(timeline, EMP_KEYS, ["at", "is_span", "id"], "version", "changed").where(
+        "is_span = 1"
+    )
+    starting = scd.current_rows(read_table(spark, base_dir, "employee_history")).select(
+        F.col("empid").alias("_empid"), F.struct(*version).alias("starting")
+    )
+    found = changed.join(
+        starting, (F.col("empid") == F.col("_empid")) & F.col("changed").isNull(), "left"
+    ).select("span.*", F.coalesce("changed", "starting").alias("version"))
+    return found.select(*span, "version.*").unionByName(
+        spans.where(~dated).select(*span), allowMissingColumns=True
+    )
+
+
+SPANS_WITH_EMPLOYEE_VERSION_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS rid, {WORKING_HOURS_EXPR_SQL} AS working_hours FROM time_spans),
+c AS (
+  SELECT s.rid, u.ename, u.salary, u.deptno,
+    row_number() OVER (PARTITION BY s.rid ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM s JOIN employee_updates u ON u.empid = s.empid AND u.changed_at <= s.start_at),
+v AS (
+  SELECT rid, ename, salary, deptno FROM c WHERE rn = 1
+  UNION ALL
+  SELECT s.rid, h.ename, h.salary, h.deptno FROM s JOIN employee_history h ON h.empid = s.empid
+  WHERE h.is_valid AND s.start_at IS NOT NULL AND s.rid NOT IN (SELECT rid FROM c))
+SELECT span_id, empid, kind, start_at, working_hours, ename, salary, deptno
+FROM s LEFT JOIN v ON s.rid = v.rid
+"""

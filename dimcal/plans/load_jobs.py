@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimcal.operators.history import yes_no_flag
+from dimcal.operators.history import scd2_batch, yes_no_flag
 from dimcal.operators.quality import constraint_violations
 from dimcal.plans import loading
 from dimcal.plans.report_jobs import violations_sql
 from dimcal.sources import catalog
-from dimcal.sources.tables import read_table, register_tables
+from dimcal.sources.tables import read_table, register_tables, table_path
 from dimcal.sources.workspace import Workspace
 
 EMP_COLUMNS = ("eid", "ename", "esal", "edept")
@@ -275,6 +275,68 @@ SELECT 'crm.member_history', CAST(cust_id AS VARCHAR), active FROM ({MEMBER_STAG
 """
 
 
+LOOKUP_DDL = (
+    "src_schema STRING, src_table STRING, trg_schema STRING, trg_table STRING, key_column STRING"
+)
+
+
+def load_declared(spark: SparkSession, lookup: str, versions_root: str) -> list[str]:
+    """Type 2 load of every source table into the target that the ``lookup`` table declares.
+
+    A lookup row names source, target and key column; the columns are those of the source, and
+    the target has them plus the ``'Y'``/``'N'`` flag. All rows are checked first: an unknown
+    table, a key column that the source lacks or unequal columns stop the job with
+    :class:`UnknownLoad` before anything is written. Returns the loaded targets.
+    """
+    declared = []
+    for row in spark.table(lookup).collect():
+        source, target = f"{row.src_schema}.{row.src_table}", f"{row.trg_schema}.{row.trg_table}"
+        for table in (source, target):
+            if not spark.catalog.tableExists(table):
+                raise UnknownLoad(f"lookup row {source} -> {target}: no table {table}")
+        columns = spark.table(source).columns
+        if row.key_column not in columns:
+            raise UnknownLoad(f"lookup row {source} -> {target}: no key column {row.key_column}")
+        if {*columns, ACTIVE.column} != set(spark.table(target).columns):
+            raise UnknownLoad(f"lookup row {source} -> {target}: their columns differ")
+        declared.append((source, target, row.key_column))
+    for source, target, key in declared:
+        loaded = scd2_batch(spark.table(target), spark.table(source), [key], ACTIVE)
+        catalog.replace_table(spark, loaded, target, versions_root)
+    return [target for _, target, _ in declared]
+
+
+def customer_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the customer feed into a type 2 history that starts as the customer dimension."""
+    ws = Workspace.create(spark, "customer_history_load")
+    crm = ws.ensure_db(spark, "crm")
+    feed = read_table(spark, base_dir, "customer_feed")
+    spark.catalog.createTable(
+        f"{crm}.customer_feed",
+        path=table_path(base_dir, "customer_feed"),
+        source="parquet",
+        schema=feed.schema,
+    )
+    start = read_table(spark, base_dir, "customer_master").select(
+        *feed.columns, F.lit(ACTIVE.current).alias(ACTIVE.column)
+    )
+    catalog.replace_table(spark, start, f"{crm}.customer_history", ws.root)
+    lookup = f"{crm}.load_lookup"
+    catalog.create_table(spark, lookup, LOOKUP_DDL)
+    catalog.insert_rows(spark, lookup, [(crm, "customer_feed", crm, "customer_history", "c_mobile")])
+    (target,) = load_declared(spark, lookup, ws.root)
+    return spark.table(target)
+
+
+CUSTOMER_HISTORY_LOAD_SQL = """
+SELECT c_mobile, c_name, c_dob, c_email,
+  CASE WHEN c_mobile IN (SELECT c_mobile FROM customer_feed) THEN 'N' ELSE 'Y' END AS active
+FROM customer_master
+UNION ALL
+SELECT c_mobile, c_name, c_dob, c_email, 'Y' FROM customer_feed
+"""
+
+
 def emp_insert_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert the employee fills into staging in load order, logging every inserted row."""
     ws = Workspace.create(spark, "emp_insert_audit_log")

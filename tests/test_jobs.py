@@ -14,7 +14,8 @@ from tests.oracle import assert_matches_sql
 JOBS = [
     (calendar_jobs, ["working_days", "working_hours", "working_hours_calendar_days", "working_hours_table",
                      "first_pay_date", "working_days_to_first_pay", "date_differences", "date_parts",
-                     "date_arithmetic", "sql_calendar_functions", "working_time_by_employee"]),
+                     "date_arithmetic", "sql_calendar_functions", "working_time_by_employee",
+                     "monthly_leave_days"]),
     (report_jobs, ["half_case_name", "job_label", "job_label_uniform_space", "position_by_reports",
                    "employee_details", "employee_details_uniform_space", "org_headcount", "string_functions",
                    "math_functions", "conditional_cast", "scan_project_filter",
@@ -25,9 +26,9 @@ JOBS = [
     (history_jobs, ["employee_scd2_sequential", "employee_scd2_batch", "member_scd2_batch", "scd2_validity_dates",
                     "scd2_batch_validity_dates", "scd2_current_rows", "scd2_current_for_keys",
                     "scd2_duplicate_batch_check", "scd2_rerun_growth", "update_matched_conditional",
-                    "employee_history_as_of"]),
+                    "employee_history_as_of", "history_compaction", "spans_with_employee_version"]),
     (load_jobs, ["emp_staged_reload", "member_staged_reload", "member_history_as_of",
-                 "dimension_snapshot", "scd2_lookup_load", "emp_insert_audit_log",
+                 "dimension_snapshot", "scd2_lookup_load", "customer_history_load", "emp_insert_audit_log",
                  "table_lifecycle", "table_columns", "staging_constraint_violations",
                  "dynamic_table_filter", "dynamic_table_filter_collated"]),
     (stream_jobs, ["insert_audit_stream", "scd2_stream"]),

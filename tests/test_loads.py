@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dimcal.plans import load_jobs, loading
+from dimcal.sources import catalog
 from dimcal.sources.workspace import Workspace
 
 EMP = "eid string, ename string, esal int, edept int, load_no int"
@@ -217,3 +218,22 @@ def test_a_fill_staged_before_a_stop_is_logged_once(spark, monkeypatch):
     for _ in range(2):
         loading.stage_fill(spark, load, fill, 1, log)
     assert spark.table(log).count() == 2
+
+
+def test_declared_load_takes_any_pair_and_refuses_unknown_ones(spark):
+    ws = Workspace.create(spark, "test_declared_load")
+    db = ws.ensure_db(spark, "stock")
+    catalog.create_table(spark, f"{db}.parts", "part STRING, price INT")
+    catalog.create_table(spark, f"{db}.parts_history", "part STRING, price INT, active STRING")
+    catalog.create_table(spark, f"{db}.lookup", load_jobs.LOOKUP_DDL)
+    catalog.insert_rows(spark, f"{db}.parts", [("bolt", 3), ("nut", None)])
+    catalog.insert_rows(spark, f"{db}.parts_history", [("bolt", 2, "Y"), ("pin", 1, "Y")])
+    catalog.insert_rows(spark, f"{db}.lookup", [(db, "parts", db, "parts_history", "part")])
+    load_jobs.load_declared(spark, f"{db}.lookup", ws.root)
+    loaded = {tuple(r) for r in spark.table(f"{db}.parts_history").collect()}
+    assert loaded == {("bolt", 2, "N"), ("pin", 1, "Y"), ("bolt", 3, "Y"), ("nut", None, "Y")}
+    for bad in [(db, "parts", db, "parts_history", "code"), (db, "none", db, "parts_history", "part")]:
+        catalog.insert_rows(spark, f"{db}.lookup", [bad])
+        with pytest.raises(load_jobs.UnknownLoad):
+            load_jobs.load_declared(spark, f"{db}.lookup", ws.root)
+        assert spark.table(f"{db}.parts_history").count() == 4
