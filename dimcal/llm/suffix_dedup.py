@@ -4,7 +4,7 @@ This is distributed prefix doubling over a sample of the suffixes. Spark sorts p
 (rank, position), where the rank stands for the first bytes of the suffix; positions whose
 rank is unique cannot start a repeat and leave, the others are ranked again over more bytes:
 
-1. the first 16 bytes at sampled positions (see :mod:`dimcal.llm.recurring`: every string of
+1. the first 14 bytes at sampled positions (see :mod:`dimcal.llm.recurring`: every string of
    the threshold length contains one sampled position, at the same place in all its copies);
 2. twice as many bytes around each surviving position, and the whole stretch of text there;
 3. the threshold length at every position that is still open, which are those near the ends
@@ -29,7 +29,7 @@ from dimcal.llm.storage import read_input, stored
 
 #: Shortest byte string that counts as a repeat.
 REPEAT_BYTES = 50
-FIRST_RANK_BYTES = 16
+FIRST_RANK_BYTES = 14
 
 
 def _rank_positions(length: int):
