@@ -3,7 +3,8 @@
 The graph links every vector to the ``links`` nearest ones found so far. It starts from exact
 neighbours within small random blocks. Each round joins every vector's neighbours with each
 other, since a neighbour of a neighbour is likely a neighbour, and keeps what is nearer than
-before. A query starts at known nodes and keeps expanding the nearest nodes not yet expanded,
+before. Only pairs with a link that the round before found are compared, and rounds go on until
+hardly a link changes, so their number follows the size of the table. A query starts at known nodes and keeps expanding the nearest nodes not yet expanded,
 until its ``beam`` nearest have all been expanded. The nearest finds are then ordered by
 the exact distance.
 
@@ -26,13 +27,14 @@ from dimcal.llm.storage import read_input, stored
 from dimcal.llm.vectors import matrix, usable_vectors
 
 LINKS = 48
-ROUNDS = 3
+#: Rounds end when at most this share of the links is new.
+SETTLED = 0.001
 BEAM = 120
 #: Vectors compared with each other to start the graph, and how many such blocks each is in.
 START_BLOCK = 2048
 START_BLOCKS = 2
-#: New neighbours that one shared neighbour suggests to a node per round.
-SUGGESTED = 12
+#: Suggestions that a task gathers before it passes on the nearest.
+SUGGESTIONS = 1 << 20
 #: Finds per query that are ordered by exact distance, beyond those asked for.
 REFINED = 20
 
@@ -77,17 +79,17 @@ def _links(node, near, gap) -> pa.RecordBatch:
     )
 
 
-def _link_blocks(links: int):
+def _link_blocks(links: int, block: int):
     """Exact neighbours within blocks of the vectors that a task holds."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("vec_id").to_numpy()
-            for at in range(0, len(ids), START_BLOCK):
-                own = ids[at : at + START_BLOCK]
+            for at in range(0, len(ids), block):
+                own = ids[at : at + block]
                 if len(own) < 2:
                     continue
-                gaps = _squared_gaps(expand(batch.column("code")[at : at + START_BLOCK]))
+                gaps = _squared_gaps(expand(batch.column("code")[at : at + block]))
                 near = _nearest(gaps, links)
                 yield _links(
                     np.repeat(own, near.shape[1]),
@@ -98,27 +100,47 @@ def _link_blocks(links: int):
     return task
 
 
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suggest to the neighbours of each node the nearest of its other neighbours."""
-    for batch in batches:
-        lists = batch.column("members")
-        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        members = lists.flatten()
-        ids, worst = np.asarray(members.field("member")), np.asarray(members.field("worst"))
-        vectors = expand(members.field("code"))
-        found: tuple[list, list, list] = ([], [], [])
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if b - a < 2:
-                continue
-            gaps, own = _squared_gaps(vectors[a:b]), ids[a:b]
-            near = _nearest(gaps, SUGGESTED)
-            gap = np.take_along_axis(gaps, near, axis=1)
-            row, place = np.nonzero(gap < worst[a:b, None])
-            found[0].append(own[row])
-            found[1].append(own[near[row, place]])
-            found[2].append(gap[row, place])
-        if found[0]:
-            yield _links(*map(np.concatenate, found))
+def _best_links(found: list[tuple], links: int) -> pa.RecordBatch:
+    """The ``links`` nearest suggestions of each node, every pair once."""
+    node, near, gap = map(np.concatenate, zip(*found))
+    order = np.lexsort((near, gap, node))
+    node, near, gap = node[order], near[order], gap[order]
+    # Gaps of one pair can differ in the last bits; the graph keeps the smallest in the end.
+    new = np.ones(len(node), dtype=bool)
+    new[1:] = (node[1:] != node[:-1]) | (near[1:] != near[:-1])
+    node, near, gap = node[new], near[new], gap[new]
+    heads = np.flatnonzero(np.diff(node, prepend=~node[:1]))
+    place = np.arange(len(node)) - np.repeat(heads, np.diff(heads, append=len(node)))
+    # Room for pairs that still stand there twice.
+    kept = place < 2 * links
+    return _links(node[kept], near[kept], gap[kept])
+
+
+def _join_neighbours(links: int):
+    """Suggest to the neighbours of each node its other neighbours, where nearer than their own."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            members = lists.flatten()
+            ids, worst = np.asarray(members.field("member")), np.asarray(members.field("worst"))
+            fresh = members.field("fresh").to_numpy(zero_copy_only=False)
+            vectors = expand(members.field("code"))
+            found, size = [], 0
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                gaps, own = _squared_gaps(vectors[a:b]), ids[a:b]
+                compared = fresh[a:b, None] | fresh[None, a:b]
+                row, other = np.nonzero((gaps < worst[a:b, None]) & compared)
+                found.append((own[row], own[other], gaps[row, other]))
+                size += len(row)
+                if size > SUGGESTIONS:
+                    yield _best_links(found, links)
+                    found, size = [], 0
+            if size:
+                yield _best_links(found, links)
+
+    return task
 
 
 def _closest(links: DataFrame, of: str, other: str, count: int) -> DataFrame:
@@ -128,38 +150,58 @@ def _closest(links: DataFrame, of: str, other: str, count: int) -> DataFrame:
     ).drop("_place")
 
 
-def build_graph(codes: DataFrame, links: int = LINKS, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(codes: DataFrame, links: int = LINKS, block: int = START_BLOCK) -> DataFrame:
     """Neighbour graph (node, near, squared gap) of ``codes`` (vec_id, code)."""
     count = codes.count()
     starts = [
         codes.repartition(
-            max(1, math.ceil(count / (4 * START_BLOCK))), F.xxhash64("vec_id", F.lit(turn))
-        ).mapInArrow(_link_blocks(links), LINK)
+            max(1, math.ceil(count / (4 * block))), F.xxhash64("vec_id", F.lit(turn))
+        ).mapInArrow(_link_blocks(links, block), LINK)
         for turn in range(START_BLOCKS)
     ]
     first = starts[0]
     for more in starts[1:]:
         first = first.unionByName(more)
-    graph = stored(_closest(first.dropDuplicates(["node", "near"]), "node", "near", links), "graph")
-    for _ in range(rounds):
+    first = first.dropDuplicates(["node", "near"]).withColumn("fresh", F.lit(True))
+    graph = stored(_closest(first, "node", "near", links), "graph")
+    while True:
         back = _closest(graph, "near", "node", links).select(
-            F.col("near").alias("node"), F.col("node").alias("member")
+            F.col("near").alias("node"), F.col("node").alias("member"), "fresh"
+        )
+        members = (
+            graph.select("node", F.col("near").alias("member"), "fresh")
+            .unionByName(back)
+            .groupBy("node", "member")
+            .agg(F.max("fresh").alias("fresh"))
         )
-        members = graph.select("node", F.col("near").alias("member")).unionByName(back).distinct()
         worst = graph.groupBy(F.col("node").alias("member")).agg(
             F.when(F.count("*") < links, float("inf")).otherwise(F.max("gap")).cast("float").alias("worst")
         )
-        known = codes.withColumnRenamed("vec_id", "member").join(worst, "member")
+        # A node that nothing links to yet, or that links to nothing, accepts any neighbour.
+        known = codes.withColumnRenamed("vec_id", "member").join(worst, "member", "left").withColumn(
+            "worst", F.coalesce("worst", F.lit(float("inf")).cast("float"))
+        )
         suggested = (
             members.join(known, "member")
             .groupBy("node")
-            .agg(F.collect_list(F.struct("member", "worst", "code")).alias("members"))
+            .agg(
+                F.collect_list(F.struct("member", "worst", "fresh", "code")).alias("members"),
+                F.max("fresh").alias("fresh"),
+            )
+            .where("fresh")
             .select("members")
-            .mapInArrow(_join_neighbours, LINK)
+            .mapInArrow(_join_neighbours(links), LINK)
+        )
+        both = (
+            graph.withColumn("fresh", F.lit(False))
+            .unionByName(suggested.withColumn("fresh", F.lit(True)))
+            .groupBy("node", "near")
+            .agg(F.min("gap").alias("gap"), F.min("fresh").alias("fresh"))
         )
-        both = graph.unionByName(suggested).groupBy("node", "near").agg(F.min("gap").alias("gap"))
         graph = stored(_closest(both, "node", "near", links), "graph")
-    return graph
+        total, new = graph.agg(F.count("*"), F.count_if("fresh")).first()
+        if new <= SETTLED * total:
+            return graph.drop("fresh")
 
 
 @F.arrow_udf(FloatType())

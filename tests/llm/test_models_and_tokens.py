@@ -17,7 +17,7 @@ from dimcal.llm import pieces
 from dimcal.llm.bit_sliced_search import top_products
 from dimcal.llm.byte_bpe import Codec, read_ranks
 from dimcal.llm.language_id import language_column, train_languages
-from dimcal.llm.neighbour_graph import nearest_in_table
+from dimcal.llm.neighbour_graph import build_graph, compact, nearest_in_table
 from dimcal.llm.source_mixing import sample_mixture
 from dimcal.llm.storage import new_folder, tokenizer_file
 from dimcal.llm.token_store import pack, read_token_blocks, unpack, write_token_blocks
@@ -133,3 +133,14 @@ def test_small_tables_get_their_true_neighbours(spark):
     for q in range(0, 400, 100):
         best = sorted((np.linalg.norm(values[q] - v), i) for i, v in values.items() if i != q)[:10]
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)] == [i for _, i in best]
+
+
+def test_rounds_go_on_until_links_are_near(spark):
+    values = np.random.default_rng(5).normal(size=(1500, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>")
+    found = build_graph(table.select("vec_id", compact("v").alias("code")), links=12, block=16).toPandas()
+    gaps = ((values[:, None] - values[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    true = np.argsort(gaps, axis=1)[:, :12]
+    linked = set(zip(found.node, found.near))
+    assert np.mean([(i, j) in linked for i, row in enumerate(true.tolist()) for j in row]) > 0.95
