@@ -256,32 +256,50 @@ def nearest_in_table(
     ``score``. See :func:`dimcal.llm.vectors.usable_vectors` for the rows that take no part;
     zero vectors are among them.
     """
-    vectors = stored(
-        usable_vectors(table, vector, allow_zero=False).withColumn("code", compact("vector")),
-        "vectors",
+    usable = stored(usable_vectors(table, vector, allow_zero=False), "vectors")
+    # Copies are one node, named by its smallest vec_id; more than these can not be asked for.
+    by_id = Window.partitionBy("vector").orderBy("vec_id")
+    copies = stored(
+        usable.withColumn("_place", F.row_number().over(by_id))
+        .withColumn("node", F.min("vec_id").over(by_id))
+        .where(F.col("_place") <= neighbours + 1),
+        "vector_copies",
+    )
+    plain = copies.where("_place = 1").select("node", "vector")
+    codes = stored(plain.select(F.col("node").alias("vec_id"), compact("vector").alias("code")), "codes")
+    asked = stored(
+        usable.where(is_query).withColumnRenamed("vec_id", "query_id").join(plain, "vector")
+        .select("query_id", F.col("node").alias("asked_node")),
+        "queries",
     )
-    codes = vectors.select("vec_id", "code")
     graph = build_graph(codes)
-    queries = codes.where(is_query).withColumnRenamed("vec_id", "query_id")
+    queries = codes.join(
+        asked.select(F.col("asked_node").alias("vec_id")).distinct(), "vec_id"
+    ).withColumnRenamed("vec_id", "query_id")
     starts = graph.join(queries.select("query_id"), F.col("node") == F.col("query_id")).select(
         "query_id", F.col("near").alias("node")
     )
     found = _closest(
         greedy_search(graph, codes, queries, starts), "query_id", "node", neighbours + REFINED
-    )
-    plain = vectors.select("vec_id", "vector")
+    ).select("query_id", "node").unionByName(queries.select("query_id", F.col("query_id").alias("node")))
     exact = (
-        found.select("query_id", F.col("node").alias("vec_id"))
-        .join(plain, "vec_id")
-        .join(plain.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")), "query_id")
+        found.join(plain, "node")
+        .join(plain.select(F.col("node").alias("query_id"), F.col("vector").alias("asked")), "query_id")
         .withColumn("_squares", F.zip_with("vector", "asked", lambda a, b: (a - b) * (a - b)))
         .withColumn("score", F.sqrt(F.aggregate("_squares", F.lit(0.0), lambda s, x: s + x)))
+        .select(F.col("query_id").alias("asked_node"), "node", "score")
+    )
+    # One list per distinct query vector, with one place to spare for the query itself.
+    nearest = (
+        exact.join(copies.select("node", "vec_id"), "node")
+        .groupBy("asked_node")
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, neighbours + 1).alias("near"))
     )
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    others = F.filter("near", lambda x: x["vec_id"] != F.col("query_id"))
     return (
-        exact.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= neighbours)
-        .select("query_id", "rank", "vec_id", "score")
+        asked.join(nearest, "asked_node")
+        .select("query_id", F.posexplode(F.slice(others, 1, neighbours)).alias("place", "found"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
     )
 
 

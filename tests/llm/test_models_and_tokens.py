@@ -144,3 +144,16 @@ def test_rounds_go_on_until_links_are_near(spark):
     true = np.argsort(gaps, axis=1)[:, :12]
     linked = set(zip(found.node, found.near))
     assert np.mean([(i, j) in linked for i, row in enumerate(true.tolist()) for j in row]) > 0.95
+
+
+def test_copies_do_not_hide_other_vectors(spark):
+    values = np.random.default_rng(9).normal(size=(400, 6)).round(2)
+    values[100:250] = values[100]
+    values[:5] = values[100] + np.arange(1, 6)[:, None] / 50
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = nearest_in_table(table, F.col("vec_id").isin(0, 100, 249, 300)).orderBy("query_id", "rank").collect()
+    for q in (0, 100, 249, 300):
+        gaps = np.linalg.norm(values - values[q], axis=1)
+        best = [i for i in np.lexsort((np.arange(400), gaps)).tolist() if i != q][:10]
+        assert [r.vec_id for r in found if r.query_id == q] == best
