@@ -3,14 +3,13 @@
 1. Find passages that may recur: stretches around an anchor phrase (see
    :mod:`dimcal.llm.recurring`) that stands in more than one document, also when it is grown
    to one side.
-2. Deal their words out to shards by anchor, so every passage meets all texts that can hold
-   it, and compile one Aho-Corasick automaton per shard over the passages that do recur.
-3. Stream the shard's texts through its automaton; each occurrence tells which windows an
-   earlier document holds.
-
-Texts that equal each other within an Arrow batch travel as one row with the list of their
-holders, so a passage shared by a third of all documents reaches its shard once per batch. The
-number of shards follows the number of passages, which bounds the size of each automaton.
+2. Deal the distinct ones out to shards by anchor, each with its words and the smallest doc_id
+   that holds it, and compile one Aho-Corasick automaton per shard over them.
+3. Search the shard's passages with its automaton; each occurrence tells which windows an
+   earlier document holds. A join brings these windows back to all holders.
+
+However many documents hold a passage, it reaches its shard once; Spark can split the join for
+a passage with very many holders. The number of shards follows the number of distinct passages.
 """
 
 from __future__ import annotations
@@ -36,8 +35,14 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
 #: Passages per automaton; about 17 trie nodes each.
 SHARD_PASSAGES = 40_000
-
-HELD = "anchor long, windows int, holders array<bigint>, firsts array<bigint>"
+#: Passages whose windows are returned at a time.
+LOCATED_ROWS = 4096
+
+#: What tells passages apart: fingerprints of the anchor and of all words, and the length.
+PASSAGE = ("anchor", "extent", "windows")
+HELD = "anchor long, extent long, windows int, holders array<bigint>, firsts array<bigint>"
+WORDED = "anchor long, extent long, windows int, doc_id long, phrase binary"
+LOCATED = "anchor long, extent long, windows int, hits array<struct<at:int,windows:int,earliest:bigint>>"
 GROWN = "left long, right long"
 
 
@@ -63,13 +68,14 @@ def _passages(window: int, gram: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor[one].view(np.int64)),
+                    pa.array(extent[one].view(np.int64)),
                     pa.array(windows[one], pa.int32()),
                     pa.ListArray.from_arrays(lists, pa.array(ids[doc[order]], pa.int64())),
                     pa.ListArray.from_arrays(lists, pa.array((first - offsets[doc])[order])),
                     pa.array(left[one].view(np.int64), mask=left_windows[one] == 0),
                     pa.array(right[one].view(np.int64), mask=left_windows[one] == windows[one]),
                 ],
-                names=["anchor", "windows", "holders", "firsts", "left", "right"],
+                names=["anchor", "extent", "windows", "holders", "firsts", "left", "right"],
             )
 
     return task
@@ -93,9 +99,8 @@ def _with_words(window: int):
                 ]
                 at += size
             yield pa.RecordBatch.from_arrays(
-                [held.field(n) for n in ("anchor", "windows", "holders", "firsts")]
-                + [pa.array(phrases, pa.binary())],
-                names=["anchor", "windows", "holders", "firsts", "phrase"],
+                [held.field(n) for n in (*PASSAGE, "doc_id")] + [pa.array(phrases, pa.binary())],
+                names=[*PASSAGE, "doc_id", "phrase"],
             )
 
     return task
@@ -133,7 +138,7 @@ def _joined(hits: Iterator[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
 
 
 def _locate(window: int):
-    """Stream a shard's texts through its automaton; emit the windows earlier documents hold."""
+    """Search a shard's passages with its automaton; list the windows that documents hold first."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -146,29 +151,30 @@ def _locate(window: int):
         def numbered(phrase: bytes) -> tuple[int, ...]:
             return tuple(map(number, phrase.split(b" ")))
 
-        rows = list(
-            zip(*(table.column(n).to_pylist() for n in ("anchor", "phrase", "holders", "firsts")))
-        )
+        anchors, phrases, ids = (table.column(n).to_pylist() for n in ("anchor", "phrase", "doc_id"))
         by_anchor: dict[int, dict[bytes, int]] = {}
-        for anchor, phrase, holders, _ in rows:
-            phrases = by_anchor.setdefault(anchor, {})
-            phrases[phrase] = min(holders[0], phrases.get(phrase, holders[0]))
+        for anchor, phrase, doc_id in zip(anchors, phrases, ids):
+            known = by_anchor.setdefault(anchor, {})
+            known[phrase] = min(doc_id, known.get(phrase, doc_id))
         automaton = _automaton(by_anchor, numbered, window)
-        out: tuple[list, list, list] = ([], [], [])
-        known: dict[bytes, list] = {}
-        for _, phrase, holders, firsts in rows:
-            if (hits := known.get(phrase)) is None:
-                hits = known[phrase] = _joined(
+        for part in table.to_batches(max_chunksize=LOCATED_ROWS):
+            hits = [
+                _joined(
                     (end + 1 - size, size - window + 1, earliest)
-                    for end, (size, earliest) in automaton.iter(numbered(phrase))
+                    for end, (size, earliest) in automaton.iter(numbered(phrase.as_py()))
                 )
-            for doc_id, first in zip(holders, firsts):
-                for at, windows, earliest in hits:
-                    if earliest < doc_id:
-                        out[0].append(doc_id), out[1].append(first + at), out[2].append(windows)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, pa.int64()) for column in out], names=["doc_id", "first", "windows"]
-        )
+                for phrase in part.column("phrase")
+            ]
+            lists = pa.array(np.cumsum([0, *map(len, hits)]), pa.int32())
+            at, windows, earliest = zip(*(h for own in hits for h in own)) if any(hits) else ((), (), ())
+            found = pa.StructArray.from_arrays(
+                [pa.array(at, pa.int32()), pa.array(windows, pa.int32()), pa.array(earliest, pa.int64())],
+                names=["at", "windows", "earliest"],
+            )
+            yield pa.RecordBatch.from_arrays(
+                [part.column(n) for n in PASSAGE] + [pa.ListArray.from_arrays(lists, found)],
+                names=[*PASSAGE, "hits"],
+            )
 
     return task
 
@@ -191,21 +197,37 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         .withColumn("_left", _in_several_documents("anchor", "left"))
         .withColumn("_right", _in_several_documents("anchor", "right"))
         .where("_left OR _right")
-        .select("anchor", "windows", "holders", "firsts"),
+        .select(*PASSAGE, "holders", "firsts"),
         "phrase_dedup",
     )
-    shards = max(1, math.ceil(shared.count() / SHARD_PASSAGES))
-    passages = shared.groupBy(F.col("holders")[0].alias("doc_id")).agg(
-        F.collect_list(
-            F.struct("anchor", "windows", "holders", "firsts", F.col("firsts")[0].alias("first"))
-        ).alias("passages")
+    distinct = stored(
+        shared.groupBy(*PASSAGE)
+        .agg(F.min(F.struct(F.col("holders")[0].alias("doc_id"), F.col("firsts")[0].alias("first"))).alias("head"))
+        .select(*PASSAGE, "head.*"),
+        "phrases",
     )
-    return (
+    shards = max(1, math.ceil(distinct.count() / SHARD_PASSAGES))
+    passages = distinct.groupBy("doc_id").agg(
+        F.collect_list(F.struct(*PASSAGE, "doc_id", "first")).alias("passages")
+    )
+    located = (
         texts.join(passages, "doc_id")
         .select("text", "passages")
-        .mapInArrow(_with_words(window), HELD + ", phrase binary")
+        .mapInArrow(_with_words(window), WORDED)
         .repartition(shards, "anchor")
-        .mapInArrow(_locate(window), "doc_id long, first long, windows long")
+        .mapInArrow(_locate(window), LOCATED)
+    )
+    # Written, so that the automata are gone before the holders are joined.
+    return (
+        shared.join(stored(located, "phrases_located"), list(PASSAGE))
+        .select(F.explode(F.arrays_zip("holders", "firsts")).alias("held"), "hits")
+        .select("held", F.explode("hits").alias("hit"))
+        .where("hit.earliest < held.holders")
+        .select(
+            F.col("held.holders").alias("doc_id"),
+            (F.col("held.firsts") + F.col("hit.at")).alias("first"),
+            F.col("hit.windows").cast("long").alias("windows"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 import xxhash
 
-from dimcal.llm import simhash_dedup
+from dimcal.llm import phrase_dedup, simhash_dedup
 from dimcal.llm.components import connected_components
 from dimcal.llm.phrase_dedup import remove_repeated_passages
 from dimcal.llm.suffix_dedup import remove_repeated_bytes
@@ -73,6 +73,27 @@ def test_repeated_passages_match_brute_force(documents):
             assert (row.n_words, row.n_removed) == (len(words[row.doc_id]), len(words[row.doc_id]) - len(expected))
 
 
+def test_a_shared_passage_reaches_its_automaton_once(spark, monkeypatch):
+    locate = phrase_dedup._locate
+
+    def checked(window):
+        task = locate(window)
+
+        def once(batches):
+            batches = list(batches)
+            phrases = [p for b in batches for p in b.column("phrase").to_pylist()]
+            assert len(phrases) == len(set(phrases))
+            yield from task(iter(batches))
+
+        return once
+
+    monkeypatch.setattr(phrase_dedup, "_locate", checked)
+    shared = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, shared) for i in range(30)], "doc_id long, text string")
+    found = remove_repeated_passages(docs.repartition(5)).select("document.doc_id", "cut.n_removed")
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0} | {i: 40 for i in range(1, 30)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).count() == 0
