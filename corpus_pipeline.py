@@ -26,8 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id != doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Different texts can have one doc_id: only the one that is a copy goes.
+    marked = docs.withColumn("_text_key", F.xxhash64("text"))
+    copies = near_duplicate_groups(marked, keep=("_text_key",)).where("component_id != doc_id")
+    return marked.join(copies, ["doc_id", "_text_key"], "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = sample_mixture(docs).where("taken > 0").select(
-        "doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")
+    # Written with a key per row, since a doc_id can be null or stand on several rows.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_rows")
+    copies = sample_mixture(rows, keep=("_row",)).where("taken > 0").select(
+        "_row", (F.col("taken") / F.col("size")).cast("int").alias("copies")
     )
     return (
-        docs.join(copies, "doc_id")
+        rows.join(copies, "_row")
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
         .select(docs.columns)
     )

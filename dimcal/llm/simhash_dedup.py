@@ -129,9 +129,12 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Fingerprint and group of every document: doc_id, fp (long) and component_id.
+    """Fingerprint and group of every document: doc_id, fp (long), component_id and ``keep``.
 
     ``component_id`` is the smallest doc_id connected to the document by links, or its own.
     Null and empty texts have fingerprint zero and are linked like any other. Rows without
@@ -139,7 +142,7 @@ def near_duplicate_groups(
     """
     marked = stored(
         documents.where("doc_id IS NOT NULL").select(
-            "doc_id", simhash(shingle_words)("text").alias("fp")
+            "doc_id", simhash(shingle_words)("text").alias("fp"), *keep
         ),
         "simhash",
     )
@@ -149,7 +152,7 @@ def near_duplicate_groups(
     named = nodes.join(groups, "node", "left").select(
         "fp", F.coalesce("root", "node").alias("component_id")
     )
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(named, "fp").select("doc_id", "fp", "component_id", *keep)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

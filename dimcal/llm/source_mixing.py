@@ -73,17 +73,18 @@ def sample_mixture(
     max_epochs: int = MAX_EPOCHS,
     quality: Column | None = None,
     seed: int = 17,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
-    Returns doc_id, size, source_size, target and taken. ``quality`` is a positive weight per
+    Returns doc_id, size, source_size, target, taken and the columns ``keep``. ``quality`` is a positive weight per
     row: documents of higher weight are likelier to be in the fractional part. Keys depend on
-    doc_id and seed alone, so reruns agree. A null source is a source of its own; null and
+    doc_id (on the text where that is null) and seed alone, so reruns agree. A null source is a source of its own; null and
     empty texts have size 0 and take 0; the last document may pass the budget by less than its
     own size if that comes closer to the target.
     """
     # Uniform in (0, 1), from the upper 53 bits of a hash.
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     weight = F.coalesce(quality, F.lit(1.0)) if quality is not None else F.lit(1.0)
     keyed = stored(
         documents.select(
@@ -91,6 +92,7 @@ def sample_mixture(
             "source",
             word_count(F.col("text")).alias("size"),
             (-F.log(draw) / weight).alias("key"),
+            *keep,
         ),
         "mixing",
     ).withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * KEY_BANDS))
@@ -135,6 +137,7 @@ def sample_mixture(
     whole_band = F.coalesce(F.col("band") < F.col("cut_band"), F.lit(False)).cast("long")
     result = lambda extra: [
         "doc_id", "size", "source_size", "target", ((F.col("epochs") + extra) * F.col("size")).alias("taken"),
+        *keep,
     ]
     return joined.where(~F.coalesce(at_cut, F.lit(False))).select(*result(whole_band)).unionByName(
         sorted_band.select(*result(fraction))
