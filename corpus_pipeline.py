@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimcal.llm.byte_bpe import decode_column, encode_column
 from dimcal.llm.phrase_dedup import remove_repeated_passages
 from dimcal.llm.simhash_dedup import near_duplicate_groups
-from dimcal.llm.source_mixing import sample_mixture
+from dimcal.llm.source_mixing import quality_weights, sample_mixture
 from dimcal.llm.storage import read_input, stored, tokenizer_file
 from dimcal.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
 
@@ -43,10 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights."""
+    """Repeat or leave out documents, rather poor ones, so that the sources reach their weights."""
     # Written with a key per row, since a doc_id can be null or stand on several rows.
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_rows")
-    copies = sample_mixture(rows, keep=("_row",)).where("taken > 0").select(
+    weights = quality_weights(read_input(spark, sf_dir, "labels"))
+    copies = sample_mixture(rows, quality=weights, keep=("_row",)).where("taken > 0").select(
         "_row", (F.col("taken") / F.col("size")).cast("int").alias("copies")
     )
     return (

@@ -20,6 +20,8 @@ from dimcal.llm.storage import read_input, stored
 #: Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+#: Sampling weights of documents labelled good and poor; unlabelled ones weigh 1.
+GOOD_WEIGHT, POOR_WEIGHT = 2.0, 0.5
 #: Bands of keys counted per source before sorting one of them.
 KEY_BANDS = 1 << 14
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,35 +69,43 @@ def source_targets(
     )
 
 
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """Sampling weight (doc_id, weight) of every document with a ``quality`` label of 0 or 1.
+
+    Contradicting labels of a document are averaged.
+    """
+    weight = F.when(F.col("quality") > 0, GOOD_WEIGHT).otherwise(POOR_WEIGHT)
+    return labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
+        F.avg(weight).alias("weight")
+    )
+
+
 def sample_mixture(
     documents: DataFrame,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
     max_epochs: int = MAX_EPOCHS,
-    quality: Column | None = None,
+    quality: DataFrame | None = None,
     seed: int = 17,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
-    Returns doc_id, size, source_size, target, taken and the columns ``keep``. ``quality`` is a positive weight per
-    row: documents of higher weight are likelier to be in the fractional part. Keys depend on
+    Returns doc_id, size, source_size, target, taken and the columns ``keep``. ``quality``
+    has a positive ``weight`` per doc_id, 1 where it has none: documents of higher weight are
+    likelier to be in the fractional part. Keys depend on
     doc_id (on the text where that is null) and seed alone, so reruns agree. A null source is a source of its own; null and
     empty texts have size 0 and take 0; the last document may pass the budget by less than its
     own size if that comes closer to the target.
     """
     # Uniform in (0, 1), from the upper 53 bits of a hash.
     draw = (F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    weight = F.coalesce(quality, F.lit(1.0)) if quality is not None else F.lit(1.0)
-    keyed = stored(
-        documents.select(
-            "doc_id",
-            "source",
-            word_count(F.col("text")).alias("size"),
-            (-F.log(draw) / weight).alias("key"),
-            *keep,
-        ),
-        "mixing",
-    ).withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * KEY_BANDS))
+    sized = documents.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), (-F.log(draw)).alias("key"), *keep
+    )
+    if quality is not None:
+        weighted = sized.join(quality.select("doc_id", "weight"), "doc_id", "left")
+        sized = weighted.withColumn("key", F.col("key") / F.coalesce("weight", F.lit(1.0))).drop("weight")
+    keyed = stored(sized, "mixing").withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * KEY_BANDS))
 
     bands = stored(
         keyed.groupBy("source", "band").agg(F.sum("size").alias("band_size")), "mixing_bands"
@@ -146,4 +156,5 @@ def sample_mixture(
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken of every document when sources are mixed 5 : 2 : 1, repeating."""
-    return sample_mixture(read_input(spark, tables_dir, "documents"))
+    weights = quality_weights(read_input(spark, tables_dir, "labels"))
+    return sample_mixture(read_input(spark, tables_dir, "documents"), quality=weights)

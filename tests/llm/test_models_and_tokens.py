@@ -18,7 +18,7 @@ from dimcal.llm.bit_sliced_search import top_products
 from dimcal.llm.byte_bpe import Codec, read_ranks
 from dimcal.llm.language_id import language_column, train_languages
 from dimcal.llm.neighbour_graph import build_graph, compact, nearest_in_table
-from dimcal.llm.source_mixing import sample_mixture
+from dimcal.llm.source_mixing import sample_mixture, source_mixture
 from dimcal.llm.storage import new_folder, tokenizer_file
 from dimcal.llm.token_store import pack, read_token_blocks, unpack, write_token_blocks
 from dimcal.llm.toxicity import fit
@@ -107,6 +107,18 @@ def test_mixture_reaches_targets_without_passing_three_copies(spark):
     assert found.set_index("doc_id").taken.sort_index().equals(again)
 
 
+def test_good_documents_are_taken_more_often(spark, tmp_path):
+    # Invented texts and labels: odd documents are good, even ones poor.
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'a b c' AS text", "if(id < 1000, 'a', 'b') AS source")
+    labels = spark.range(2000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS quality")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    taken = source_mixture(spark, str(tmp_path)).groupBy((F.col("doc_id") % 2).alias("good")).agg(F.sum("taken"))
+    poor, good = (r[1] for r in taken.orderBy("good").collect())
+    assert good > 1.2 * poor
+    assert good + poor == pytest.approx(6000, abs=6)
+
+
 def vector_rows() -> list[tuple]:
     values = np.random.default_rng(1).normal(size=(400, 12)).round(2)
     values[7] = values[8]
