@@ -3,26 +3,24 @@
 The loads validate both inputs (unique, non-NULL ``c_mobile``) before anything is written,
 then write the next state of ``customer_master`` to a new version folder and repoint the
 catalog entry, so the input is never destroyed before the write has succeeded.
-The ``*_SQL`` constants state each result in DuckDB SQL and serve as test oracles.
+Loads that date rows take the load date ``as_of``, by default today. The ``*_SQL`` constants
+state each result in DuckDB SQL for the load date 2024-07-01 and serve as test oracles.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimcal.operators import merge
+from dimcal.operators.merge import DateLike
 from dimcal.operators.quality import constraint_violations
 from dimcal.plans.report_jobs import violations_sql
 from dimcal.sources import catalog, schemas
 from dimcal.sources.tables import read_table, table_path
 from dimcal.sources.workspace import Workspace
 
-#: Load date of the supplied snapshot: its feed was staged in the weeks before this day.
-DEFAULT_LOAD_DATE = dt.date(2024, 7, 1)
-
 KEYS = ["c_mobile"]
 AUDIT = ("c_insert_dt", "c_update_dt")
 #: Intended widths of the feed's text columns.
@@ -64,7 +62,7 @@ def _load_master(
 
 
 def customer_mirror_sync(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE
+    spark: SparkSession, base_dir: str, as_of: DateLike = None
 ) -> DataFrame:
     """Make the customer dimension mirror the feed (update, insert, delete)."""
     return _load_master(
@@ -84,7 +82,7 @@ FROM customer_feed f LEFT JOIN customer_master m ON f.c_mobile = m.c_mobile
 
 
 def mirror_sync_stamp_matched(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE
+    spark: SparkSession, base_dir: str, as_of: DateLike = None
 ) -> DataFrame:
     """Mirror sync where every row carries the load date in both audit columns."""
     return _load_master(
@@ -104,7 +102,7 @@ FROM customer_feed
 
 
 def customer_scd1_upsert(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE
+    spark: SparkSession, base_dir: str, as_of: DateLike = None
 ) -> DataFrame:
     """Type 1 load of the feed: overwrite matched, insert new, keep the rest untouched."""
     return _load_master(
@@ -140,7 +138,7 @@ FROM customer_master m FULL OUTER JOIN customer_feed f ON m.c_mobile = f.c_mobil
 
 
 def update_matched(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE
+    spark: SparkSession, base_dir: str, as_of: DateLike = None
 ) -> DataFrame:
     """Stamp the update date on every master row whose key is in the feed."""
     return merge.update_matched(
@@ -160,7 +158,7 @@ FROM customer_master
 
 
 def insert_select(
-    spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE
+    spark: SparkSession, base_dir: str, as_of: DateLike = None
 ) -> DataFrame:
     """Append feed customers unknown to the dimension, dated on the load date."""
     ws = Workspace.create(spark, "insert_select")

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from dimcal.operators import history as scd
 from dimcal.functions import calendar as cal
-from dimcal.operators.merge import update_matched
+from dimcal.operators.merge import DateLike, update_matched
 from dimcal.operators.ordering import latest_before
 from dimcal.plans.calendar_jobs import WORKING_HOURS_EXPR_SQL
-from dimcal.plans.customer_jobs import DEFAULT_LOAD_DATE
 from dimcal.sources import catalog, schemas
 from dimcal.sources.tables import FILE_POSITION, read_table, table_path, with_file_position
 from dimcal.sources.workspace import Workspace
@@ -174,7 +173,7 @@ def scd2_batch_validity_dates(
     spark: SparkSession,
     base_dir: str,
     load_no: int = FIRST_FILL,
-    as_of: dt.date = DEFAULT_LOAD_DATE,
+    as_of: DateLike = None,
 ) -> DataFrame:
     """Set-based membership load of one fill that dates new versions and closes expired ones."""
     staging = read_table(spark, base_dir, "member_staging")

@@ -1,9 +1,9 @@
 """Staged type 2 reloads, the lookup-driven load, the insert log and catalog jobs.
 
-Jobs that keep state in tables run in their own :class:`~dimcal.sources.workspace.Workspace`
-(databases such as ``hr_<run>`` and ``crm_<run>`` with their files in the run folder), so a
-rerun or a concurrent run never sees another run's staging tables, targets or logs.
-Production callers use :mod:`dimcal.plans.loading` with their own table names.
+Recurring loads keep their staging tables, targets, logs and progress in the job's own
+:class:`~dimcal.sources.workspace.Workspace`. Calling such a job again, also from a new session,
+loads only what has arrived since and returns the target as it then stands. The other jobs work
+in a workspace made for the run.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimcal.operators.history import scd2_batch, yes_no_flag
+from dimcal.operators.history import DuplicateBatchKeys, scd2_batch, yes_no_flag
+from dimcal.operators.merge import DateLike
 from dimcal.operators.quality import constraint_violations
 from dimcal.plans import loading
 from dimcal.plans.report_jobs import violations_sql
@@ -31,52 +32,62 @@ ACTIVE = yes_no_flag("active")
 EMP_LOG = "EMP_LOGTBL"
 
 
-def emp_load(hr_db: str) -> loading.StagedLoad:
+def emp_load(ws: Workspace, spark: SparkSession) -> loading.StagedLoad:
     """Employee staging table loading the ``'Y'``/``'N'`` employee target, keyed by ``eid``."""
+    hr = ws.ensure_db(spark, "hr")
     return loading.StagedLoad(
-        staging=f"{hr_db}.emp_staging",
-        target=f"{hr_db}.emp_target",
+        staging=f"{hr}.emp_staging",
+        target=f"{hr}.emp_target",
         keys=("eid",),
         columns=EMP_COLUMNS,
         column_types=EMP_TYPES,
         flag=ACTIVE,
+        folder=ws.root,
+        insert_log=f"{hr}.{EMP_LOG}",
     )
 
 
-def member_load(crm_db: str) -> loading.StagedLoad:
+def member_load(ws: Workspace, spark: SparkSession) -> loading.StagedLoad:
     """Membership staging table loading the membership history, keyed by ``cust_id``."""
+    crm = ws.ensure_db(spark, "crm")
     return loading.StagedLoad(
-        staging=f"{crm_db}.member_staging",
-        target=f"{crm_db}.member_history",
+        staging=f"{crm}.member_staging",
+        target=f"{crm}.member_history",
         keys=("cust_id",),
         columns=MEMBER_COLUMNS,
         column_types=MEMBER_TYPES,
         flag=ACTIVE,
+        folder=ws.root,
     )
 
 
-def _run_emp(spark: SparkSession, base_dir: str, ws: Workspace, log: bool) -> loading.StagedLoad:
-    hr = ws.ensure_db(spark, "hr")
-    load = emp_load(hr)
-    log_table = f"{hr}.{EMP_LOG}" if log else None
-    loading.create_staging(spark, load, log_table)
-    loading.create_target(spark, load)
-    loading.run_fills(spark, load, read_table(spark, base_dir, "emp_staging"), log_table)
+def _open_emp(spark: SparkSession, ws: Workspace) -> loading.StagedLoad:
+    load = emp_load(ws, spark)
+    loading.open_load(spark, load)
+    return load
+
+
+def _open_member(spark: SparkSession, base_dir: str, ws: Workspace) -> loading.StagedLoad:
+    load = member_load(ws, spark)
+    loading.open_load(spark, load, read_table(spark, base_dir, "member_history"))
+    return load
+
+
+def _run_emp(spark: SparkSession, base_dir: str, ws: Workspace) -> loading.StagedLoad:
+    load = _open_emp(spark, ws)
+    loading.run_fills(spark, load, read_table(spark, base_dir, "emp_staging"))
     return load
 
 
 def _run_member(spark: SparkSession, base_dir: str, ws: Workspace) -> loading.StagedLoad:
-    crm = ws.ensure_db(spark, "crm")
-    load = member_load(crm)
-    loading.create_staging(spark, load)
-    loading.create_target(spark, load, read_table(spark, base_dir, "member_history"))
+    load = _open_member(spark, base_dir, ws)
     loading.run_fills(spark, load, read_table(spark, base_dir, "member_staging"))
     return load
 
 
 def emp_staged_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the employee staging fills in load order to an initially empty Y/N target."""
-    load = _run_emp(spark, base_dir, Workspace.create(spark, "emp_staged_reload"), log=False)
+    """Apply the new employee staging fills in load order to a Y/N target that starts empty."""
+    load = _run_emp(spark, base_dir, Workspace.recurring(spark, "emp_staged_reload", base_dir))
     return spark.table(load.target).select(*EMP_COLUMNS, "active")
 
 
@@ -90,8 +101,8 @@ FROM emp_staging s
 
 
 def member_staged_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the membership staging fills in load order to the existing membership history."""
-    load = _run_member(spark, base_dir, Workspace.create(spark, "member_staged_reload"))
+    """Apply the new membership staging fills in load order to the membership history."""
+    load = _run_member(spark, base_dir, Workspace.recurring(spark, "member_staged_reload", base_dir))
     return spark.table(load.target).select(*MEMBER_COLUMNS, "active")
 
 
@@ -121,7 +132,7 @@ def member_history_as_of(
     from the load date of its fill (starting rows: unknown) until that of the next fill with the
     same customer. Starting rows count only if they were current.
     """
-    load = _run_member(spark, base_dir, Workspace.create(spark, "member_history_as_of"))
+    load = _run_member(spark, base_dir, Workspace.recurring(spark, "member_history_as_of", base_dir))
     staged = read_table(spark, base_dir, "member_staging")
     # One row per fill, so a window over all of them is small.
     so_far = Window.orderBy("fill").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -177,9 +188,9 @@ def dimension_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     Each target has a snapshot table of its own with the flag stored, so readers need not
     derive it. Both loads finish before the first snapshot is written.
     """
-    ws = Workspace.create(spark, "dimension_snapshot")
+    ws = Workspace.recurring(spark, "dimension_snapshot", base_dir)
     loads = {
-        "hr.emp_target": _run_emp(spark, base_dir, ws, log=False),
+        "hr.emp_target": _run_emp(spark, base_dir, ws),
         "crm.member_history": _run_member(spark, base_dir, ws),
     }
     emp, member = (
@@ -203,6 +214,61 @@ FROM ({MEMBER_STAGED_RELOAD_SQL}) m
 """
 
 
+def recurring_load_run(spark: SparkSession, base_dir: str, as_of: DateLike = None) -> DataFrame:
+    """Load all new fills of both staged loads and return the log of what each fill changed.
+
+    A fill that the rules reject stops its own target only. ``as_of`` is the load date (default:
+    today). Fills loaded by earlier runs keep their date and counts.
+    """
+    ws = Workspace.recurring(spark, "recurring_load_run", base_dir)
+    logs = []
+    for target, load, staged in (
+        ("hr.emp_target", _open_emp(spark, ws), "emp_staging"),
+        ("crm.member_history", _open_member(spark, base_dir, ws), "member_staging"),
+    ):
+        try:
+            loading.run_fills(spark, load, read_table(spark, base_dir, staged), as_of)
+        except DuplicateBatchKeys:
+            pass  # in the log as a failed fill, with those after it waiting
+        logs.append(loading.run_log(spark, load).withColumn("trg_table", F.lit(target)))
+    return logs[0].unionByName(logs[1]).select(
+        "trg_table", "load_no", "status", "load_date", "staged_rows", "expired_rows", "active_rows"
+    )
+
+
+def _run_log_sql(target: str, staging: str, key: str, start: str) -> str:
+    """Run log of one target, fill by fill, for the load date 2024-07-01."""
+    return f"""
+SELECT '{target}' AS trg_table, load_no,
+  CASE WHEN load_no < bad THEN 'loaded' WHEN load_no = bad THEN 'failed' ELSE 'waiting' END AS status,
+  CASE WHEN load_no < bad THEN DATE '2024-07-01' END AS load_date, staged_rows,
+  CASE WHEN load_no < bad THEN expired ELSE 0 END AS expired_rows,
+  (SELECT count(*) FROM ({start}) s WHERE active = 'Y')
+    + coalesce(sum(CASE WHEN load_no < bad THEN staged_rows - expired END) OVER (ORDER BY load_no), 0) AS active_rows
+FROM (
+  SELECT *, coalesce(min(CASE WHEN rejected THEN load_no END) OVER (), 1000000) AS bad FROM (
+    SELECT load_no, count(*) AS staged_rows,
+      (SELECT count(*) FROM {staging} e WHERE e.load_no < f.load_no
+         AND e.{key} IN (SELECT {key} FROM {staging} WHERE load_no = f.load_no)
+         AND e.load_no = (SELECT max(load_no) FROM {staging} l WHERE l.{key} = e.{key} AND l.load_no < f.load_no))
+      + (SELECT count(*) FROM ({start}) s WHERE active = 'Y'
+         AND s.{key} IN (SELECT {key} FROM {staging} WHERE load_no = f.load_no)
+         AND s.{key} NOT IN (SELECT {key} FROM {staging} WHERE load_no < f.load_no AND {key} IS NOT NULL)) AS expired,
+      EXISTS (SELECT {key} FROM {staging} d WHERE d.load_no = f.load_no
+        AND ({key} IN (SELECT {key} FROM {staging} WHERE load_no < f.load_no)
+             OR {key} IN (SELECT {key} FROM ({start}) s WHERE active = 'Y'))
+        GROUP BY {key} HAVING count(*) > 1) AS rejected
+    FROM {staging} f GROUP BY load_no) fills) judged
+"""
+
+
+RECURRING_LOAD_RUN_SQL = (
+    _run_log_sql("hr.emp_target", "emp_staging", "eid", "SELECT eid, 'Y' AS active FROM emp_staging WHERE false")
+    + "UNION ALL"
+    + _run_log_sql("crm.member_history", "member_staging", "cust_id", "SELECT * FROM member_history")
+)
+
+
 @dataclass(frozen=True)
 class KnownLoad:
     """A source the lookup-driven load accepts, the target it may load and its key."""
@@ -245,12 +311,12 @@ def scd2_lookup_load(spark: SparkSession, base_dir: str) -> DataFrame:
     job before anything is written. Employee fills are also logged to the insert log.
     """
     pairs = validate_lookup(read_table(spark, base_dir, "load_lookup"))
-    ws = Workspace.create(spark, "scd2_lookup_load")
+    ws = Workspace.recurring(spark, "scd2_lookup_load", base_dir)
     results = []
     for source, target in pairs:
         key = KNOWN_LOADS[source].key
         if source == "hr.emp_staging":
-            load = _run_emp(spark, base_dir, ws, log=True)
+            load = _run_emp(spark, base_dir, ws)
         else:
             load = _run_member(spark, base_dir, ws)
         results.append(
@@ -338,16 +404,10 @@ SELECT c_mobile, c_name, c_dob, c_email, 'Y' FROM customer_feed
 
 
 def emp_insert_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Insert the employee fills into staging in load order, logging every inserted row."""
-    ws = Workspace.create(spark, "emp_insert_audit_log")
-    hr = ws.ensure_db(spark, "hr")
-    load = emp_load(hr)
-    log = f"{hr}.{EMP_LOG}"
-    loading.create_staging(spark, load, log)
-    fills = read_table(spark, base_dir, "emp_staging")
-    for load_no in loading.fill_numbers(fills):
-        loading.stage_fill(spark, load, fills.where(F.col("load_no") == load_no), load_no, log)
-    return spark.table(log).select(*EMP_COLUMNS)
+    """Insert the new employee fills into staging, logging every inserted row."""
+    load = _open_emp(spark, Workspace.recurring(spark, "emp_insert_audit_log", base_dir))
+    loading.stage_fills(spark, load, read_table(spark, base_dir, "emp_staging"))
+    return spark.table(load.insert_log).select(*EMP_COLUMNS)
 
 
 EMP_INSERT_AUDIT_LOG_SQL = "SELECT eid, ename, esal, edept FROM emp_staging"

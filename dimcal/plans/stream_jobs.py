@@ -1,7 +1,8 @@
 """Streaming jobs: the automatic insert log and the streaming type 2 employee load.
 
-Both read a table folder's change or staging file as a file stream, keep their progress
-in a checkpoint inside the run's work area, and can be restarted with the same paths.
+Both read a table folder's change or staging files as a file stream. Log, dimension and
+checkpoint belong to the job and its folder, so each call takes up where the last one stopped
+and handles only files that have arrived since.
 """
 
 from __future__ import annotations
@@ -9,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimcal.plans import history_jobs
-from dimcal.plans.history_jobs import CHANGE_ORDER, EMP_KEYS
+from dimcal.plans.history_jobs import EMP_KEYS, TOTAL_CHANGE_ORDER
 from dimcal.plans.load_jobs import EMP_COLUMNS, EMP_LOG
 from dimcal.sources import schemas
-from dimcal.sources.tables import read_table
+from dimcal.sources.tables import read_table, with_file_position
 from dimcal.sources.workspace import Workspace
-from dimcal.streaming import audit_log, scd2_stream as stream
+from dimcal.streaming import audit_log
+from dimcal.streaming import scd2_stream as stream
 
 
 def insert_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy every arriving employee staging row to an append-only log, exactly once."""
-    ws = Workspace.create(spark, "insert_audit_stream")
+    ws = Workspace.recurring(spark, "insert_audit_stream", base_dir)
     log_path = ws.path(EMP_LOG)
     rows = audit_log.arriving_rows(spark, base_dir, "emp_staging.parquet*", schemas.EMP_STAGING)
     audit_log.run_insert_log(rows, list(EMP_COLUMNS), log_path, ws.path("_checkpoints", "insert_log"))
@@ -28,26 +30,29 @@ def insert_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 INSERT_AUDIT_STREAM_SQL = "SELECT eid, ename, esal, edept FROM emp_staging"
 
-#: Type of the change position kept with every streamed version.
-CHANGE_POSITION_TYPE = (
-    "STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, batch_id: BIGINT, row_id: BIGINT>"
-)
+
+def streamed_history(spark: SparkSession, ws: Workspace) -> stream.StreamedDimension:
+    """The employee history as a dimension that the change stream keeps."""
+    return stream.StreamedDimension(
+        table=f"{ws.ensure_db(spark, 'hr')}.employee_history",
+        folder=ws.path("employee_history"),
+        columns_ddl="empid BIGINT, ename STRING, salary INT, deptno INT, is_valid BOOLEAN",
+        keys=tuple(EMP_KEYS),
+        order_by=tuple(TOTAL_CHANGE_ORDER),
+        order_ddl="changed_at: TIMESTAMP_NTZ, change_id: BIGINT, _file_hash: BIGINT, _row_index: BIGINT",
+    )
 
 
 def scd2_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain the employee history from the change feed read as a stream."""
-    ws = Workspace.create(spark, "scd2_stream")
-    state_root = ws.path("employee_history")
-    stream.initialise_state(
-        spark, read_table(spark, base_dir, "employee_history"), CHANGE_POSITION_TYPE, state_root
-    )
+    ws = Workspace.recurring(spark, "scd2_stream", base_dir)
+    history = streamed_history(spark, ws)
+    stream.open_dimension(spark, history, read_table(spark, base_dir, "employee_history"))
     changes = audit_log.arriving_rows(
         spark, base_dir, "employee_updates.parquet*", schemas.EMPLOYEE_UPDATES
     )
-    stream.run_scd2_stream(changes, state_root, ws.path("_checkpoints", "scd2"), CHANGE_ORDER)
-    return stream.read_dimension(
-        spark, state_root, schemas.EMPLOYEE_HISTORY.fieldNames(), EMP_KEYS
-    )
+    stream.run_scd2_stream(with_file_position(changes), history, ws.path("_checkpoints", "scd2"))
+    return spark.table(history.table)
 
 
 SCD2_STREAM_SQL = history_jobs.EMPLOYEE_SCD2_SEQUENTIAL_SQL

@@ -58,6 +58,56 @@ def replace_table(
     return location
 
 
+def open_table(
+    spark: SparkSession, table: str, columns_ddl: str, location: str, partitioned_by: str = ""
+) -> None:
+    """Make the table stored in the folder ``location`` known to the catalog, if it is not.
+
+    The folder, not the catalog, holds the table: a new session, or one whose catalog entries
+    were dropped, finds the stored partitions again.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    parts = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {_quote(table)} ({columns_ddl}) USING parquet{parts} LOCATION '{location}'")
+    if partitioned_by:
+        # Writing no rows makes sure that there is a folder to look for partitions in.
+        keys = partitioned_by.split(", ")
+        spark.table(table).limit(0).write.mode("append").partitionBy(*keys).parquet(location)
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+
+
+def _partition(keys: dict[str, object]) -> str:
+    sql = {None: "NULL"}
+    return "PARTITION (" + ", ".join(f"`{k}` = {sql.get(v, repr(v))}" for k, v in keys.items()) + ")"
+
+
+def replace_partitions(df: DataFrame, table: str, location: str, keys: list[dict[str, object]]) -> None:
+    """Write ``df`` as the partitions ``keys`` of a table in ``location``, in one job.
+
+    Whatever these partitions held before is replaced, so that a write can be repeated after a
+    stop. Other partitions stay as they are. Columns are matched by name.
+    """
+    spark = df.sparkSession
+    (
+        df.select(*(F.col(f.name).cast(f.dataType) for f in spark.table(table).schema))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys[0])
+        .parquet(location)
+    )
+    spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS " + " ".join(map(_partition, keys)))
+    spark.catalog.refreshTable(table)
+
+
+def empty_partition(spark: SparkSession, table: str, keys: dict[str, object]) -> None:
+    """Remove one partition of a table together with its rows."""
+    fields = [f for f in spark.table(table).schema.fields if f.name not in keys]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} {_partition(keys)} SELECT {nothing} WHERE false")
+    spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS {_partition(keys)}")
+
+
 def append_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` to an existing ``table``, matching columns by name, keeping duplicates.
 

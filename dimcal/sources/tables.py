@@ -1,8 +1,8 @@
 """Readers for the tables in a table folder.
 
 A table folder holds one Parquet file (or directory) per table, named ``<table>.parquet``.
-Reads use the declared schema from :mod:`dimcal.sources.schemas`, so column pruning and
-filter pushdown reach the Parquet scan and no schema inference job runs.
+Reads have the columns and types declared in :mod:`dimcal.sources.schemas`; column pruning and
+filter pushdown reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -31,11 +31,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name not in schemas.TABLES:
         raise KeyError(f"unknown table {name!r}; known tables: {sorted(schemas.TABLES)}")
     path = table_path(base_dir, name)
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    missing = [c for c in schemas.TABLES[name].fieldNames() if c.lower() not in stored]
+    found = spark.read.parquet(path)
+    stored = {field.name.lower(): field.dataType for field in found.schema}
+    declared = schemas.TABLES[name].fields
+    missing = [field.name for field in declared if field.name.lower() not in stored]
     if missing:
         raise MissingColumns(f"table {name} at {path} lacks the columns {missing}")
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    # Columns stored as declared stay plain references, so filters on them reach the scan.
+    return found.select(
+        *(
+            F.col(f.name) if stored[f.name.lower()] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in declared
+        )
+    )
 
 
 def register_tables(

@@ -8,6 +8,7 @@ Tests and local runs set the option when they build their session.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -39,11 +40,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Workspace:
-    """A run-scoped folder and database namespace for jobs that keep state in tables.
+    """A folder and database namespace for jobs that keep state in tables.
 
-    ``root`` is a fresh folder under the shared checkpoint folder. ``db(name)`` maps a
-    logical database such as ``hr`` to this run's database, so two runs of the same job in
-    one session never see each other's staging tables, targets or logs.
+    ``root`` lies under the shared checkpoint folder. ``db(name)`` maps a logical database such
+    as ``hr`` to the workspace's own. A workspace is either made for one run (:meth:`create`),
+    so that no other run sees its tables, or belongs to a recurring job (:meth:`recurring`),
+    whose next run finds its tables, logs and checkpoints again.
     """
 
     root: str
@@ -54,6 +56,15 @@ class Workspace:
         run = uuid.uuid4().hex[:12]
         return cls(root=f"{checkpoint_root(spark)}/dimcal/{job}/{run}", suffix=run)
 
+    @classmethod
+    def recurring(cls, spark: SparkSession, job: str, tables_dir: str) -> "Workspace":
+        """The workspace that every run of ``job`` over the same table folder shares.
+
+        Only one run may use it at a time.
+        """
+        name = hashlib.sha256(f"{job} {tables_dir.rstrip('/')}".encode()).hexdigest()[:12]
+        return cls(root=f"{checkpoint_root(spark)}/dimcal/{job}/{name}", suffix=name)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -61,7 +72,7 @@ class Workspace:
         return f"{name}_{self.suffix}"
 
     def ensure_db(self, spark: SparkSession, name: str) -> str:
-        """Create this run's database for ``name`` (with its files in the run folder)."""
+        """Create the workspace's database for ``name``, unless the catalog has it."""
         database = self.db(name)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.path(database + '.db')}'"

@@ -1,162 +1,167 @@
 """Streaming type 2 load: a change feed maintains a dimension, micro-batch by micro-batch.
 
-The dimension is kept append-only. Micro-batch ``n`` writes just its own changes, each
-tagged with its change position ``(order columns..., batch id, row id)``, to a new folder
-``b<n>-<attempt>`` under the state root; the starting dimension sits in a ``base-<attempt>``
-folder. A folder counts once it is complete (``_SUCCESS``) and only the first complete
-attempt of each batch is read, so a replayed micro-batch or a restart never duplicates a
-change and nothing is ever overwritten. Each micro-batch therefore costs in proportion to
-the batch, not to the dimension.
-
-The current flag is derived when the dimension is read (:func:`read_dimension`): within a
-key only the change with the largest position is current, and every starting row of a
-key that has changes is expired. Changes are thus applied in *change* order, not arrival
-order: a change that arrives late never becomes current over a later change of the same
-key, and after all input has arrived the dimension equals the batch sequential load of
-the whole change table.
+Versions are either open, so that a later change can still expire them, or closed for good. A
+micro-batch compares its changes with the open versions the batch before it left, and writes the
+open versions and the newly closed ones as partitions of its own batch id. So a replayed batch
+starts from the same versions and replaces what it wrote the first time. The dimension is
+published after every batch: a view of all closed versions and the latest open ones, which any
+SQL user can read between batches.
+
+A batch costs in proportion to the open versions, about one per key, and not to the history.
+Changes count in *change* order, not arrival order: one that arrives late never becomes current
+over a later change of the same key, and once all input has arrived the dimension equals the
+batch sequential load of the whole change table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcal.operators.history import BOOLEAN_FLAG, Flag
 from dimcal.operators.joins import all_not_null
+from dimcal.sources import catalog
 
-POSITION = "_change_position"
-BASE = "base"
+BATCH, STATE, POSITION = "batch_id", "state", "change_position"
+OPEN, CLOSED = "open", "closed"
+#: Batch id of the versions that the dimension starts with.
+START = -1
 
 
-def _attempt_path(state_root: str, part: str) -> str:
-    return f"{state_root.rstrip('/')}/{part}-{uuid.uuid4().hex}"
+@dataclass(frozen=True)
+class StreamedDimension:
+    """A dimension kept by a change stream, with its versions stored in ``folder``.
 
+    ``columns_ddl`` lists the dimension's columns. ``order_by`` columns of the changes, of the
+    types in ``order_ddl``, decide which change is the latest; no two changes may agree in all.
+    """
 
-def _batch_part(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
-
+    table: str
+    folder: str
+    columns_ddl: str
+    keys: tuple[str, ...]
+    order_by: tuple[str, ...]
+    order_ddl: str
+    flag: Flag = BOOLEAN_FLAG
 
-def complete_parts(spark: SparkSession, state_root: str) -> dict[str, str]:
-    """The first complete folder of each part (``base`` or ``b<n>``) under ``state_root``."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = root.getFileSystem(hconf)
-    if not fs.exists(root):
-        return {}
-    found: dict[str, str] = {}
-    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        part = status.getPath().getName().split("-", 1)[0]
-        if part != BASE and not (part.startswith("b") and part[1:].isdigit()):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.setdefault(part, status.getPath().toString())
-    return found
+    @property
+    def versions(self) -> str:
+        return f"{self.table}_versions"
 
 
-def initialise_state(
-    spark: SparkSession, dimension: DataFrame, order_schema: str, state_root: str
-) -> None:
-    """Write the starting dimension as the base part, unless one exists already."""
-    if BASE in complete_parts(spark, state_root):
+def open_dimension(spark: SparkSession, dimension: StreamedDimension, start: DataFrame) -> None:
+    """Open the stored versions; on the first run, write ``start`` as the first ones."""
+    ddl = (
+        f"{dimension.columns_ddl}, {POSITION} STRUCT<{dimension.order_ddl}>, {BATCH} BIGINT, {STATE} STRING"
+    )
+    catalog.open_table(spark, dimension.versions, ddl, dimension.folder, f"{BATCH}, {STATE}")
+    if spark.catalog.tableExists(dimension.table) or _last_batch(spark, dimension) > START:
         return
-    start = dimension.withColumn(POSITION, F.lit(None).cast(order_schema))
-    start.write.parquet(_attempt_path(state_root, BASE))
+    # Versions without a key never match a change, and expired ones have nothing left to change.
+    flag = F.col(dimension.flag.column)
+    can_change = all_not_null(list(dimension.keys)) & ~flag.eqNullSafe(F.lit(dimension.flag.expired))
+    _write(
+        start.withColumn(POSITION, F.lit(None)).withColumn(STATE, F.when(can_change, OPEN).otherwise(CLOSED)),
+        dimension,
+        START,
+    )
+    publish(spark, dimension, START)
 
 
-def state_writer(
-    state_root: str, order_by: list[str], flag: Flag = BOOLEAN_FLAG
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each micro-batch's changes to the state."""
+def _last_batch(spark: SparkSession, dimension: StreamedDimension) -> int:
+    """The latest batch among the partitions (metadata only)."""
+    parts = spark.sql(f"SHOW PARTITIONS {dimension.versions}").collect()
+    return max((int(row[0].split("/")[0].split("=")[1]) for row in parts), default=START)
 
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        if _batch_part(batch_id) in complete_parts(spark, state_root):
-            return  # a replay of a batch that was already written
-        flag_type = "boolean" if isinstance(flag.current, bool) else "string"
-        positioned = changes.withColumn(flag.column, F.lit(None).cast(flag_type)).withColumn(
-            POSITION,
-            F.struct(
-                *[F.col(c) for c in order_by],
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.monotonically_increasing_id().alias("row_id"),
-            ),
-        )
-        positioned.write.parquet(_attempt_path(state_root, _batch_part(batch_id)))
 
-    return write_batch
+def _write(versions: DataFrame, dimension: StreamedDimension, batch_id: int) -> None:
+    catalog.replace_partitions(
+        versions.withColumn(BATCH, F.lit(batch_id)),
+        dimension.versions,
+        dimension.folder,
+        [{BATCH: batch_id, STATE: state} for state in (OPEN, CLOSED)],
+    )
 
 
-def read_versions(spark: SparkSession, state_root: str, columns: list[str]) -> DataFrame:
-    """Every stored version (starting rows and changes) with its change position."""
-    parts = complete_parts(spark, state_root)
-    if BASE not in parts:
-        raise FileNotFoundError(f"no starting dimension under {state_root}")
-    base = spark.read.parquet(parts.pop(BASE)).select(*columns, POSITION)
-    if not parts:
-        return base
-    # One scan over every micro-batch folder keeps the plan the same size however many
-    # batches have run.
-    changes = spark.read.parquet(*parts.values()).select(*columns, POSITION)
-    return base.unionByName(changes)
+def publish(spark: SparkSession, dimension: StreamedDimension, batch_id: int) -> None:
+    """Let the dimension's view show the state after ``batch_id``."""
+    hidden = (POSITION, BATCH, STATE)
+    columns = ", ".join(f"`{c}`" for c in spark.table(dimension.versions).columns if c not in hidden)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {dimension.table} AS SELECT {columns} FROM {dimension.versions}"
+        f" WHERE {BATCH} <= {batch_id} AND ({STATE} = '{CLOSED}' OR {BATCH} = {batch_id})"
+    )
 
 
-def derive_current(
-    versions: DataFrame, keys: list[str], flag: Flag = BOOLEAN_FLAG
+def next_versions(
+    open_versions: DataFrame, changes: DataFrame, dimension: StreamedDimension
 ) -> DataFrame:
-    """Set the flag from change positions: the latest change of a key is its current version.
+    """Open versions and new changes with their flags, and whether they stay open (``state``).
 
-    Starting rows (no position) keep their flag unless their key has changes, in which case
-    they are expired. Changes with a NULL key are current. The per-key latest position is a
-    map-side combined aggregation joined back, so no task holds a whole key.
+    The latest change of a key is its current version; everything else the key had is expired.
+    Open versions of keys without a change stay as they are. The latest position per key is
+    a map-side combined aggregation joined back, so no task holds a whole key.
     """
-    columns = [c for c in versions.columns if c != POSITION]
-    latest = (
-        versions.where(F.col(POSITION).isNotNull() & all_not_null(keys))
-        .groupBy(*keys)
-        .agg(F.max(POSITION).alias("_latest"))
+    keys, flag = list(dimension.keys), dimension.flag
+    positioned = changes.withColumns(
+        {POSITION: F.struct(*dimension.order_by), flag.column: F.lit(None).cast(_flag_type(flag))}
     )
-    joined = versions.join(latest, keys, "left")
-    is_change = F.col(POSITION).isNotNull()
-    current = (
-        F.when(~is_change & F.col("_latest").isNull(), F.col(flag.column))
-        .when(~is_change, F.lit(flag.expired))
-        .when(F.col("_latest").isNull() | (F.col(POSITION) == F.col("_latest")), F.lit(flag.current))
+    versions = open_versions.unionByName(positioned.select(open_versions.columns))
+    has_key, is_change = all_not_null(keys), F.col(POSITION).isNotNull()
+    latest = versions.where(has_key & is_change).groupBy(*keys).agg(F.max(POSITION).alias("_latest"))
+    untouched = F.col("_latest").isNull() & ~is_change
+    is_latest = F.col("_latest").isNull() | (is_change & (F.col(POSITION) == F.col("_latest")))
+    new_flag = (
+        F.when(untouched, F.col(flag.column))
+        .when(is_latest, F.lit(flag.current))
         .otherwise(F.lit(flag.expired))
     )
-    return joined.select(*[current.alias(c) if c == flag.column else F.col(c) for c in columns])
+    return versions.join(latest, keys, "left").select(
+        *(new_flag.alias(c) if c == flag.column else F.col(c) for c in versions.columns),
+        # A change without a key is current for good.
+        F.when(has_key & is_latest, OPEN).otherwise(CLOSED).alias(STATE),
+    )
 
 
-def read_dimension(
-    spark: SparkSession,
-    state_root: str,
-    columns: list[str],
-    keys: list[str],
-    flag: Flag = BOOLEAN_FLAG,
-) -> DataFrame:
-    """The dimension as of the last written micro-batch, with derived current flags."""
-    return derive_current(read_versions(spark, state_root, columns), keys, flag)
+def _flag_type(flag: Flag) -> str:
+    return "boolean" if isinstance(flag.current, bool) else "string"
+
+
+def batch_writer(dimension: StreamedDimension) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that applies each micro-batch and publishes the result."""
+    written: set[int] = set()
+
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        before = spark.table(dimension.versions).where(
+            (F.col(BATCH) == batch_id - 1) & (F.col(STATE) == OPEN)
+        )
+        _write(next_versions(before.drop(BATCH, STATE), changes, dimension), dimension, batch_id)
+        publish(spark, dimension, batch_id)
+        # A replay of this batch would need the open versions before it, but none further back.
+        if batch_id - 2 in written:
+            catalog.empty_partition(spark, dimension.versions, {BATCH: batch_id - 2, STATE: OPEN})
+        written.add(batch_id)
+
+    return write_batch
 
 
-def run_scd2_stream(
-    changes: DataFrame,
-    state_root: str,
-    checkpoint_path: str,
-    order_by: list[str],
-    flag: Flag = BOOLEAN_FLAG,
-) -> None:
-    """Consume all available changes into the state, one ``foreachBatch`` append per batch.
+def run_scd2_stream(changes: DataFrame, dimension: StreamedDimension, checkpoint_path: str) -> None:
+    """Apply all available changes, then stop. :func:`open_dimension` must have run before.
 
-    ``initialise_state`` must have written the base part first. Batch ids come from the
-    checkpoint, so they continue across restarts.
+    Batch ids come from the checkpoint, so they continue across restarts; a batch that a stop
+    interrupted is replayed first.
     """
     query = (
-        changes.writeStream.foreachBatch(state_writer(state_root, order_by, flag))
+        changes.writeStream.foreachBatch(batch_writer(dimension))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    spark = changes.sparkSession
+    if not spark.catalog.tableExists(dimension.table):  # a new catalog and no new input
+        publish(spark, dimension, _last_batch(spark, dimension))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import inspect
 import os
 
 import pytest
 
+import dimcal.__main__ as command_line
 from dimcal.operators.history import DuplicateBatchKeys, scd2_batch, scd2_sequential
 from dimcal.plans import calendar_jobs, customer_jobs, history_jobs, load_jobs, report_jobs, stream_jobs
 from dimcal.sources.tables import read_table
+from dimcal.sources.workspace import Workspace
 from tests.oracle import assert_matches_sql
 
 JOBS = [
@@ -28,7 +32,7 @@ JOBS = [
                     "scd2_duplicate_batch_check", "scd2_rerun_growth", "update_matched_conditional",
                     "employee_history_as_of", "history_compaction", "spans_with_employee_version"]),
     (load_jobs, ["emp_staged_reload", "member_staged_reload", "member_history_as_of",
-                 "dimension_snapshot", "scd2_lookup_load", "customer_history_load", "emp_insert_audit_log",
+                 "dimension_snapshot", "recurring_load_run", "scd2_lookup_load", "customer_history_load", "emp_insert_audit_log",
                  "table_lifecycle", "table_columns", "staging_constraint_violations",
                  "dynamic_table_filter", "dynamic_table_filter_collated"]),
     (stream_jobs, ["insert_audit_stream", "scd2_stream"]),
@@ -36,9 +40,16 @@ JOBS = [
 CASES = [(m, name) for m, names in JOBS for name in names]
 
 
+def run(spark, module, name, tables):
+    """The job's result; jobs that date what they load get the date the statements have."""
+    job = getattr(module, name)
+    dated = "as_of" in inspect.signature(job).parameters
+    return job(spark, tables, **({"as_of": "2024-07-01"} if dated else {}))
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_job_matches_duckdb_statement(spark, sf_mid, module, name):
-    df = getattr(module, name)(spark, sf_mid)
+    df = run(spark, module, name, sf_mid)
     assert_matches_sql(df, getattr(module, name.upper() + "_SQL"), sf_mid)
 
 
@@ -55,7 +66,7 @@ def test_job_on_odd_tables(spark, data_dir, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     module = next(m for m, names in JOBS if name in names)
-    assert_matches_sql(getattr(module, name)(spark, odd), getattr(module, name.upper() + "_SQL"), odd)
+    assert_matches_sql(run(spark, module, name, odd), getattr(module, name.upper() + "_SQL"), odd)
 
 
 @pytest.mark.parametrize("name", sorted(REFUSED_ON_ODD))
@@ -64,7 +75,7 @@ def test_odd_fill_with_repeated_current_key_is_refused(spark, data_dir, name):
     # set-based loads refuse before writing.
     module = next(m for m, names in JOBS if name in names)
     with pytest.raises(DuplicateBatchKeys):
-        getattr(module, name)(spark, os.path.join(data_dir, "odd"))
+        run(spark, module, name, os.path.join(data_dir, "odd"))
 
 
 def test_unordered_batch_that_repeats_current_keys_is_refused(spark, sf_mid):
@@ -86,7 +97,7 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
     ids=[n for m, n in CASES if m is not stream_jobs],
 )
 def test_plans_stay_in_the_jvm(spark, sf_small, module, name):
-    df = getattr(module, name)(spark, sf_small)
+    df = run(spark, module, name, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, (name, op)
@@ -136,3 +147,29 @@ def test_loaded_customer_dimension_is_bucketed_by_key(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Bucketed: true" in again and again.count("Exchange hashpartitioning") == 1
+
+
+def test_working_hours_runs_append_to_one_table(spark, sf_small):
+    calendar_jobs.working_hours_table(spark, sf_small)
+    ws = Workspace.recurring(spark, "working_hours_table", sf_small)
+    results, rejects = (f"{ws.db('hr')}.COUNTWORKINGHOURS{end}" for end in ("", "_REJECTS"))
+    before, rejected = spark.table(results).count(), spark.table(rejects).count()
+    # Only the files remain, as for a new session.
+    spark.sql(f"DROP DATABASE `{ws.db('hr')}` CASCADE")
+    rows = calendar_jobs.working_hours_table(spark, sf_small)
+    spans = read_table(spark, sf_small, "time_spans")
+    complete = spans.where("start_at IS NOT NULL AND end_at IS NOT NULL").count()
+    assert rows.count() == complete and before % complete == 0
+    assert spark.table(results).count() == before + complete
+    assert spark.table(rejects).count() == rejected + spans.count() - complete
+    reasons = {r.reason for r in spark.table(rejects).select("reason").distinct().collect()}
+    assert reasons <= {"start missing", "end missing", "start and end missing"} and "end missing" in reasons
+    assert spark.table(results).where("START_DATE IS NULL OR END_DATE IS NULL").count() == 0
+
+
+def test_job_parameters_from_the_command_line():
+    read = command_line._parameters
+    assert read(customer_jobs.customer_scd1_upsert, ["as_of=2024-07-01"]) == {"as_of": dt.date(2024, 7, 1)}
+    assert read(history_jobs.scd2_batch_validity_dates, ["load_no=2"]) == {"load_no": 2}
+    with pytest.raises(SystemExit, match="as_of"):
+        read(customer_jobs.customer_scd1_upsert, ["asof=2024-07-01"])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from dimcal.operators.history import DuplicateBatchKeys
 from dimcal.plans import load_jobs, loading
-from dimcal.sources import catalog
+from dimcal.sources import catalog, schemas
 from dimcal.sources.workspace import Workspace
 
 EMP = "eid string, ename string, esal int, edept int, load_no int"
@@ -25,55 +26,120 @@ CUST_FILLS = [
 
 
 def _emp_setup(spark, name):
-    ws = Workspace.create(spark, name)
-    load = load_jobs.emp_load(ws.ensure_db(spark, "hr"))
-    log = f"{ws.db('hr')}.{load_jobs.EMP_LOG}"
-    loading.create_staging(spark, load, log)
-    loading.create_target(spark, load)
-    return ws, load, log
+    load = load_jobs.emp_load(Workspace.create(spark, name), spark)
+    loading.open_load(spark, load)
+    return load
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def _drop_catalog_entries(spark, load):
+    """Leave only the files, as a new session would find them."""
+    spark.sql(f"DROP DATABASE `{load.target.split('.')[0]}` CASCADE")
 
 
 def test_two_fills_into_empty_targets(spark):
-    ws, load, log = _emp_setup(spark, "test_emp")
-    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP), log)
+    load = _emp_setup(spark, "test_emp")
+    assert loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP)) == [1, 2]
     target = {(r.eid, r.edept, r.esal): r.active for r in spark.table(load.target).collect()}
     assert len(target) == 7 and sum(v == "Y" for v in target.values()) == 5
     assert target[("E201", 10, 40000)] == "N" and target[("E201", 30, 40000)] == "Y"
-    assert spark.table(log).count() == 7 and spark.table(load.staging).count() == 0
+    assert spark.table(load.insert_log).count() == 7 and spark.table(load.staging).count() == 0
 
-    cws = Workspace.create(spark, "test_cust")
-    cload = load_jobs.member_load(cws.ensure_db(spark, "crm"))
-    loading.create_staging(spark, cload)
-    loading.create_target(spark, cload)
+    cload = load_jobs.member_load(Workspace.create(spark, "test_cust"), spark)
+    loading.open_load(spark, cload)
     loading.run_fills(spark, cload, spark.createDataFrame(CUST_FILLS, CUST))
     cust = {(r.cust_id, r.loc): r.active for r in spark.table(cload.target).collect()}
     assert len(cust) == 7 and sum(v == "Y" for v in cust.values()) == 5
     assert cust[(30014, "Mumbai")] == "N" and cust[(30014, "Bangalore")] == "Y"
 
 
-def test_resume_never_applies_a_fill_twice(spark):
-    ws, load, log = _emp_setup(spark, "test_resume")
+def test_known_fills_are_never_staged_or_applied_again(spark):
+    load = _emp_setup(spark, "test_resume")
     fills = spark.createDataFrame(EMP_FILLS, EMP)
-    loading.stage_fill(spark, load, fills.where("load_no = 1"), 1, log)
-    assert loading.load_staged(spark, load) == [1]
-    loading.stage_fill(spark, load, fills.where("load_no = 2"), 2, log)
+    assert loading.run_fills(spark, load, fills.where("load_no = 1")) == [1]
+    assert loading.stage_fills(spark, load, fills) == [2]
+    assert loading.stage_fills(spark, load, fills) == []
     assert loading.load_staged(spark, load) == [2]
-    # A rerun of the cycle offers fill 2 again: it is neither staged nor applied twice.
-    assert not loading.stage_fill(spark, load, fills.where("load_no = 2"), 2)
-    assert loading.load_staged(spark, load) == []
-    assert spark.table(load.target).count() == 7
-    assert spark.table(load.staging).count() == 0
-    assert loading.applied_fills(spark, load) == {1, 2}
+    for _ in range(2):
+        assert loading.run_fills(spark, load, fills) == []
+    assert spark.table(load.target).count() == 7 and spark.table(load.insert_log).count() == 7
+    assert loading.loaded_fills(spark, load) == [1, 2]
 
 
 def test_failing_fill_stops_with_previous_state(spark):
-    ws, load, _ = _emp_setup(spark, "test_fail")
+    load = _emp_setup(spark, "test_fail")
     fills = spark.createDataFrame(
-        [("E1", "A", 1, 1, 1), ("E1", "A", 2, 1, 2), ("E1", "A", 3, 1, 2)], EMP
+        [("E1", "A", 1, 1, 1), ("E1", "A", 2, 1, 2), ("E1", "A", 3, 1, 2), ("E2", "B", 4, 1, 3)], EMP
     )
-    with pytest.raises(Exception, match="current version"):
+    for _ in range(2):
+        with pytest.raises(DuplicateBatchKeys, match="current version"):
+            loading.run_fills(spark, load, fills)
+        assert [r.esal for r in spark.table(load.target).collect()] == [1]
+        assert spark.table(load.insert_log).count() == 4
+    log = loading.run_log(spark, load).orderBy("load_no")
+    assert [tuple(r) for r in log.select("status", "staged_rows", "expired_rows", "active_rows").collect()] == [
+        ("loaded", 1, 0, 1), ("failed", 2, 0, 1), ("waiting", 1, 0, 1),
+    ]
+
+
+@pytest.mark.parametrize("stopped_at", range(7))
+def test_a_stop_at_any_write_loses_and_repeats_nothing(spark, monkeypatch, stopped_at):
+    load = _emp_setup(spark, "test_stop")
+    fills = spark.createDataFrame(EMP_FILLS, EMP)
+    write, done = catalog.replace_partitions, []
+
+    def stops(df, table, location, keys):
+        if len(done) == stopped_at:
+            # Half of the rows arrive before the stop.
+            write(df.limit(df.count() // 2), table, location, keys)
+            raise RuntimeError("stopped")
+        write(df, table, location, keys)
+        done.append(table)
+
+    monkeypatch.setattr(catalog, "replace_partitions", stops)
+    with pytest.raises(RuntimeError):
         loading.run_fills(spark, load, fills)
-    assert [r.esal for r in spark.table(load.target).collect()] == [1]
+    monkeypatch.setattr(catalog, "replace_partitions", write)
+    if stopped_at % 2:  # go on in a new session
+        _drop_catalog_entries(spark, load)
+        spark.sql(f"CREATE DATABASE `{load.target.split('.')[0]}`")
+    loading.open_load(spark, load)
+    loading.run_fills(spark, load, fills)
+    want = [f[:4] for f in EMP_FILLS]
+    assert _rows(spark.table(load.insert_log).drop("load_no")) == sorted(want, key=str)
+    assert _rows(spark.table(load.target).drop("active", "load_no")) == sorted(want, key=str)
+    assert spark.table(load.target).where("active = 'Y'").count() == 5
+    assert spark.table(load.staging).count() == 0
+
+
+def test_registered_reload_resumes_in_a_new_session(spark, tmp_path):
+    folder, fills = str(tmp_path), [(f"E{k}", "A", n, 1, n, None) for n in range(1, 7) for k in range(n, n + 3)]
+
+    def deliver(upto):
+        rows = spark.createDataFrame([f for f in fills if f[4] <= upto], schemas.EMP_STAGING)
+        rows.write.mode("overwrite").parquet(f"{folder}/emp_staging.parquet")
+
+    deliver(3)
+    assert load_jobs.emp_staged_reload(spark, folder).count() == 9
+    ws = Workspace.recurring(spark, "emp_staged_reload", folder)
+    load = load_jobs.emp_load(ws, spark)
+    first = _rows(spark.table(load.load_log))
+    _drop_catalog_entries(spark, load)
+    deliver(6)
+    target = load_jobs.emp_staged_reload(spark, folder)
+    assert target.count() == 18 and target.where("active = 'Y'").count() == 8
+    log = _rows(spark.table(load.load_log))
+    assert set(first) <= set(log) and loading.loaded_fills(spark, load) == [1, 2, 3, 4, 5, 6]
+
+
+def test_recurring_run_keeps_the_date_of_earlier_loads(spark, sf_small):
+    first = load_jobs.recurring_load_run(spark, sf_small, as_of="2024-07-01")
+    before = _rows(first)
+    assert {str(r.load_date) for r in first.collect()} == {"2024-07-01"}
+    assert _rows(load_jobs.recurring_load_run(spark, sf_small, as_of="2024-08-01")) == before
 
 
 def test_unknown_lookup_row_loads_nothing(spark):
@@ -121,41 +187,24 @@ def test_append_only_view_equals_fill_by_fill_batch_loads(spark):
     ws = Workspace.create(spark, "test_view_equivalence")
     db = ws.ensure_db(spark, "crm")
     load = loading.StagedLoad(
-        staging=f"{db}.stage", target=f"{db}.dim", keys=("cust_id",),
-        columns=("cust_id", "cust_name"), column_types=("BIGINT", "STRING"), flag=load_jobs.ACTIVE,
+        staging=f"{db}.stage", target=f"{db}.dim", keys=("cust_id",), columns=("cust_id", "cust_name"),
+        column_types=("BIGINT", "STRING"), flag=load_jobs.ACTIVE, folder=ws.root,
     )
-    loading.create_staging(spark, load)
-    loading.create_target(spark, load, spark.createDataFrame(start, hist_schema))
+    loading.open_load(spark, load, spark.createDataFrame(start, hist_schema))
     loading.run_fills(spark, load, spark.createDataFrame(fills, fill_schema))
     got = sorted((tuple(r) for r in spark.table(load.target).select("cust_id", "cust_name", "active").collect()), key=str)
 
+    log = {r.load_no: r for r in loading.run_log(spark, load).collect()}
     state = spark.createDataFrame(start, hist_schema)
     for load_no in range(1, 6):
         batch = spark.createDataFrame([f[:2] for f in fills if f[2] == load_no], "cust_id bigint, cust_name string")
         state = spark.createDataFrame(scd2_batch(state, batch, ["cust_id"], load_jobs.ACTIVE).collect(), hist_schema)
+        assert log[load_no].active_rows == state.where("active = 'Y'").count()
     want = sorted((tuple(r) for r in state.collect()), key=str)
     assert got == want
 
 
-def test_rerunning_the_whole_cycle_changes_nothing(spark):
-    ws, load, log = _emp_setup(spark, "test_rerun_cycle")
-    fills = spark.createDataFrame(EMP_FILLS, EMP)
-    # A stop right after fill 2 was staged (and logged) but before it was loaded.
-    loading.stage_fill(spark, load, fills.where("load_no = 1"), 1, log)
-    loading.load_staged(spark, load)
-    loading.stage_fill(spark, load, fills.where("load_no = 2"), 2, log)
-    # The rerun of the whole cycle must neither stage fill 2 again nor apply anything twice.
-    loading.create_target(spark, load)
-    loading.run_fills(spark, load, fills, log)
-    loading.run_fills(spark, load, fills, log)
-    target = spark.table(load.target)
-    assert target.count() == 7 and target.where("active = 'Y'").count() == 5
-    assert spark.table(log).count() == 7
-
-
 def test_literal_inserts_by_position_and_by_name(spark):
-    from dimcal.sources import catalog
-
     ws = Workspace.create(spark, "test_insert_rows")
     table = f"{ws.ensure_db(spark, 'hr')}.emp_data"
     catalog.create_table(spark, table, load_jobs.EMP_DATA_DDL)
@@ -170,16 +219,15 @@ def test_literal_inserts_by_position_and_by_name(spark):
 
 
 def test_snapshot_equals_the_target_view(spark):
-    ws, load, log = _emp_setup(spark, "test_snapshot")
-    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP), log)
-    snap = loading.snapshot_target(spark, load, f"{ws.db('hr')}.emp_target_snapshot", ws.root)
+    load = _emp_setup(spark, "test_snapshot")
+    loading.run_fills(spark, load, spark.createDataFrame(EMP_FILLS, EMP))
+    snap = loading.snapshot_target(spark, load, f"{load.target}_snapshot", load.folder)
     view = spark.table(load.target)
     assert sorted(map(tuple, snap.collect()), key=str) == sorted(map(tuple, view.collect()), key=str)
     assert "Aggregate" not in snap._jdf.queryExecution().executedPlan().toString()
 
 
 def test_missing_columns_are_refused_and_stored_order_is_listed(spark, tmp_path):
-    from dimcal.sources import catalog
     from dimcal.sources.tables import MissingColumns, read_table, register_tables
 
     folder = str(tmp_path)
@@ -195,31 +243,6 @@ def test_missing_columns_are_refused_and_stored_order_is_listed(spark, tmp_path)
         read_table(spark, f"{folder}/b", "departments")
 
 
-def test_a_fill_staged_before_a_stop_is_logged_once(spark, monkeypatch):
-    from dimcal.sources import catalog
-
-    ws = Workspace.create(spark, "log_test")
-    hr = ws.ensure_db(spark, "hr")
-    load = load_jobs.emp_load(hr)
-    log = f"{hr}.log"
-    loading.create_staging(spark, load, log)
-    fill = spark.createDataFrame([("E1", "Ann", 5, 1), ("E2", "Bo", 6, 1)], ", ".join(load._typed()))
-    append = catalog.append_by_name
-
-    def stopped(rows, table):
-        if table == log:
-            raise RuntimeError("stopped")
-        append(rows, table)
-
-    monkeypatch.setattr(catalog, "append_by_name", stopped)
-    with pytest.raises(RuntimeError):
-        loading.stage_fill(spark, load, fill, 1, log)
-    monkeypatch.setattr(catalog, "append_by_name", append)
-    for _ in range(2):
-        loading.stage_fill(spark, load, fill, 1, log)
-    assert spark.table(log).count() == 2
-
-
 def test_declared_load_takes_any_pair_and_refuses_unknown_ones(spark):
     ws = Workspace.create(spark, "test_declared_load")
     db = ws.ensure_db(spark, "stock")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dimcal.operators.history import scd2_sequential
+from dimcal.plans import stream_jobs
 from dimcal.sources import schemas
 from dimcal.sources.workspace import Workspace
-from dimcal.streaming import audit_log, scd2_stream as stream
+from dimcal.streaming import audit_log
+from dimcal.streaming import scd2_stream as stream
+
 
 def key(row):
     return tuple(str(v) for v in row)
 
 
-POSITION_TYPE = "STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, batch_id: BIGINT, row_id: BIGINT>"
 T0 = dt.datetime(2024, 1, 1)
 
 
@@ -41,39 +45,56 @@ def test_insert_log_restart_adds_nothing(spark):
     assert run() == 4
 
 
-def test_stream_equals_sequential_load_with_late_changes(spark):
-    ws = Workspace.create(spark, "test_scd2_stream")
-    history = spark.createDataFrame(
-        [(1, "A", 10, 1, True), (2, "B", 20, 1, True), (3, "C", 30, 1, None)], schemas.EMPLOYEE_HISTORY
-    )
-    day = dt.timedelta(days=1)
-    early = [(1, 1, "A", 11, 1, T0 + day, T0 + day), (2, 2, "B", 21, 1, T0 + 3 * day, T0 + 3 * day),
-             (9, None, "N", 1, 1, T0, T0)]
-    # Arrives later but happened earlier than change 2: it must not become current.
-    late = [(3, 2, "B", 19, 1, T0 + 2 * day, T0 + 9 * day), (4, 1, "A", 12, 1, T0 + 5 * day, T0 + 9 * day),
-            (4, 1, "A", 12, 1, T0 + 5 * day, T0 + 9 * day), (5, 3, "C", 31, 1, T0, T0 + 9 * day)]
-    inbox = ws.path("inbox")
-    _updates(spark, early).write.parquet(f"{inbox}/arrival-1")
-    state, ckpt = ws.path("state"), ws.path("ckpt")
-    stream.initialise_state(spark, history, POSITION_TYPE, state)
-
-    columns = schemas.EMPLOYEE_HISTORY.fieldNames()
-
-    def run():
-        changes = audit_log.arriving_rows(spark, inbox, "arrival-*", schemas.EMPLOYEE_UPDATES)
-        stream.run_scd2_stream(changes, state, ckpt, ["changed_at", "change_id"])
-        return stream.read_dimension(spark, state, columns, ["empid"])
-
-    run()
-    _updates(spark, late).write.parquet(f"{inbox}/arrival-2")
-    streamed = run()
-    expected = scd2_sequential(history, _updates(spark, early + late), ["empid"], ["changed_at", "change_id"])
-    assert sorted(map(tuple, streamed.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
-    assert [r.salary for r in streamed.where("empid = 2 AND is_valid").collect()] == [21]
-    # A replayed micro-batch leaves the same state, and so does a rerun with no new input.
-    parts = stream.complete_parts(spark, state)
-    last = max(p for p in parts if p != stream.BASE)
-    stream.state_writer(state, ["changed_at", "change_id"])(_updates(spark, late), int(last[1:]))
-    assert stream.complete_parts(spark, state) == parts
-    again = run()
-    assert sorted(map(tuple, again.collect()), key=key) == sorted(map(tuple, streamed.collect()), key=key)
+DAY = dt.timedelta(days=1)
+EARLY = [(1, 1, "A", 11, 1, T0 + DAY, T0 + DAY), (2, 2, "B", 21, 1, T0 + 3 * DAY, T0 + 3 * DAY),
+         (9, None, "N", 1, 1, T0, T0)]
+# Arrives later but happened earlier than change 2: it must not become current.
+LATE = [(3, 2, "B", 19, 1, T0 + 2 * DAY, T0 + 9 * DAY), (4, 1, "A", 12, 1, T0 + 5 * DAY, T0 + 9 * DAY),
+        (4, 1, "A", 12, 1, T0 + 5 * DAY, T0 + 9 * DAY), (5, 3, "C", 31, 1, T0, T0 + 9 * DAY)]
+LAST = [(6, 4, "D", 40, 1, T0, T0 + 12 * DAY), (7, 1, "A", 9, 1, T0, T0 + 12 * DAY)]
+HISTORY = [(1, "A", 10, 1, True), (1, "A", 9, 1, False), (2, "B", 20, 1, True), (3, "C", 30, 1, None),
+           (5, "E", 50, 1, None), (None, "F", 60, 1, True)]
+
+
+def _sequential(spark, changes):
+    history = spark.createDataFrame(HISTORY, schemas.EMPLOYEE_HISTORY)
+    out = scd2_sequential(history, _updates(spark, changes), ["empid"], ["changed_at", "change_id"])
+    return sorted(map(tuple, out.collect()), key=key)
+
+
+def test_dimension_is_right_for_sql_after_every_batch(spark):
+    history = stream_jobs.streamed_history(spark, Workspace.create(spark, "test_published"))
+    stream.open_dimension(spark, history, spark.createDataFrame(HISTORY, schemas.EMPLOYEE_HISTORY))
+    write, seen = stream.batch_writer(history), []
+    for batch_id, changes in enumerate([EARLY, LATE, LAST, []]):
+        batch = _updates(spark, changes).coalesce(1).withColumns(
+            {"_file_hash": F.lit(batch_id).cast("long"), "_row_index": F.monotonically_increasing_id()}
+        )
+        seen += changes
+        for _ in range(2):  # the second time is a replay
+            write(batch, batch_id)
+            read = spark.sql(f"SELECT * FROM {history.table}").collect()
+            assert sorted(map(tuple, read), key=key) == _sequential(spark, seen)
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {history.versions}").collect()}
+    assert "batch_id=1/state=open" not in parts and "batch_id=2/state=open" in parts
+
+
+def test_registered_streams_take_up_new_files(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame(HISTORY, schemas.EMPLOYEE_HISTORY).write.parquet(f"{folder}/employee_history.parquet")
+    seen = []
+    for changes in (EARLY, LATE, [], LAST):
+        if changes:
+            _updates(spark, changes).write.mode("append").parquet(f"{folder}/employee_updates.parquet")
+        seen += changes
+        read = stream_jobs.scd2_stream(spark, folder).collect()
+        assert sorted(map(tuple, read), key=key) == _sequential(spark, seen)
+        # Only the files remain, as for a new session.
+        ws = Workspace.recurring(spark, "scd2_stream", folder)
+        spark.sql(f"DROP DATABASE `{ws.db('hr')}` CASCADE")
+
+    fill = spark.createDataFrame([("E1", "A", 1, 1, 1, T0), ("E1", "A", 1, 1, 1, T0)], schemas.EMP_STAGING)
+    for files in (1, 2):
+        fill.coalesce(1).write.mode("append").parquet(f"{folder}/emp_staging.parquet")
+        for _ in range(2):
+            assert stream_jobs.insert_audit_stream(spark, folder).count() == 2 * files
