@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimcal.operators.joins import DEFAULT_BROADCAST_ROWS, all_not_null
 from dimcal.operators.merge import DateLike, as_date
-from dimcal.operators.ordering import latest_before, next_in_key_order
+from dimcal.operators.ordering import SEGMENT, in_segments, latest_before, next_in_key_order
 from dimcal.sources.workspace import checkpoint_root
 
 
@@ -146,7 +146,8 @@ def scd2_sequential_with_validity(
     (NULL). History rows have no start; those that were current and whose key changed end
     at the key's earliest change, all others stay open. The next change is found with a
     skew-safe range-partitioned lead, so a key with a huge share of the changes is split.
-    ``keep`` names further columns of the updates to return; history rows have NULL there.
+    ``keep`` names further columns of the updates to return; history rows have NULL there. With
+    SEGMENT among them, later steps in the same order need not arrange the rows again.
     """
     valid_from, valid_to = validity
     columns = history.columns
@@ -154,9 +155,11 @@ def scd2_sequential_with_validity(
     keep = keep or []
     u = _with_row_id(updates)
     keyed = u.where(all_not_null(keys))
-    ordered = next_in_key_order(
-        keyed, keys, [*order_by, _RID], valid_time, "_next_time", "_has_next"
-    )
+    order = [*order_by, _RID]
+    if SEGMENT in keep:
+        keyed = in_segments(keyed, keys, order)
+        u = u.withColumn(SEGMENT, F.lit(None).cast("int"))
+    ordered = next_in_key_order(keyed, keys, order, valid_time, "_next_time", "_has_next")
     keyed_rows = ordered.select(
         *data_cols,
         F.when(F.col("_has_next"), F.lit(flag.expired)).otherwise(F.lit(flag.current)).alias(
@@ -206,7 +209,7 @@ def compact_versions(
     compares exactly. Versions without a start or with a NULL key stay as they are.
     """
     valid_from, valid_to = validity
-    columns = [c for c in dated.columns if c not in order_by]
+    columns = [c for c in dated.columns if c not in (*order_by, SEGMENT)]
     values = [c for c in columns if c not in (*keys, flag.column, *validity)]
     ordered = all_not_null([*keys, valid_from])
     versions = dated.where(ordered).withColumn("_values", F.struct(*values))

@@ -9,7 +9,8 @@ the caller puts last in ``order``) is spread over many partitions. Inside each
 first row of the key's next segment from a small per-segment summary.
 
 The range-partitioned rows are checkpointed (``spark.checkpoint.dir`` must be set) so that
-segment ids are computed exactly once.
+segment ids are computed exactly once. A caller that needs several such columns cuts the rows
+once with :func:`in_segments`; the functions then use the segments they find.
 """
 
 from __future__ import annotations
@@ -18,6 +19,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Column that holds the segment of a row.
+SEGMENT = "_seg"
+
+
+def in_segments(
+    df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None
+) -> DataFrame:
+    """``df`` cut into ranges of ``keys`` and ``order``, with the range of each row as SEGMENT.
+
+    Rows that have segments already keep them. ``partitions`` sets the number of ranges
+    (default: the shuffle partition setting).
+    """
+    if SEGMENT in df.columns:
+        return df
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Segment ids must be identical for all readers. Two separately planned range exchanges may
+    # sample different bounds, so the segmented rows are written once to the shared checkpoint
+    # folder (which also cuts the lineage) and every reader uses that copy. The explicit
+    # partition count keeps adaptive execution from coalescing the exchange.
+    return (
+        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
+        .withColumn(SEGMENT, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+
 def next_in_key_order(
     df: DataFrame,
     keys: list[str],
@@ -31,20 +58,8 @@ def next_in_key_order(
 
     ``order`` must be a total order within each key (end it with a unique row id) and its
     columns non-NULL; key columns must be non-NULL. The key's last row gets NULL and false.
-    ``partitions`` sets the range partition count (default: the shuffle partition setting).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seg = "_seg"
-    # Segment ids must be identical for both readers below. Two separately planned range
-    # exchanges may sample different bounds, so the segmented rows are written once to the
-    # shared checkpoint folder (which also cuts the lineage) and both readers use that copy.
-    # The explicit partition count keeps adaptive execution from coalescing the exchange.
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
-        .withColumn(seg, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged, seg = in_segments(df, keys, order, partitions), SEGMENT
     in_segment = Window.partitionBy(*keys, seg).orderBy(*order)
     within = ranged.withColumn(next_col, F.lead(F.col(value)).over(in_segment)).withColumn(
         has_next_col, F.lead(F.lit(True)).over(in_segment).isNotNull()
@@ -82,14 +97,7 @@ def latest_before(
     Rows and keys are as in :func:`next_in_key_order`, and a hot key is split the same way: each
     (key, partition) segment looks back within itself, then to the segments before it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seg = "_seg"
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in keys + order])
-        .withColumn(seg, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged, seg = in_segments(df, keys, order, partitions), SEGMENT
     earlier_rows = (
         Window.partitionBy(*keys, seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dimcal.operators import history as scd
 from dimcal.functions import calendar as cal
 from dimcal.operators.merge import DateLike, update_matched
-from dimcal.operators.ordering import latest_before
+from dimcal.operators.ordering import SEGMENT, latest_before
 from dimcal.plans.calendar_jobs import WORKING_HOURS_EXPR_SQL
 from dimcal.sources import catalog, schemas
 from dimcal.sources.tables import FILE_POSITION, read_table, table_path, with_file_position
@@ -327,7 +327,7 @@ def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
         EMP_KEYS,
         TOTAL_CHANGE_ORDER,
         valid_time="changed_at",
-        keep=TOTAL_CHANGE_ORDER,
+        keep=[*TOTAL_CHANGE_ORDER, SEGMENT],
     )
     return scd.compact_versions(dated, EMP_KEYS, TOTAL_CHANGE_ORDER)
 
