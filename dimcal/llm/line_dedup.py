@@ -246,7 +246,8 @@ def remove_repeated_lines(
     does not count as a document; rows with the same doc_id count as one document.
     """
     drops = stored(lines_to_drop(documents, min_documents, min_length), "lines_to_drop")
-    rows = documents.select(F.struct("*").alias("document"))
+    # The dropped lines grow with the collection, so they are merged in and never broadcast.
+    rows = documents.select(F.struct("*").alias("document")).hint("merge")
     found = rows.join(
         drops.withColumnRenamed("doc_id", "_of"), F.col("document.doc_id") == F.col("_of"), "left"
     )
