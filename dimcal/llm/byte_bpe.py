@@ -17,7 +17,6 @@ import base64
 import codecs
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -167,32 +166,10 @@ class StreamDecoder:
         return "".join([self.feed(block) for block in blocks]) + self.feed((), final=True)
 
 
-class Codec:
-    """Encoder and decoder of one vocabulary, shared by the batches of a worker."""
-
-    _latest: tuple[str, Codec] | None = None
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-
-    @cached_property
-    def encode(self) -> PieceEncoder:
-        """Built when first used: workers that only decode do without it."""
-        return PieceEncoder(Transducer(self._ranks).encode_packed)
-
-    def decode(self, packed: bytes) -> str:
-        return StreamDecoder(self._tokens).decode(np.frombuffer(packed, "<u4"))
-
-    @classmethod
-    def of_file(cls, name: str) -> Codec:
-        """The codec of a vocabulary file that Spark has sent to the executors."""
-        if cls._latest is None or cls._latest[0] != name:
-            with open(SparkFiles.get(name), "rb") as lines:
-                cls._latest = name, cls(read_ranks(lines))
-        return cls._latest[1]
+def load_ranks(name: str) -> dict[bytes, int]:
+    """The vocabulary of a file that Spark has sent to the executors."""
+    with open(SparkFiles.get(name), "rb") as lines:
+        return read_ranks(lines)
 
 
 def shipped(spark: SparkSession, path: str) -> str:
@@ -202,13 +179,18 @@ def shipped(spark: SparkSession, path: str) -> str:
 
 
 def encode_column(spark: SparkSession, vocabulary: str):
-    """Column function: packed 32-bit ids of a text column (a null text has none)."""
+    """Column function: packed 32-bit ids of a text column (a null text has none).
+
+    The encoder remembers what it has met. It lives as long as its task, so that later work in
+    the same Python process has the memory back.
+    """
     name = shipped(spark, vocabulary)
 
     @F.arrow_udf("binary")
-    def compute(text: pa.Array) -> pa.Array:
-        encode = Codec.of_file(name).encode
-        return pa.array([encode(value.as_py() or "") for value in text], pa.binary())
+    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = PieceEncoder(Transducer(load_ranks(name)).encode_packed)
+        for text in texts:
+            yield pa.array([encode(value.as_py() or "") for value in text], pa.binary())
 
     return compute
 
@@ -218,9 +200,14 @@ def decode_column(spark: SparkSession, vocabulary: str):
     name = shipped(spark, vocabulary)
 
     @F.arrow_udf("string")
-    def compute(ids: pa.Array) -> pa.Array:
-        decode = Codec.of_file(name).decode
-        return pa.array([decode(value.as_py() or b"") for value in ids], pa.string())
+    def compute(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks = load_ranks(name)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        for ids in packed:
+            texts = [StreamDecoder(tokens).decode(np.frombuffer(v.as_py() or b"", "<u4")) for v in ids]
+            yield pa.array(texts, pa.string())
 
     return compute
 

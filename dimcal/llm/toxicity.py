@@ -102,24 +102,40 @@ class FtrlProximal:
         self.bias -= self.alpha * g / (self.beta + np.sqrt(self.bias_n))
 
 
-def fit(
-    texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, min_documents: int = MIN_DOCUMENTS
-) -> SparseModel:
-    """Fit a model to the features that at least ``min_documents`` of the texts have."""
-    # Most features are rare: a coarse count of leading bits turns them away early.
-    seen, found = np.zeros(1 << 24, dtype=np.int32), []
+def _features_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The different features of each text, in order."""
     for part in arrays.portions(texts, 1 << 20):
         hashes, rows = features(texts[part])
         order = np.argsort(rows, kind="stable")
         for own in np.split(hashes[order], np.searchsorted(rows[order], range(1, part.stop - part.start))):
-            found.append(np.unique(own))
-            np.add.at(seen, found[-1] >> np.uint64(40), 1)
-    found = [own[seen[own >> np.uint64(40)] >= min_documents] for own in found]
-    bounds = np.cumsum([0, *map(len, found)])
-    keys, ids, counts = np.unique(
-        np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True, return_counts=True
-    )
-    examples = [ids[a:b][counts[ids[a:b]] >= min_documents] for a, b in zip(bounds, bounds[1:])]
+            yield np.unique(own)
+
+
+def fit(
+    texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, min_documents: int = MIN_DOCUMENTS
+) -> SparseModel:
+    """Fit a model to the features that at least ``min_documents`` of the texts have."""
+    # Most features are rare. A coarse count of leading bits turns them away before any are
+    # kept, so the texts are hashed twice and never have all their features in memory.
+    seen = np.zeros(1 << 24, dtype=np.int32)
+    for own in _features_by_text(texts):
+        np.add.at(seen, own >> np.uint64(40), 1)
+    keys, counts, found = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+    for own in _features_by_text(texts):
+        found.append(own[seen[own >> np.uint64(40)] >= min_documents])
+        if len(found) % 500 == 0 or len(found) == len(texts):
+            recent = found[-((len(found) - 1) % 500 + 1) :]
+            more, times = np.unique(np.concatenate(recent), return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, times])).astype(np.int64)
+    keys = keys[counts >= min_documents]
+    examples = []
+    for i, own in enumerate(found):
+        at = np.searchsorted(keys, own)
+        inside = at < len(keys)
+        at, own = at[inside], own[inside]
+        examples.append(at[keys[at] == own].astype(np.int32))
+        found[i] = None
     model, order = FtrlProximal(len(keys)), np.random.default_rng(5)
     for _ in range(epochs):
         for i in order.permutation(len(examples)):

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from dimcal.llm import pieces
 from dimcal.llm.bit_sliced_search import top_products
-from dimcal.llm.byte_bpe import Codec, read_ranks
+from dimcal.llm.byte_bpe import StreamDecoder, Transducer, read_ranks
 from dimcal.llm.language_id import language_column, train_languages
 from dimcal.llm.neighbour_graph import build_graph, compact, nearest_in_table
 from dimcal.llm.source_mixing import sample_mixture, source_mixture
@@ -35,12 +35,13 @@ def odd_texts(count: int) -> list[str]:
 def test_transducer_gives_the_librarys_ids():
     with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = read_ranks(lines)
-    codec = Codec(ranks)
+    encode = pieces.PieceEncoder(Transducer(ranks).encode_packed)
+    tokens = [token for token, _ in sorted(ranks.items(), key=lambda pair: pair[1])]
     expected = tiktoken.Encoding("own", pat_str=pieces.SPLIT, mergeable_ranks=ranks, special_tokens={})
     for text in [*odd_texts(400), "ab" * 6000, "日本語" * 3000]:
-        packed = codec.encode(text)
+        packed = encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == expected.encode_ordinary(text)
-        assert codec.decode(packed) == text
+        assert StreamDecoder(tokens).decode(np.frombuffer(packed, "<u4")) == text
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
