@@ -37,7 +37,7 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def portions(column: pa.Array, limit: int = 1 << 23) -> Iterator[slice]:
+def portions(column: pa.Array, limit: int = 1 << 21) -> Iterator[slice]:
     """Cut the rows of a string column into stretches of about ``limit`` bytes.
 
     The work arrays of a task are many times larger than its text. A longer single text is a
