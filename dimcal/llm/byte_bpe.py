@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import math
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -46,17 +47,21 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
-        # Vocabulary as a trie: node 0 is the root, children by (node, byte).
-        self._child: dict[tuple[int, int], int] = {}
-        self._token: dict[int, int] = {}
-        self._inner = {0}
+        # Vocabulary as a trie: the children of each node by byte, and the token that ends there.
+        self._children: list[dict[int, int]] = [{}]
+        self._token: list[int | None] = [None]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                self._inner.add(node)
-                node = self._child.setdefault((node, byte), len(self._child) + 1)
+                below = self._children[node].get(byte)
+                if below is None:
+                    below = self._children[node][byte] = len(self._children)
+                    self._children.append({})
+                    self._token.append(None)
+                node = below
             self._token[node] = rank
         self._fit: dict[tuple[int, int], bool] = {}
+        self._made_of: dict[int, tuple[int, ...] | None] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -65,42 +70,64 @@ class Transducer:
         self._open = [((0, -1, 0),)]
         self._moves: list[dict[int, tuple[int, int]]] = [{}]
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """BPE by its definition: join the neighbours of lowest rank until none is left."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        rank = self._ranks.get
-        while len(parts) > 1:
-            ranked = [(r, i) for i in range(len(parts) - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
-            if not ranked:
-                break
-            at = min(ranked)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _halves(self, token: int) -> tuple[int, ...] | None:
+        """The two tokens whose merge completes ``token``; none for a byte, None if never made."""
+        if token not in self._made_of:
+            data, rank, halves = self._bytes[token], self._ranks.get, ()
+            parts = [data[i : i + 1] for i in range(len(data))]
+            while len(parts) > 1:
+                ranked = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(b"".join(pair))) is not None]
+                if not ranked:
+                    halves = None
+                    break
+                at = min(ranked)[1]
+                halves = rank(parts[at]), rank(parts[at + 1])
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._made_of[token] = halves
+            for half in halves or ():
+                self._halves(half)
+        return self._made_of[token]
 
     def _fits(self, before: int, token: int) -> bool:
-        """Whether BPE leaves the two tokens as they are when they stand side by side."""
-        known = self._fit.get((before, token))
-        if known is None:
-            left = self._bytes[before] if before >= 0 else b""
-            parts = self.merge(left + self._bytes[token])
-            known = parts == ([left] if left else []) + [self._bytes[token]]
-            if len(self._fit) > 5 * MAX_STATES:
-                self._fit.clear()
-            self._fit[before, token] = known
-        return known
+        """Whether BPE leaves the two tokens as they are when they stand side by side.
+
+        Merges are undone from the last one back. What then meets at the border would have been
+        merged, had that merge come before the one just undone.
+        """
+        if self._halves(token) is None:
+            return False
+        left, right, undone = before, token, math.inf
+        data, rank, made_of = self._bytes, self._ranks.get, self._made_of
+        while left >= 0:
+            if rank(data[left] + data[right], math.inf) < undone:
+                return False
+            # Known: both come from the halves of tokens that BPE makes.
+            of_left, of_right = made_of[left], made_of[right]
+            if of_left and (left > right or not of_right):
+                undone, left = left, of_left[1]
+            elif of_right:
+                # Of equal merges the left one comes first, here that across the border.
+                undone, right = right + 1, of_right[0]
+            else:
+                break
+        return True
 
     def _move(self, state: int, byte: int) -> tuple[int, int]:
         """Next state and the last token of the text read so far."""
         last, still_open = None, []
         for node, before, length in self._open[state]:
-            node = self._child.get((node, byte))
+            node = self._children[node].get(byte)
             if node is None:
                 continue
-            if node in self._inner:
+            if self._children[node]:
                 still_open.append((node, before, length + 1))
-            token = self._token.get(node)
-            if last is None and token is not None and self._fits(before, token):
-                last = token
+            token = self._token[node]
+            if last is None and token is not None:
+                fits = self._fit.get((before, token))
+                if fits is None:
+                    fits = self._fit[before, token] = self._fits(before, token)
+                if fits:
+                    last = token
         key = (*still_open, (0, last, 0))
         number = self._numbers.get(key)
         if number is None:
@@ -137,6 +164,8 @@ class Transducer:
         yield self._chain(last, len(last))
         if len(self._open) > MAX_STATES:
             self._reset()
+        if len(self._fit) > 5 * MAX_STATES:
+            self._fit.clear()
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself in the vocabulary is one token."""
