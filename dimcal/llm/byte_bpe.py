@@ -17,7 +17,7 @@ import base64
 import codecs
 import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from dimcal.llm.pieces import PieceEncoder
 from dimcal.llm.storage import read_input, tokenizer_file
 
 #: States kept before the transducer is built up afresh.
-MAX_STATES = 60_000
+MAX_STATES = 150_000
 #: Positions after which finished tokens of a long piece are written out.
 FLUSH_AFTER = 4096
 DECODE_BLOCK = 1 << 14
@@ -164,7 +164,7 @@ class Transducer:
         yield self._chain(last, len(last))
         if len(self._open) > MAX_STATES:
             self._reset()
-        if len(self._fit) > 5 * MAX_STATES:
+        if len(self._fit) > 2 * MAX_STATES:
             self._fit.clear()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -207,17 +207,30 @@ def shipped(spark: SparkSession, path: str) -> str:
     return path.replace("\\", "/").rsplit("/", 1)[-1]
 
 
-def encode_column(spark: SparkSession, vocabulary: str):
-    """Column function: packed 32-bit ids of a text column (a null text has none).
+def _encoder(name: str) -> PieceEncoder:
+    """An encoder that remembers what it has met.
 
-    The encoder remembers what it has met. It lives as long as its task, so that later work in
-    the same Python process has the memory back.
+    Callers keep it for one task only, so that later work in the same Python process has the
+    memory back.
     """
+    return PieceEncoder(Transducer(load_ranks(name)).encode_packed)
+
+
+def _decoder(name: str) -> Callable[[bytes], str]:
+    ranks = load_ranks(name)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return lambda packed: StreamDecoder(tokens).decode(np.frombuffer(packed, "<u4"))
+
+
+def encode_column(spark: SparkSession, vocabulary: str):
+    """Column function: packed 32-bit ids of a text column (a null text has none)."""
     name = shipped(spark, vocabulary)
 
     @F.arrow_udf("binary")
     def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = PieceEncoder(Transducer(load_ranks(name)).encode_packed)
+        encode = _encoder(name)
         for text in texts:
             yield pa.array([encode(value.as_py() or "") for value in text], pa.binary())
 
@@ -230,13 +243,24 @@ def decode_column(spark: SparkSession, vocabulary: str):
 
     @F.arrow_udf("string")
     def compute(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = load_ranks(name)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
+        decode = _decoder(name)
         for ids in packed:
-            texts = [StreamDecoder(tokens).decode(np.frombuffer(v.as_py() or b"", "<u4")) for v in ids]
-            yield pa.array(texts, pa.string())
+            yield pa.array([decode(value.as_py() or b"") for value in ids], pa.string())
+
+    return compute
+
+
+def round_trip_column(spark: SparkSession, vocabulary: str):
+    """Column function: ids of a text column and the text decoded from them, in one pass."""
+    name = shipped(spark, vocabulary)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = _encoder(name), _decoder(name)
+        for text in texts:
+            ids = [encode(value.as_py() or "") for value in text]
+            decoded = pa.array(map(decode, ids), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], names=["ids", "decoded"])
 
     return compute
 
@@ -245,13 +269,10 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = No
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken", folder)
     documents = read_input(spark, tables_dir, "documents")
-    encoded = documents.select("doc_id", encode_column(spark, vocabulary)("text").alias("ids"))
-    decoded = encoded.select(
-        "doc_id", "ids", decode_column(spark, vocabulary)("ids").cast("binary").alias("decoded")
-    )
-    return decoded.select(
+    tokens = documents.select("doc_id", round_trip_column(spark, vocabulary)("text").alias("tokens"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

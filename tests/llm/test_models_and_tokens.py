@@ -15,7 +15,14 @@ from tokenizers import Tokenizer
 
 from dimcal.llm import pieces
 from dimcal.llm.bit_sliced_search import top_products
-from dimcal.llm.byte_bpe import StreamDecoder, Transducer, read_ranks
+from dimcal.llm.byte_bpe import (
+    StreamDecoder,
+    Transducer,
+    decode_column,
+    encode_column,
+    read_ranks,
+    round_trip_column,
+)
 from dimcal.llm.language_id import language_column, train_languages
 from dimcal.llm.neighbour_graph import build_graph, compact, nearest_in_table
 from dimcal.llm.source_mixing import sample_mixture, source_mixture
@@ -170,3 +177,15 @@ def test_copies_do_not_hide_other_vectors(spark):
         gaps = np.linalg.norm(values - values[q], axis=1)
         best = [i for i in np.lexsort((np.arange(400), gaps)).tolist() if i != q][:10]
         assert [r.vec_id for r in found if r.query_id == q] == best
+
+
+def test_texts_encoded_and_decoded_in_spark(spark):
+    texts = [None, "", *odd_texts(50)]
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
+    both = rows.select("i", round_trip_column(spark, vocabulary)("text").alias("both"))
+    ids = rows.select("i", encode_column(spark, vocabulary)("text").alias("ids"))
+    decoded = ids.withColumn("decoded", decode_column(spark, vocabulary)("ids"))
+    for one, two in zip(both.orderBy("i").collect(), decoded.orderBy("i").collect()):
+        assert (one.both.ids, one.both.decoded) == (two.ids, two.decoded)
+        assert two.decoded == (texts[one.i] or "")
