@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimcal.llm.byte_bpe import decode_column, encode_column
+from dimcal.llm.byte_bpe import round_trip_column
 from dimcal.llm.phrase_dedup import remove_repeated_passages
 from dimcal.llm.simhash_dedup import near_duplicate_groups
 from dimcal.llm.source_mixing import quality_weights, sample_mixture
@@ -60,16 +60,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with a check that they decode to the text."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select(
-        "doc_id", "source", "text", encode_column(spark, vocabulary)("text").alias("ids")
-    )
-    decoded = decode_column(spark, vocabulary)("ids")
-    return encoded.select(
+    tokens = round_trip_column(spark, vocabulary)("text").alias("tokens")
+    return docs.select("doc_id", "source", "text", tokens).select(
         "doc_id",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (decoded == F.coalesce("text", F.lit(""))).alias("decodes"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        "tokens.ids",
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 
