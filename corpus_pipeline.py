@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
     # Different texts can have one doc_id: only the one that is a copy goes.
-    marked = docs.withColumn("_text_key", F.xxhash64("text"))
-    copies = near_duplicate_groups(marked, keep=("_text_key",)).where("component_id != doc_id")
-    return marked.join(copies, ["doc_id", "_text_key"], "left_anti").select(docs.columns)
+    marked = docs.select(
+        F.struct("*").alias("document"), "doc_id", "text", F.xxhash64("text").alias("text_key")
+    )
+    groups = near_duplicate_groups(marked.drop("document"), keep=("text_key",))
+    copies = groups.where("component_id != doc_id")
+    return marked.join(copies, ["doc_id", "text_key"], "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,18 +46,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, rather poor ones, so that the sources reach their weights."""
+    """Repeat or leave out documents, rather poor ones, so that the sources reach their weights.
+
+    A document without words (null, empty or white space) has no size and is left out.
+    """
     # Written with a key per row, since a doc_id can be null or stand on several rows.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_rows")
-    weights = quality_weights(read_input(spark, sf_dir, "labels"))
-    copies = sample_mixture(rows, quality=weights, keep=("_row",)).where("taken > 0").select(
-        "_row", (F.col("taken") / F.col("size")).cast("int").alias("copies")
+    rows = stored(
+        docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+        "mixing_rows",
     )
-    return (
-        rows.join(copies, "_row")
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(docs.columns)
+    weights = quality_weights(read_input(spark, sf_dir, "labels"))
+    sized = rows.select("row", "document.doc_id", "document.source", "document.text")
+    copies = sample_mixture(sized, quality=weights, keep=("row",)).where("taken > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))
     )
+    return rows.join(copies, "row").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
