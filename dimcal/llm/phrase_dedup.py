@@ -27,7 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
-from dimcal.llm.recurring import kept_mask, run_arrays, segments, with_runs
+from dimcal.llm.recurring import (
+    kept_mask,
+    own_base,
+    run_arrays,
+    segments,
+    text_bases,
+    with_base,
+    with_runs,
+)
 from dimcal.llm.storage import read_input, stored
 
 #: Consecutive words that make a window.
@@ -52,6 +60,7 @@ def _passages(window: int, gram: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            bases = batch.column("base").to_numpy(zero_copy_only=False)
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             starts, ends, offsets = arrays.word_spans(flat, offsets)
             symbols = arrays.word_symbols(flat, starts, ends)
@@ -71,7 +80,7 @@ def _passages(window: int, gram: int):
                     pa.array(extent[one].view(np.int64)),
                     pa.array(windows[one], pa.int32()),
                     pa.ListArray.from_arrays(lists, pa.array(ids[doc[order]], pa.int64())),
-                    pa.ListArray.from_arrays(lists, pa.array((first - offsets[doc])[order])),
+                    pa.ListArray.from_arrays(lists, pa.array((first - offsets[doc] + bases[doc])[order])),
                     pa.array(left[one].view(np.int64), mask=left_windows[one] == 0),
                     pa.array(right[one].view(np.int64), mask=left_windows[one] == windows[one]),
                 ],
@@ -186,9 +195,12 @@ def _in_several_documents(*key: str) -> Column:
     return F.col(key[-1]).isNotNull() & (low.over(same) < high.over(same))
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def repeated_windows(
+    documents: DataFrame, bases: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """Windows (doc_id, first word, number of windows) that a smaller doc_id also holds."""
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = with_base(texts, bases, "doc_id", "text")
     shared = stored(
         texts.mapInArrow(_passages(window, min(ANCHOR_WORDS, window)), f"{HELD}, {GROWN}")
         .withColumn("_shared", _in_several_documents("anchor"))
@@ -207,11 +219,14 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         "phrases",
     )
     shards = max(1, math.ceil(distinct.count() / SHARD_PASSAGES))
-    passages = distinct.groupBy("doc_id").agg(
-        F.collect_list(F.struct(*PASSAGE, "doc_id", "first")).alias("passages")
+    within = (F.col("first") - F.col("base")).alias("first")
+    passages = (
+        distinct.withColumn("base", own_base())
+        .groupBy("doc_id", "base")
+        .agg(F.collect_list(F.struct(*PASSAGE, "doc_id", within)).alias("passages"))
     )
     located = (
-        texts.join(passages, "doc_id")
+        texts.join(passages, ["doc_id", "base"])
         .select("text", "passages")
         .mapInArrow(_with_words(window), WORDED)
         .repartition(shards, "anchor")
@@ -264,10 +279,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     input. Returns each input row as the struct ``document`` and the struct ``cut``: n_words,
     n_removed and ``kept``, the remaining words joined by one space. A null text has no words;
     a row without doc_id is left whole and removes nothing elsewhere; rows that repeat a
-    doc_id never remove each other.
+    doc_id never remove each other, and each is cut by its own text.
     """
     # Stored first, so that the shuffled passages are gone before the texts are shuffled.
-    runs = with_runs(documents, stored(repeated_windows(documents, window), "repeated_windows"))
+    bases = text_bases(documents)
+    covered = stored(repeated_windows(documents, bases, window), "repeated_windows")
+    runs = with_runs(documents, bases, covered)
     return runs.select("document", _cut_words(window)("document.text", "runs").alias("cut"))
 
 

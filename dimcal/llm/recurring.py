@@ -14,6 +14,10 @@ in one document only, those windows cannot recur and drop out too.
 
 A passage that many documents share is settled inside each Arrow batch first, so a key of
 any frequency reaches the shuffle once per batch.
+
+Positions count from the ``base`` of a text. It is 0 unless different texts share a doc_id; those
+lie on one line of positions, each with TEXT_ROOM of them to itself, so that doc_id and position
+always name one text.
 """
 
 from __future__ import annotations
@@ -27,9 +31,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
+from dimcal.llm.storage import stored
 
 #: Symbols that one numpy step works on.
 BLOCK = 1 << 18
+#: Positions that each text has to itself; no string is that long.
+TEXT_ROOM = 1 << 31
 
 SEGMENTS = (
     "anchor long, extent long, doc_id long, first long, windows int, settled boolean,"
@@ -50,6 +57,34 @@ SEGMENT_SCHEMA = pa.schema(
 )
 
 
+def text_bases(documents: DataFrame) -> DataFrame:
+    """The texts (doc_id, text_key) that do not start at position 0, and their ``base``.
+
+    Empty where every doc_id has one text; copies of a row share their base.
+    """
+    keys = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("text_key")
+    )
+    number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text_key")) - 1
+    others = keys.withColumn("base", number * F.lit(TEXT_ROOM)).where("base > 0").distinct()
+    return stored(others, "text_bases")
+
+
+def with_base(rows: DataFrame, bases: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``rows`` with the ``base`` of the text in the column ``text``; a null text has none."""
+    other = bases.select(
+        F.col("doc_id").alias("_of"), F.col("text_key").alias("_key"), F.col("base").alias("_base")
+    )
+    same = (F.col(doc_id) == F.col("_of")) & (F.xxhash64(text) == F.col("_key"))
+    base = F.when(F.col(text).isNotNull(), F.coalesce("_base", F.lit(0)).cast("long"))
+    return rows.join(other, same, "left").select(*rows.columns, base.alias("base"))
+
+
+def own_base() -> Column:
+    """The base of the text that the position ``first`` lies in."""
+    return F.col("first") - F.col("first") % TEXT_ROOM
+
+
 def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each ``width`` consecutive keys, by doubling."""
     reach = 1
@@ -128,7 +163,9 @@ def _settle_in_batch(ids: np.ndarray, doc: np.ndarray, extent: np.ndarray) -> np
     return out
 
 
-def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.RecordBatch:
+def _batch_rows(
+    ids: np.ndarray, bases: np.ndarray, offsets: np.ndarray, found: tuple
+) -> pa.RecordBatch:
     first, windows, anchor, extent, left_windows, left, right = found
     doc = np.searchsorted(offsets, first, "right") - 1
     settled = _settle_in_batch(ids, doc, extent)
@@ -149,7 +186,7 @@ def _batch_rows(ids: np.ndarray, offsets: np.ndarray, found: tuple) -> pa.Record
         anchor[heads].view(np.int64),
         extent[heads].view(np.int64),
         ids[doc[heads]],
-        (first - offsets[doc])[heads],
+        (first - offsets[doc] + bases[doc])[heads],
         windows.astype(np.int32),
         settled[heads],
         left_windows[heads],
@@ -166,6 +203,7 @@ def _segment_task(window: int, gram: int, words: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            bases = batch.column("base").to_numpy(zero_copy_only=False)
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             if words:
                 starts, ends, offsets = arrays.word_spans(flat, offsets)
@@ -176,7 +214,7 @@ def _segment_task(window: int, gram: int, words: bool):
                 size, symbols_of = len(flat), lambda a, b: values[flat[a:b]]
             found = segments(symbols_of, size, offsets, window, gram)
             if len(found[0]):
-                yield _batch_rows(ids, offsets, found)
+                yield _batch_rows(ids, bases, offsets, found)
 
     return task
 
@@ -191,14 +229,14 @@ def _grown_recurs(side: str, has_windows: Column) -> Column:
 def recurring_segments(
     documents: DataFrame, window: int, gram: int, words: bool = False
 ) -> DataFrame:
-    """Segments of ``documents`` (doc_id, text) that may recur in another document.
+    """Segments of ``documents`` (doc_id, base, text) that may recur in another document.
 
     Columns: ``doc_id``; ``first`` (position of the first window, in bytes or words) and
     ``windows`` (their number); ``anchor``; ``covered``: true if every window of the segment
     also starts in a document with a smaller id, false if that is still open. Open segments
     include those that only serve as the earlier text of others.
     """
-    found = documents.select("doc_id", "text").mapInArrow(
+    found = documents.select("doc_id", "base", "text").mapInArrow(
         _segment_task(window, gram, words), SEGMENTS
     )
     anchored = Window.partitionBy("anchor")
@@ -232,18 +270,28 @@ def recurring_segments(
 RUNS = "array<struct<first:bigint,windows:bigint>>"
 
 
-def with_runs(documents: DataFrame, covered: DataFrame) -> DataFrame:
-    """Each input row as the struct ``document``, beside the covered ``runs`` of its doc_id.
+def with_runs(documents: DataFrame, bases: DataFrame, covered: DataFrame) -> DataFrame:
+    """Each input row as the struct ``document``, beside the covered ``runs`` of its text.
 
-    ``covered`` has doc_id, first and windows. The runs of a document never outgrow its text.
+    ``covered`` has doc_id, first and windows; the runs count positions from the text's start.
     """
-    runs = covered.groupBy(F.col("doc_id").alias("_of")).agg(
-        F.collect_list(
-            F.struct(F.col("first").cast("long"), F.col("windows").cast("long").alias("windows"))
-        ).alias("runs")
+    runs = (
+        covered.withColumn("base", own_base())
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("base").alias("_start"))
+        .agg(
+            F.collect_list(
+                F.struct(
+                    (F.col("first") - F.col("base")).cast("long").alias("first"),
+                    F.col("windows").cast("long").alias("windows"),
+                )
+            ).alias("runs")
+        )
+    )
+    rows = with_base(
+        documents.select(F.struct("*").alias("document")), bases, "document.doc_id", "document.text"
     )
-    rows = documents.select(F.struct("*").alias("document"))
-    return rows.join(runs, F.col("document.doc_id") == F.col("_of"), "left").drop("_of")
+    own = (F.col("document.doc_id") == F.col("_doc")) & (F.col("base") == F.col("_start"))
+    return rows.join(runs, own, "left").select("document", "runs")
 
 
 def kept_mask(size: int, first: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:

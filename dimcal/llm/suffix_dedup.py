@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
-from dimcal.llm.recurring import kept_mask, recurring_segments, run_arrays, with_runs
+from dimcal.llm.recurring import (
+    kept_mask,
+    own_base,
+    recurring_segments,
+    run_arrays,
+    text_bases,
+    with_base,
+    with_runs,
+)
 from dimcal.llm.storage import read_input, stored
 
 #: Shortest byte string that counts as a repeat.
@@ -42,6 +50,7 @@ def _rank_positions(length: int):
             bounds, first, windows = run_arrays(batch.column("runs"))
             anchors = np.asarray(batch.column("anchors").flatten())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            bases = batch.column("base").to_numpy(zero_copy_only=False)
             for i in range(len(ids)):
                 own = slice(bounds[i], bounds[i + 1])
                 hashed = arrays.Sequences(values[flat[offsets[i] : offsets[i + 1]]])
@@ -54,7 +63,7 @@ def _rank_positions(length: int):
                     [
                         pa.array(rank.view(np.int64)),
                         pa.array(np.full(len(at), ids[i])),
-                        pa.array(at),
+                        pa.array(at + bases[i]),
                     ],
                     names=["rank", "doc_id", "first"],
                 )
@@ -62,22 +71,27 @@ def _rank_positions(length: int):
     return task
 
 
-def repeated_positions(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def repeated_positions(
+    documents: DataFrame, bases: DataFrame, length: int = REPEAT_BYTES
+) -> DataFrame:
     """Runs of positions whose ``length``-byte string also starts in a smaller doc_id.
 
     Columns doc_id, first (byte position) and windows (how many positions follow on).
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = with_base(texts, bases, "doc_id", "text")
     found = stored(recurring_segments(texts, length, FIRST_RANK_BYTES), "suffix_dedup")
     still_open = (
         found.where("NOT covered")
-        .groupBy("doc_id")
+        .withColumn("base", own_base())
+        .withColumn("first", F.col("first") - F.col("base"))
+        .groupBy("doc_id", "base")
         .agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("runs"))
         .withColumn("anchors", F.col("runs.anchor"))
     )
     ranked = (
-        texts.join(still_open, "doc_id")
-        .select("doc_id", "text", "runs", "anchors")
+        texts.join(still_open, ["doc_id", "base"])
+        .select("doc_id", "base", "text", "runs", "anchors")
         .mapInArrow(_rank_positions(length), "rank long, doc_id long, first long")
     )
     same = Window.partitionBy("rank")
@@ -126,9 +140,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
     input. Returns each input row as the struct ``document`` and the struct ``cut``: n_bytes,
     n_removed, n_spans (maximal removed runs) and the ``kept`` bytes. A null text counts as
     empty; a row without doc_id is left whole and removes nothing elsewhere; rows that repeat
-    a doc_id never remove each other. The kept bytes may split a character at a cut.
+    a doc_id never remove each other, and each is cut by its own text. The kept bytes may split a character at a cut.
     """
-    runs = with_runs(documents, repeated_positions(documents, length))
+    bases = text_bases(documents)
+    runs = with_runs(documents, bases, repeated_positions(documents, bases, length))
     return runs.select("document", _cut_bytes(length)("document.text", "runs").alias("cut"))
 
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from dimcal.llm import phrase_dedup, simhash_dedup
 from dimcal.llm.components import connected_components
@@ -73,6 +74,18 @@ def test_repeated_passages_match_brute_force(documents):
             assert (row.n_words, row.n_removed) == (len(words[row.doc_id]), len(words[row.doc_id]) - len(expected))
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
+def test_texts_that_share_a_doc_id_are_cut_apart(spark, remove):
+    earlier, clean, own = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    texts = [(1, earlier), (2, clean), (2, f"{own} {earlier}"), (2, "short"), (2, None), (2, clean), (3, clean)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = remove(docs).select("document.*", F.col("cut.kept").cast("string").alias("kept")).collect()
+    kept = {(r.doc_id, r.text): r.kept.strip() for r in found}
+    assert len(found) == len(texts)
+    expected = {t: t[1] or "" for t in texts} | {texts[2]: own, (3, clean): ""}
+    assert kept == expected
+
+
 def test_a_shared_passage_reaches_its_automaton_once(spark, monkeypatch):
     locate = phrase_dedup._locate
 
