@@ -407,3 +407,81 @@ v AS (
 SELECT span_id, empid, kind, start_at, working_hours, ename, salary, deptno
 FROM s LEFT JOIN v ON s.rid = v.rid
 """
+
+
+def month_end_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employee values that a month-end report got wrong since a change arrived after it.
+
+    Only months between a change and its arrival can be wrong. For these, the last change by
+    month of change and month of arrival decides, so a person with very many changes costs a
+    few rows per month. Without any reported change, the current rows of the starting history
+    were reported.
+    """
+    values = ["ename", "salary", "deptno"]
+    changes = (
+        read_table(spark, base_dir, "employee_updates")
+        .where("empid IS NOT NULL")
+        .groupBy(
+            "empid",
+            F.trunc("changed_at", "MM").alias("changed"),
+            F.trunc("loaded_at", "MM").alias("loaded"),
+        )
+        .agg(F.max(F.struct(*CHANGE_ORDER, F.struct(*values).alias("version"))).alias("change"))
+    )
+    until_loaded = F.expr("sequence(changed, add_months(loaded, -1), interval 1 month)")
+    doubtful = (
+        changes.where("loaded > changed")
+        .select("empid", F.explode(until_loaded).alias("month"))
+        .distinct()
+    )
+    in_time = F.when(F.col("loaded") <= F.col("month"), F.col("change"))
+    at_month_end = (
+        doubtful.join(changes, "empid")
+        .where("changed <= month")
+        .groupBy("empid", "month")
+        .agg(F.max("change").alias("true"), F.max(in_time).alias("reported"))
+    )
+    starting = (
+        scd.current_rows(read_table(spark, base_dir, "employee_history"))
+        .select(F.col("empid").alias("_empid"), F.struct(*values).alias("starting"))
+        .distinct()
+    )
+    unreported = (F.col("empid") == F.col("_empid")) & F.col("reported").isNull()
+    return (
+        at_month_end.join(starting, unreported, "left")
+        .select(
+            "month",
+            "empid",
+            F.coalesce("reported.version", "starting").alias("reported"),
+            F.col("true.version").alias("true"),
+        )
+        .where(~F.col("reported").eqNullSafe(F.col("true")))
+        .select(
+            "month", "empid", *(F.col(f"reported.{c}").alias(f"reported_{c}") for c in values), "true.*"
+        )
+    )
+
+
+MONTH_END_RESTATEMENTS_SQL = """
+WITH m AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(changed_at)), max(loaded_at), INTERVAL 1 MONTH))
+    AS DATE) AS month FROM employee_updates),
+u AS (
+  SELECT month, u.*, loaded_at < month + INTERVAL 1 MONTH AS in_time
+  FROM m JOIN employee_updates u ON changed_at < month + INTERVAL 1 MONTH WHERE empid IS NOT NULL),
+t AS (
+  SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY month, empid ORDER BY changed_at DESC, change_id DESC) = 1),
+r AS (
+  SELECT * FROM u WHERE in_time
+  QUALIFY row_number() OVER (PARTITION BY month, empid ORDER BY changed_at DESC, change_id DESC) = 1),
+v AS (
+  SELECT month, empid, ename, salary, deptno FROM r
+  UNION ALL
+  SELECT DISTINCT t.month, t.empid, h.ename, h.salary, h.deptno
+  FROM t JOIN employee_history h ON h.empid = t.empid AND h.is_valid ANTI JOIN r ON r.month = t.month AND r.empid = t.empid)
+SELECT t.month, t.empid, v.ename AS reported_ename, v.salary AS reported_salary, v.deptno AS reported_deptno,
+  t.ename, t.salary, t.deptno
+FROM t LEFT JOIN v ON v.month = t.month AND v.empid = t.empid
+WHERE v.empid IS NULL OR v.ename IS DISTINCT FROM t.ename OR v.salary IS DISTINCT FROM t.salary
+  OR v.deptno IS DISTINCT FROM t.deptno
+"""

@@ -1,13 +1,14 @@
-"""Streaming jobs: the automatic insert log and the streaming type 2 employee load.
+"""Streaming jobs: the automatic insert log, the intake of changes and the type 2 employee load.
 
-Both read a table folder's change or staging files as a file stream. Log, dimension and
-checkpoint belong to the job and its folder, so each call takes up where the last one stopped
+All read a table folder's change or staging files as a file stream. Tables and
+checkpoints belong to the job and its folder, so each call takes up where the last one stopped
 and handles only files that have arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimcal.plans import history_jobs
 from dimcal.plans.history_jobs import EMP_KEYS, TOTAL_CHANGE_ORDER
@@ -15,7 +16,7 @@ from dimcal.plans.load_jobs import EMP_COLUMNS, EMP_LOG
 from dimcal.sources import schemas
 from dimcal.sources.tables import read_table, with_file_position
 from dimcal.sources.workspace import Workspace
-from dimcal.streaming import audit_log
+from dimcal.streaming import audit_log, change_intake
 from dimcal.streaming import scd2_stream as stream
 
 
@@ -56,3 +57,41 @@ def scd2_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SCD2_STREAM_SQL = history_jobs.EMPLOYEE_SCD2_SEQUENTIAL_SQL
+
+
+#: Intended width of employee names in the history.
+NAME_WIDTH = 20
+
+
+def employee_change_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in arriving employee changes ahead of the type 2 load, each change once.
+
+    Usable changes are appended to one table, which the load reads, the others to a quarantine
+    table. Returns both, with the broken ``rule`` or whether the change came ``late``.
+    """
+    ws = Workspace.recurring(spark, "employee_change_intake", base_dir)
+    arriving = audit_log.arriving_rows(
+        spark, base_dir, "employee_updates.parquet*", schemas.EMPLOYEE_UPDATES
+    ).withColumn("rule", change_intake.broken_rule("empid", "ename", NAME_WIDTH))
+    parts = {"accepted": "rule IS NULL", "quarantine": "rule IS NOT NULL"}
+    for name, condition in parts.items():
+        change_intake.run_intake(
+            arriving.where(condition), "change_id", ws.path(name), ws.path("_checkpoints", name)
+        )
+    accepted, quarantine = (
+        spark.read.schema(arriving.schema).parquet(ws.path(name)) for name in parts
+    )
+    return change_intake.with_late(accepted, "empid", "changed_at", "loaded_at").unionByName(
+        quarantine.withColumn("late", F.lit(None).cast("boolean"))
+    )
+
+
+EMPLOYEE_CHANGE_INTAKE_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, CASE WHEN empid IS NULL THEN 'null_key' WHEN length(ename) > 20 THEN 'too_long' END AS rule
+  FROM employee_updates)
+SELECT *, CASE WHEN rule IS NULL THEN EXISTS (
+    SELECT 1 FROM r o WHERE o.rule IS NULL AND o.empid = r.empid AND o.loaded_at < r.loaded_at
+      AND o.changed_at > r.changed_at) END AS late
+FROM r
+"""

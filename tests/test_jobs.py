@@ -10,7 +10,15 @@ import pytest
 
 import dimcal.__main__ as command_line
 from dimcal.operators.history import DuplicateBatchKeys, scd2_batch, scd2_sequential
-from dimcal.plans import calendar_jobs, customer_jobs, history_jobs, load_jobs, report_jobs, stream_jobs
+from dimcal.plans import (
+    calendar_jobs,
+    customer_jobs,
+    history_jobs,
+    load_jobs,
+    payroll_jobs,
+    report_jobs,
+    stream_jobs,
+)
 from dimcal.sources.tables import read_table
 from dimcal.sources.workspace import Workspace
 from tests.oracle import assert_matches_sql
@@ -30,12 +38,14 @@ JOBS = [
     (history_jobs, ["employee_scd2_sequential", "employee_scd2_batch", "member_scd2_batch", "scd2_validity_dates",
                     "scd2_batch_validity_dates", "scd2_current_rows", "scd2_current_for_keys",
                     "scd2_duplicate_batch_check", "scd2_rerun_growth", "update_matched_conditional",
-                    "employee_history_as_of", "history_compaction", "spans_with_employee_version"]),
+                    "employee_history_as_of", "history_compaction", "spans_with_employee_version",
+                    "month_end_restatements"]),
+    (payroll_jobs, ["first_pay_run", "leave_clashes", "department_absence"]),
     (load_jobs, ["emp_staged_reload", "member_staged_reload", "member_history_as_of",
                  "dimension_snapshot", "recurring_load_run", "scd2_lookup_load", "customer_history_load", "emp_insert_audit_log",
                  "table_lifecycle", "table_columns", "staging_constraint_violations",
                  "dynamic_table_filter", "dynamic_table_filter_collated"]),
-    (stream_jobs, ["insert_audit_stream", "scd2_stream"]),
+    (stream_jobs, ["insert_audit_stream", "scd2_stream", "employee_change_intake"]),
 ]
 CASES = [(m, name) for m, names in JOBS for name in names]
 

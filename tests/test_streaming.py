@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dimcal.operators.history import scd2_sequential
@@ -12,6 +13,7 @@ from dimcal.sources import schemas
 from dimcal.sources.workspace import Workspace
 from dimcal.streaming import audit_log
 from dimcal.streaming import scd2_stream as stream
+from tests.oracle import assert_matches_sql
 
 
 def key(row):
@@ -98,3 +100,14 @@ def test_registered_streams_take_up_new_files(spark, tmp_path):
         fill.coalesce(1).write.mode("append").parquet(f"{folder}/emp_staging.parquet")
         for _ in range(2):
             assert stream_jobs.insert_audit_stream(spark, folder).count() == 2 * files
+
+
+def test_change_intake_resumes_and_drops_changes_sent_again(spark, sf_small, tmp_path):
+    changes = pq.read_table(f"{sf_small}/employee_updates.parquet")
+    half = len(changes) // 2
+    pq.write_table(changes.slice(0, half), tmp_path / "employee_updates.parquet")
+    assert stream_jobs.employee_change_intake(spark, str(tmp_path)).count() < half + 1
+    # Everything that has arrived before comes again, with the rest.
+    pq.write_table(changes, tmp_path / "employee_updates.parquet.2")
+    found = stream_jobs.employee_change_intake(spark, str(tmp_path))
+    assert_matches_sql(found, stream_jobs.EMPLOYEE_CHANGE_INTAKE_SQL, sf_small)
