@@ -69,6 +69,15 @@ def _with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(_RID, F.monotonically_increasing_id())
 
 
+def _one_row_per_key(df: DataFrame) -> DataFrame:
+    """``df`` for a join that hashes it.
+
+    A sort join would also sort the other side, where one key can hold a large share of all rows,
+    in the memory of the task that has this key.
+    """
+    return df.hint("shuffle_hash")
+
+
 def _ordered_versions(
     batch: DataFrame, keys: list[str], order_by: list[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +87,7 @@ def _ordered_versions(
     """
     ordered = batch.withColumn(_ORDER, F.struct(*order_by))
     last = ordered.where(all_not_null(keys)).groupBy(*keys).agg(F.max(_ORDER).alias(_LAST))
-    return ordered.join(last, keys, "left"), last
+    return ordered.join(_one_row_per_key(last), keys, "left"), last
 
 
 def _is_last_version() -> Column:
@@ -120,7 +129,7 @@ def scd2_sequential(
         .alias(flag.column),
     )
     touched = last.select(*keys, F.lit(True).alias(_HIT))
-    old_rows = history.join(touched, keys, "left").select(
+    old_rows = history.join(_one_row_per_key(touched), keys, "left").select(
         *data_cols,
         F.when(F.col(_HIT).isNotNull(), F.lit(flag.expired))
         .otherwise(F.col(flag.column))
@@ -177,7 +186,7 @@ def scd2_sequential_with_validity(
         *keep,
     )
     first_change = keyed.groupBy(*keys).agg(F.min(valid_time).alias("_first_time"))
-    old_rows = history.join(first_change, keys, "left").select(
+    old_rows = history.join(_one_row_per_key(first_change), keys, "left").select(
         *data_cols,
         F.when(F.col("_first_time").isNotNull(), F.lit(flag.expired))
         .otherwise(F.col(flag.column))
@@ -310,7 +319,7 @@ def scd2_batch(
         .dropDuplicates(keys)
         .withColumn(_HIT, F.lit(True))
     )
-    joined = history.join(hits, keys, "left")
+    joined = history.join(_one_row_per_key(hits), keys, "left")
     expire = F.col(_HIT).isNotNull() & flag.is_current()
     old_cols = [
         *data_cols,

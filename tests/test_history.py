@@ -186,3 +186,21 @@ def test_sequential_keeps_one_current_row_after_a_shuffle(spark, sf_mid):
         changed = set(changes.where("empid IS NOT NULL").select("empid").distinct().toPandas().empid)
         current = rows[rows.is_valid.eq(True) & rows.empid.isin(changed)]
         assert len(current) == len(changed) == current.empid.nunique()
+
+
+def test_loads_do_not_sort_the_rows_of_a_frequent_key(spark):
+    main, updates = _sample(spark)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as for tables whose keys are too many to broadcast
+    try:
+        for load in (
+            scd.scd2_sequential(main, updates, ["empId"], ["seq"], FLAG, total_order=True),
+            scd.scd2_batch(main, updates, ["empId"], FLAG, order_by=["seq"]),
+        ):
+            assert _flags(load) == EXPECTED
+            plan = load._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan
+            assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(broadcast, before)
