@@ -1,12 +1,16 @@
 """Approximate nearest neighbours: a graph built by NN-descent, searched greedily.
 
 The graph links every vector to the ``links`` nearest ones found so far. It starts from exact
-neighbours within small random blocks. Each round joins every vector's neighbours with each
-other, since a neighbour of a neighbour is likely a neighbour, and keeps what is nearer than
-before. Only pairs with a link that the round before found are compared, and rounds go on until
-hardly a link changes, so their number follows the size of the table. A query starts at known nodes and keeps expanding the nearest nodes not yet expanded,
-until its ``beam`` nearest have all been expanded. The nearest finds are then ordered by
-the exact distance.
+neighbours within small blocks: random ones, which tie the whole table together, and cells of
+vectors that share their nearest pivot, which hold a good part of the true neighbours already.
+Each round joins every vector's neighbours with each other, since a neighbour of a neighbour is
+likely a neighbour, and keeps what is nearer than before. Only pairs with a link that the round
+before found are compared, and rounds go on until hardly a link changes.
+
+A query starts at known nodes and keeps expanding the nearest nodes not yet expanded, until its
+``beam`` nearest have all been expanded. Only these are carried from step to step, so a search
+takes the same room in a table of any size. The nearest finds are then ordered by the exact
+distance.
 
 Every node takes part in a round with at most ``links`` neighbours in each direction, so the
 work of a round is in proportion to the number of vectors, however often one vector is linked.
@@ -16,12 +20,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, FloatType
+from pyspark.sql.types import BinaryType, FloatType, IntegerType
 
 from dimcal.llm.storage import read_input, stored
 from dimcal.llm.vectors import matrix, usable_vectors
@@ -33,12 +38,18 @@ BEAM = 120
 #: Vectors compared with each other to start the graph, and how many such blocks each is in.
 START_BLOCK = 2048
 START_BLOCKS = 2
+#: Sets of cells that the start adds to the random blocks, and the most pivots of a set.
+START_CELLS = 6
+PIVOTS = 1024
+#: Vectors whose distances to their block are held at a time.
+GAP_ROWS = 512
 #: Suggestions that a task gathers before it passes on the nearest.
 SUGGESTIONS = 1 << 20
 #: Finds per query that are ordered by exact distance, beyond those asked for.
 REFINED = 20
 
 LINK = "node long, near long, gap float"
+LINK_LISTS = "node long, found array<struct<node:bigint,near:bigint,gap:float>>"
 
 
 @F.arrow_udf(BinaryType())
@@ -60,15 +71,17 @@ def expand(codes: pa.Array) -> np.ndarray:
     return (raw[:, 8:].copy().view("<f2") * scale).astype(np.float32)
 
 
-def _squared_gaps(vectors: np.ndarray) -> np.ndarray:
+def _squared_gaps(vectors: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+    """Squared distances of some of the vectors to all; infinite to themselves."""
     norms = (vectors**2).sum(axis=1)
-    gaps = np.maximum(norms[:, None] + norms[None, :] - 2 * (vectors @ vectors.T), 0)
-    np.fill_diagonal(gaps, np.inf)
+    gaps = np.maximum(norms[rows, None] + norms[None, :] - 2 * (vectors[rows] @ vectors.T), 0)
+    own = np.arange(len(vectors))[rows]
+    gaps[np.arange(len(own)), own] = np.inf
     return gaps
 
 
 def _nearest(gaps: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(gaps) - 1)
+    count = min(count, gaps.shape[1] - 1)
     return np.argpartition(gaps, count - 1, axis=1)[:, :count]
 
 
@@ -80,28 +93,94 @@ def _links(node, near, gap) -> pa.RecordBatch:
 
 
 def _link_blocks(links: int, block: int):
-    """Exact neighbours within blocks of the vectors that a task holds."""
+    """Exact neighbours within blocks of the vectors that a task holds, each within one ``cell``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, cells = batch.column("vec_id").to_numpy(), batch.column("cell").to_numpy()
+            edges = np.flatnonzero(np.diff(cells)) + 1
+            for cell in np.split(np.arange(len(ids)), edges):
+                for part in np.array_split(cell, max(1, math.ceil(len(cell) / block))):
+                    if len(part) < 2:
+                        continue
+                    own = ids[part]
+                    vectors = expand(batch.column("code")[int(part[0]) : int(part[-1]) + 1])
+                    for at in range(0, len(own), GAP_ROWS):
+                        gaps = _squared_gaps(vectors, slice(at, at + GAP_ROWS))
+                        near = _nearest(gaps, links)
+                        starts = pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32())
+                        found = _links(
+                            np.repeat(own[at : at + GAP_ROWS], near.shape[1]),
+                            own[near].ravel(),
+                            np.take_along_axis(gaps, near, axis=1).ravel(),
+                        ).to_struct_array()
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(own[at : at + GAP_ROWS]), pa.ListArray.from_arrays(starts, found)],
+                            names=["node", "found"],
+                        )
+
+    return task
+
+
+def _merge_links(links: int):
+    """The ``links`` nearest finds of each node, from lists of lists."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            for at in range(0, len(ids), block):
-                own = ids[at : at + block]
-                if len(own) < 2:
-                    continue
-                gaps = _squared_gaps(expand(batch.column("code")[at : at + block]))
-                near = _nearest(gaps, links)
-                yield _links(
-                    np.repeat(own, near.shape[1]),
-                    own[near].ravel(),
-                    np.take_along_axis(gaps, near, axis=1).ravel(),
-                )
+            for at in range(0, len(batch), GAP_ROWS):
+                found = batch.column("lists")[at : at + GAP_ROWS].flatten().flatten()
+                node, near, gap = (np.asarray(found.field(n)) for n in ("node", "near", "gap"))
+                order = np.lexsort((gap, near, node))
+                node, near, gap = node[order], near[order], gap[order]
+                new = np.ones(len(node), dtype=bool)
+                new[1:] = (node[1:] != node[:-1]) | (near[1:] != near[:-1])
+                yield _best_links([(node[new], near[new], gap[new])], links)
 
     return task
 
 
-def _best_links(found: list[tuple], links: int) -> pa.RecordBatch:
-    """The ``links`` nearest suggestions of each node, every pair once."""
+def _nearest_pivot(pivots: np.ndarray):
+    @F.arrow_udf(IntegerType())
+    def cell(codes: pa.Array) -> pa.Array:
+        closeness = expand(codes) @ pivots.T - (pivots**2).sum(axis=1) / 2
+        return pa.array(closeness.argmax(axis=1), pa.int32())
+
+    return cell
+
+
+def _first_links(codes: DataFrame, links: int, block: int) -> DataFrame:
+    """Exact neighbours within random blocks and within cells around random pivots."""
+    count = codes.count()
+    tasks = max(1, math.ceil(count / (4 * block)))
+    dealt = [
+        codes.withColumn("cell", F.lit(0)).repartition(tasks, F.xxhash64("vec_id", F.lit(turn)))
+        for turn in range(START_BLOCKS)
+    ]
+    pivots = min(PIVOTS, count // block)
+    for turn in range(START_CELLS if pivots > 1 else 0):
+        drawn = codes.orderBy(F.xxhash64(F.lit("pivot"), "vec_id", F.lit(turn))).limit(pivots)
+        centres = expand(pa.array([r.code for r in drawn.select("code").collect()], pa.binary()))
+        # In ranges, so that a cell with very many vectors is dealt to several tasks.
+        dealt.append(
+            codes.withColumn("cell", _nearest_pivot(centres)("code"))
+            .repartitionByRange(tasks, "cell", "vec_id")
+            .sortWithinPartitions("cell", "vec_id")
+        )
+    found = [
+        part.mapInArrow(_link_blocks(links, block if i < START_BLOCKS else 2 * block), LINK_LISTS)
+        for i, part in enumerate(dealt)
+    ]
+    return (
+        reduce(DataFrame.unionByName, found)
+        .groupBy("node")
+        .agg(F.collect_list("found").alias("lists"))
+        .select("lists")
+        .mapInArrow(_merge_links(links), LINK)
+    )
+
+
+def _best_links(found: list[tuple], count: int) -> pa.RecordBatch:
+    """The ``count`` nearest suggestions of each node."""
     node, near, gap = map(np.concatenate, zip(*found))
     order = np.lexsort((near, gap, node))
     node, near, gap = node[order], near[order], gap[order]
@@ -111,8 +190,7 @@ def _best_links(found: list[tuple], links: int) -> pa.RecordBatch:
     node, near, gap = node[new], near[new], gap[new]
     heads = np.flatnonzero(np.diff(node, prepend=~node[:1]))
     place = np.arange(len(node)) - np.repeat(heads, np.diff(heads, append=len(node)))
-    # Room for pairs that still stand there twice.
-    kept = place < 2 * links
+    kept = place < count
     return _links(node[kept], near[kept], gap[kept])
 
 
@@ -127,7 +205,8 @@ def _join_neighbours(links: int):
             ids, worst = np.asarray(members.field("member")), np.asarray(members.field("worst"))
             fresh = members.field("fresh").to_numpy(zero_copy_only=False)
             vectors = expand(members.field("code"))
-            found, size = [], 0
+            # Room for pairs that still stand there twice, with gaps that differ in the last bits.
+            room, found, size = 2 * links, [], 0
             for a, b in zip(bounds[:-1], bounds[1:]):
                 gaps, own = _squared_gaps(vectors[a:b]), ids[a:b]
                 compared = fresh[a:b, None] | fresh[None, a:b]
@@ -135,10 +214,10 @@ def _join_neighbours(links: int):
                 found.append((own[row], own[other], gaps[row, other]))
                 size += len(row)
                 if size > SUGGESTIONS:
-                    yield _best_links(found, links)
+                    yield _best_links(found, room)
                     found, size = [], 0
             if size:
-                yield _best_links(found, links)
+                yield _best_links(found, room)
 
     return task
 
@@ -152,18 +231,8 @@ def _closest(links: DataFrame, of: str, other: str, count: int) -> DataFrame:
 
 def build_graph(codes: DataFrame, links: int = LINKS, block: int = START_BLOCK) -> DataFrame:
     """Neighbour graph (node, near, squared gap) of ``codes`` (vec_id, code)."""
-    count = codes.count()
-    starts = [
-        codes.repartition(
-            max(1, math.ceil(count / (4 * block))), F.xxhash64("vec_id", F.lit(turn))
-        ).mapInArrow(_link_blocks(links, block), LINK)
-        for turn in range(START_BLOCKS)
-    ]
-    first = starts[0]
-    for more in starts[1:]:
-        first = first.unionByName(more)
-    first = first.dropDuplicates(["node", "near"]).withColumn("fresh", F.lit(True))
-    graph = stored(_closest(first, "node", "near", links), "graph")
+    first = _first_links(codes, links, block)
+    graph = stored(first.withColumn("fresh", F.lit(True)), "graph")
     while True:
         back = _closest(graph, "near", "node", links).select(
             F.col("near").alias("node"), F.col("node").alias("member"), "fresh"
@@ -171,8 +240,14 @@ def build_graph(codes: DataFrame, links: int = LINKS, block: int = START_BLOCK)
         members = (
             graph.select("node", F.col("near").alias("member"), "fresh")
             .unionByName(back)
+            .repartition("node")
             .groupBy("node", "member")
             .agg(F.max("fresh").alias("fresh"))
+            # Nodes without a new link have nothing to compare and need no vectors.
+            .groupBy("node")
+            .agg(F.collect_list(F.struct("member", "fresh")).alias("members"), F.max("fresh").alias("fresh"))
+            .where("fresh")
+            .select("node", F.inline("members"))
         )
         worst = graph.groupBy(F.col("node").alias("member")).agg(
             F.when(F.count("*") < links, float("inf")).otherwise(F.max("gap")).cast("float").alias("worst")
@@ -184,11 +259,7 @@ def build_graph(codes: DataFrame, links: int = LINKS, block: int = START_BLOCK)
         suggested = (
             members.join(known, "member")
             .groupBy("node")
-            .agg(
-                F.collect_list(F.struct("member", "worst", "fresh", "code")).alias("members"),
-                F.max("fresh").alias("fresh"),
-            )
-            .where("fresh")
+            .agg(F.collect_list(F.struct("member", "worst", "fresh", "code")).alias("members"))
             .select("members")
             .mapInArrow(_join_neighbours(links), LINK)
         )
@@ -213,7 +284,7 @@ def code_gap(left: pa.Array, right: pa.Array) -> pa.Array:
 def greedy_search(
     graph: DataFrame, codes: DataFrame, queries: DataFrame, starts: DataFrame, beam: int = BEAM
 ) -> DataFrame:
-    """Nodes found near each query: (query_id, node, gap).
+    """The ``beam`` nearest nodes found for each query: (query_id, node, gap).
 
     ``queries`` has query_id and code, ``starts`` query_id and the nodes to begin at.
     """
@@ -225,13 +296,15 @@ def greedy_search(
             "query_id", "node", code_gap("query_code", "code").alias("gap")
         )
 
-    found = stored(measured(starts).withColumn("done", F.lit(False)), "search")
     ranked = Window.partitionBy("query_id").orderBy("gap", "node")
-    while True:
-        best = found.withColumn("_place", F.row_number().over(ranked)).where(F.col("_place") <= beam)
-        frontier = stored(best.where("NOT done").select("query_id", "node"), "search_frontier")
-        if frontier.isEmpty():
-            return found.drop("done")
+
+    def nearest(finds: DataFrame) -> DataFrame:
+        # What is beyond the beam stays beyond it, so it need not be remembered.
+        placed = finds.withColumn("_place", F.row_number().over(ranked))
+        return stored(placed.where(F.col("_place") <= beam).drop("_place"), "search")
+
+    found = nearest(measured(starts).withColumn("done", F.lit(False)))
+    while not (frontier := found.where("NOT done").select("query_id", "node")).isEmpty():
         reached = (
             frontier.join(graph.select("node", "near"), "node")
             .select("query_id", F.col("near").alias("node"))
@@ -239,12 +312,12 @@ def greedy_search(
             .distinct()
             .join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
         )
-        opened = found.join(frontier.withColumn("_new", F.lit(True)), ["query_id", "node"], "left")
-        found = stored(
-            opened.select("query_id", "node", "gap", (F.col("done") | F.col("_new").isNotNull()).alias("done"))
-            .unionByName(measured(reached).withColumn("done", F.lit(False))),
-            "search",
+        found = nearest(
+            found.withColumn("done", F.lit(True)).unionByName(
+                measured(reached).withColumn("done", F.lit(False))
+            )
         )
+    return found.drop("done")
 
 
 def nearest_in_table(

@@ -24,7 +24,7 @@ from dimcal.llm.byte_bpe import (
     round_trip_column,
 )
 from dimcal.llm.language_id import language_column, train_languages
-from dimcal.llm.neighbour_graph import build_graph, compact, nearest_in_table
+from dimcal.llm.neighbour_graph import build_graph, compact, greedy_search, nearest_in_table
 from dimcal.llm.source_mixing import sample_mixture, source_mixture
 from dimcal.llm.storage import new_folder, tokenizer_file
 from dimcal.llm.token_store import pack, read_token_blocks, unpack, write_token_blocks
@@ -166,6 +166,21 @@ def test_rounds_go_on_until_links_are_near(spark):
     assert np.mean([(i, j) in linked for i, row in enumerate(true.tolist()) for j in row]) > 0.95
 
 
+def test_a_search_carries_only_its_beam(spark):
+    values = np.random.default_rng(6).normal(size=(600, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>")
+    codes = table.select("vec_id", compact("v").alias("code")).localCheckpoint()
+    graph = build_graph(codes, links=12, block=64)
+    queries = codes.where("vec_id % 200 = 0").withColumnRenamed("vec_id", "query_id")
+    starts = queries.select("query_id", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("node"))
+    found = greedy_search(graph, codes, queries, starts.withColumn("node", F.col("node").cast("long")), beam=20).toPandas()
+    assert found.groupby("query_id").size().tolist() == [20, 20, 20]
+    gaps = ((values[:, None] - values[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    true = {(q, i) for q in (0, 200, 400) for i in np.argsort(gaps[q])[:5].tolist()}
+    assert len(true & set(zip(found.query_id, found.node))) >= 13
+
+
 def test_copies_do_not_hide_other_vectors(spark):
     values = np.random.default_rng(9).normal(size=(400, 6)).round(2)
     values[100:250] = values[100]
