@@ -4,8 +4,8 @@
    :mod:`dimcal.llm.recurring`) that stands in more than one document, also when it is grown
    to one side.
 2. Deal the distinct ones out to shards by anchor, each with its words and the smallest doc_id
-   that holds it, and compile one Aho-Corasick automaton per shard over them.
-3. Search the shard's passages with its automaton; each occurrence tells which windows an
+   that holds it, and compile an Aho-Corasick automaton over each portion of a shard's anchors.
+3. Search the portion's passages with its automaton; each occurrence tells which windows an
    earlier document holds. A join brings these windows back to all holders.
 
 However many documents hold a passage, it reaches its shard once; Spark can split the join for
@@ -41,9 +41,9 @@ from dimcal.llm.storage import read_input, stored
 #: Consecutive words that make a window.
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
-#: Passages per automaton; about 17 trie nodes each.
+#: Passages per shard.
 SHARD_PASSAGES = 40_000
-#: Passages whose windows are returned at a time.
+#: Passages per automaton (about 17 trie nodes each), and whose windows are returned at a time.
 LOCATED_ROWS = 4096
 
 #: What tells passages apart: fingerprints of the anchor and of all words, and the length.
@@ -146,48 +146,73 @@ def _joined(hits: Iterator[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return out
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by anchor in portions of about ``rows``, all rows of an anchor in one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchors = batch.column("anchor").to_numpy()
+        starts = np.flatnonzero(np.diff(anchors)) + 1
+        if held and held[-1].column("anchor")[-1].as_py() != anchors[0]:
+            starts = np.append(0, starts)
+        done, size = 0, sum(map(len, held))
+        for start in starts.tolist():
+            if size + start - done >= rows:
+                yield pa.Table.from_batches([*held, batch.slice(done, start - done)])
+                held, done, size = [], start, 0
+        held.append(batch.slice(done))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _locate(window: int):
-    """Search a shard's passages with its automaton; list the windows that documents hold first."""
+    """Search passages with an automaton; list the windows that documents hold first.
+
+    Passages come sorted by anchor. Equal windows have equal anchors, so an automaton need not
+    know more than a portion of whole anchors, and a task holds one portion at a time.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-        number = numbers.__getitem__
-
-        @cache
-        def numbered(phrase: bytes) -> tuple[int, ...]:
-            return tuple(map(number, phrase.split(b" ")))
-
-        anchors, phrases, ids = (table.column(n).to_pylist() for n in ("anchor", "phrase", "doc_id"))
-        by_anchor: dict[int, dict[bytes, int]] = {}
-        for anchor, phrase, doc_id in zip(anchors, phrases, ids):
-            known = by_anchor.setdefault(anchor, {})
-            known[phrase] = min(doc_id, known.get(phrase, doc_id))
-        automaton = _automaton(by_anchor, numbered, window)
-        for part in table.to_batches(max_chunksize=LOCATED_ROWS):
-            hits = [
-                _joined(
-                    (end + 1 - size, size - window + 1, earliest)
-                    for end, (size, earliest) in automaton.iter(numbered(phrase.as_py()))
-                )
-                for phrase in part.column("phrase")
-            ]
-            lists = pa.array(np.cumsum([0, *map(len, hits)]), pa.int32())
-            at, windows, earliest = zip(*(h for own in hits for h in own)) if any(hits) else ((), (), ())
-            found = pa.StructArray.from_arrays(
-                [pa.array(at, pa.int32()), pa.array(windows, pa.int32()), pa.array(earliest, pa.int64())],
-                names=["at", "windows", "earliest"],
-            )
-            yield pa.RecordBatch.from_arrays(
-                [part.column(n) for n in PASSAGE] + [pa.ListArray.from_arrays(lists, found)],
-                names=[*PASSAGE, "hits"],
-            )
+        filled = (batch for batch in batches if len(batch))
+        for table in _whole_anchors(filled, LOCATED_ROWS):
+            yield from _located(table, window)
 
     return task
 
 
+def _located(table: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
+    numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+    number = numbers.__getitem__
+
+    @cache
+    def numbered(phrase: bytes) -> tuple[int, ...]:
+        return tuple(map(number, phrase.split(b" ")))
+
+    anchors, phrases, ids = (table.column(n).to_pylist() for n in ("anchor", "phrase", "doc_id"))
+    by_anchor: dict[int, dict[bytes, int]] = {}
+    for anchor, phrase, doc_id in zip(anchors, phrases, ids):
+        known = by_anchor.setdefault(anchor, {})
+        known[phrase] = min(doc_id, known.get(phrase, doc_id))
+    automaton = _automaton(by_anchor, numbered, window)
+    for part in table.to_batches(max_chunksize=LOCATED_ROWS):
+        hits = [
+            _joined(
+                (end + 1 - size, size - window + 1, earliest)
+                for end, (size, earliest) in automaton.iter(numbered(phrase.as_py()))
+            )
+            for phrase in part.column("phrase")
+        ]
+        lists = pa.array(np.cumsum([0, *map(len, hits)]), pa.int32())
+        at, windows, earliest = zip(*(h for own in hits for h in own)) if any(hits) else ((), (), ())
+        found = pa.StructArray.from_arrays(
+            [pa.array(at, pa.int32()), pa.array(windows, pa.int32()), pa.array(earliest, pa.int64())],
+            names=["at", "windows", "earliest"],
+        )
+        yield pa.RecordBatch.from_arrays(
+            [part.column(n) for n in PASSAGE] + [pa.ListArray.from_arrays(lists, found)],
+            names=[*PASSAGE, "hits"],
+        )
+
+
 def _in_several_documents(*key: str) -> Column:
     """Whether the passages that agree in ``key``, none of it null, have different holders."""
     same = Window.partitionBy(*key)
@@ -230,6 +255,7 @@ def repeated_windows(
         .select("text", "passages")
         .mapInArrow(_with_words(window), WORDED)
         .repartition(shards, "anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(_locate(window), LOCATED)
     )
     # Written, so that the automata are gone before the holders are joined.

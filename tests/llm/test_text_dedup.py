@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -107,6 +108,28 @@ def test_a_shared_passage_reaches_its_automaton_once(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0} | {i: 40 for i in range(1, 30)}
 
 
+def test_a_task_holds_a_portion_of_its_passages(monkeypatch):
+    monkeypatch.setattr(phrase_dedup, "LOCATED_ROWS", 4)
+    read = []
+
+    def batches():
+        for at in range(10):
+            read.append(at)
+            rows = [
+                {"anchor": i // 2, "extent": i, "windows": 1, "doc_id": i, "phrase": b"word %d" % (i // 2)}
+                for i in range(3 * at, 3 * at + 3)
+            ]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    located = phrase_dedup._locate(2)(batches())
+    first = next(located)
+    assert len(read) < 4
+    found = [r for part in (first, *located) for r in part.to_pylist()]
+    assert [r["extent"] for r in found] == list(range(30))
+    # Both passages of an anchor are searched together: the smaller doc_id of the two is found.
+    assert [r["hits"][0]["earliest"] for r in found] == [i - i % 2 for i in range(30)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).count() == 0
