@@ -18,15 +18,13 @@ work of a round is in proportion to the number of vectors, however often one vec
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, FloatType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType
 
 from dimcal.llm.storage import read_input, stored
 from dimcal.llm.vectors import matrix, usable_vectors
@@ -50,6 +48,12 @@ REFINED = 20
 
 LINK = "node long, near long, gap float"
 LINK_LISTS = "node long, found array<struct<node:bigint,near:bigint,gap:float>>"
+LINK_LIST_SCHEMA = pa.schema(
+    {
+        "node": pa.int64(),
+        "found": pa.list_(pa.struct({"node": pa.int64(), "near": pa.int64(), "gap": pa.float32()})),
+    }
+)
 
 
 @F.arrow_udf(BinaryType())
@@ -92,34 +96,31 @@ def _links(node, near, gap) -> pa.RecordBatch:
     )
 
 
-def _link_blocks(links: int, block: int):
-    """Exact neighbours within blocks of the vectors that a task holds, each within one ``cell``."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, cells = batch.column("vec_id").to_numpy(), batch.column("cell").to_numpy()
-            edges = np.flatnonzero(np.diff(cells)) + 1
-            for cell in np.split(np.arange(len(ids)), edges):
-                for part in np.array_split(cell, max(1, math.ceil(len(cell) / block))):
-                    if len(part) < 2:
-                        continue
-                    own = ids[part]
-                    vectors = expand(batch.column("code")[int(part[0]) : int(part[-1]) + 1])
-                    for at in range(0, len(own), GAP_ROWS):
-                        gaps = _squared_gaps(vectors, slice(at, at + GAP_ROWS))
-                        near = _nearest(gaps, links)
-                        starts = pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32())
-                        found = _links(
-                            np.repeat(own[at : at + GAP_ROWS], near.shape[1]),
-                            own[near].ravel(),
-                            np.take_along_axis(gaps, near, axis=1).ravel(),
-                        ).to_struct_array()
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(own[at : at + GAP_ROWS]), pa.ListArray.from_arrays(starts, found)],
-                            names=["node", "found"],
-                        )
+def _link_block(links: int):
+    """Exact neighbours of each vector within its block."""
+
+    def nearest(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        own, vectors = block.column("vec_id").to_numpy(), expand(block.column("code").combine_chunks())
+        lists = []
+        for at in range(0, len(own) if len(own) > 1 else 0, GAP_ROWS):
+            gaps = _squared_gaps(vectors, slice(at, at + GAP_ROWS))
+            near = _nearest(gaps, links)
+            starts = pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32())
+            found = _links(
+                np.repeat(own[at : at + GAP_ROWS], near.shape[1]),
+                own[near].ravel(),
+                np.take_along_axis(gaps, near, axis=1).ravel(),
+            ).to_struct_array()
+            lists.append(
+                pa.RecordBatch.from_arrays(
+                    [pa.array(own[at : at + GAP_ROWS]), pa.ListArray.from_arrays(starts, found)],
+                    names=["node", "found"],
+                )
+            )
+        return pa.Table.from_batches(lists, schema=LINK_LIST_SCHEMA)
 
-    return task
+    return nearest
 
 
 def _merge_links(links: int):
@@ -139,39 +140,49 @@ def _merge_links(links: int):
     return task
 
 
-def _nearest_pivot(pivots: np.ndarray):
-    @F.arrow_udf(IntegerType())
-    def cell(codes: pa.Array) -> pa.Array:
-        closeness = expand(codes) @ pivots.T - (pivots**2).sum(axis=1) / 2
-        return pa.array(closeness.argmax(axis=1), pa.int32())
+def _nearest_pivots(sets: list[np.ndarray]):
+    """For each set of pivots, the number of the one nearest to a vector."""
 
-    return cell
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def cells(codes: pa.Array) -> pa.Array:
+        vectors = expand(codes)
+        near = [(vectors @ p.T - (p**2).sum(axis=1) / 2).argmax(axis=1) for p in sets]
+        starts = pa.array(np.arange(len(codes) + 1) * len(sets), pa.int32())
+        return pa.ListArray.from_arrays(starts, pa.array(np.stack(near, axis=1).ravel(), pa.int32()))
 
+    return cells
 
-def _first_links(codes: DataFrame, links: int, block: int) -> DataFrame:
-    """Exact neighbours within random blocks and within cells around random pivots."""
+
+def _start_blocks(codes: DataFrame, block: int) -> DataFrame:
+    """Every vector once per block that it starts in: (turn, cell, part, vec_id, code).
+
+    The first turns deal all vectors at random, the others by nearest pivot. A cell with many
+    vectors is dealt at random to several parts, so that no block is much larger than planned.
+    """
     count = codes.count()
-    tasks = max(1, math.ceil(count / (4 * block)))
-    dealt = [
-        codes.withColumn("cell", F.lit(0)).repartition(tasks, F.xxhash64("vec_id", F.lit(turn)))
-        for turn in range(START_BLOCKS)
-    ]
     pivots = min(PIVOTS, count // block)
-    for turn in range(START_CELLS if pivots > 1 else 0):
-        drawn = codes.orderBy(F.xxhash64(F.lit("pivot"), "vec_id", F.lit(turn))).limit(pivots)
+    cells = F.array_repeat(F.lit(0), START_BLOCKS)
+    if pivots > 1:
+        drawn = codes.orderBy(F.xxhash64(F.lit("pivot"), "vec_id")).limit(START_CELLS * pivots)
         centres = expand(pa.array([r.code for r in drawn.select("code").collect()], pa.binary()))
-        # In ranges, so that a cell with very many vectors is dealt to several tasks.
-        dealt.append(
-            codes.withColumn("cell", _nearest_pivot(centres)("code"))
-            .repartitionByRange(tasks, "cell", "vec_id")
-            .sortWithinPartitions("cell", "vec_id")
-        )
-    found = [
-        part.mapInArrow(_link_blocks(links, block if i < START_BLOCKS else 2 * block), LINK_LISTS)
-        for i, part in enumerate(dealt)
-    ]
+        sets = [centres[turn::START_CELLS] for turn in range(min(START_CELLS, len(centres)))]
+        cells = F.concat(cells, _nearest_pivots(sets)("code"))
+    dealt = stored(codes.withColumn("cells", cells), "cells").select(
+        "vec_id", "code", F.posexplode("cells").alias("turn", "cell")
+    )
+    size = F.when(F.col("turn") < START_BLOCKS, block).otherwise(2 * block)
+    parts = dealt.groupBy("turn", "cell").agg(F.ceil(F.count("*") / F.first(size)).alias("parts"))
+    return dealt.join(F.broadcast(parts), ["turn", "cell"]).select(
+        "turn", "cell", F.expr("pmod(xxhash64(vec_id, turn), parts)").alias("part"), "vec_id", "code"
+    )
+
+
+def _first_links(codes: DataFrame, links: int, block: int) -> DataFrame:
+    """Exact neighbours within random blocks and within cells around random pivots."""
     return (
-        reduce(DataFrame.unionByName, found)
+        _start_blocks(codes, block)
+        .groupBy("turn", "cell", "part")
+        .applyInArrow(_link_block(links), LINK_LISTS)
         .groupBy("node")
         .agg(F.collect_list("found").alias("lists"))
         .select("lists")

@@ -24,7 +24,7 @@ from dimcal.llm.byte_bpe import (
     round_trip_column,
 )
 from dimcal.llm.language_id import language_column, train_languages
-from dimcal.llm.neighbour_graph import build_graph, compact, greedy_search, nearest_in_table
+from dimcal.llm.neighbour_graph import _first_links, build_graph, compact, greedy_search, nearest_in_table
 from dimcal.llm.source_mixing import sample_mixture, source_mixture
 from dimcal.llm.storage import new_folder, tokenizer_file
 from dimcal.llm.token_store import pack, read_token_blocks, unpack, write_token_blocks
@@ -166,6 +166,24 @@ def test_rounds_go_on_until_links_are_near(spark):
     assert np.mean([(i, j) in linked for i, row in enumerate(true.tolist()) for j in row]) > 0.95
 
 
+def test_first_links_do_not_depend_on_how_rows_are_dealt(spark):
+    values = np.random.default_rng(8).normal(size=(300, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>")
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 16)
+    try:
+        codes = table.repartition(40).select("vec_id", compact("v").alias("code"))
+        found = _first_links(codes, links=12, block=512).toPandas()
+    finally:
+        spark.conf.set(batch_rows, before)
+    gaps = ((values[:, None] - values[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(gaps, np.inf)
+    linked = set(zip(found.node, found.near))
+    assert len(linked) == len(found) == 300 * 12
+    assert np.mean([(i, j) in linked for i, row in enumerate(np.argsort(gaps)[:, :12].tolist()) for j in row]) > 0.98
+
+
 def test_a_search_carries_only_its_beam(spark):
     values = np.random.default_rng(6).normal(size=(600, 4))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, v array<double>")
