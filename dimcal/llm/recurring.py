@@ -4,7 +4,7 @@ Every window of ``window`` consecutive symbols has one anchor: its ``gram`` symb
 smallest fingerprint, the leftmost on ties. Equal windows have equal anchors wherever they
 stand, so two documents can only share a window if they share an anchor. Neighbouring windows
 mostly have the same anchor; such a run is one *segment*, about two per window length instead
-of one row per position. Spark sorts the segments by the fingerprint of their anchor; those
+of one row per position. Spark groups the segments by the fingerprint of their anchor; those
 whose anchor stands in one document only drop out, and the rest are compared over their whole
 extent.
 
@@ -31,30 +31,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
+from dimcal.llm.packing import PACKED, holders, packed, unpacked
 from dimcal.llm.storage import stored
 
-#: Symbols that one numpy step works on.
-BLOCK = 1 << 18
+#: Symbols that one numpy step works on; its work arrays then fit a core's cache.
+BLOCK = 1 << 15
 #: Positions that each text has to itself; no string is that long.
 TEXT_ROOM = 1 << 31
 
-SEGMENTS = (
-    "anchor long, extent long, doc_id long, first long, windows int, settled boolean,"
-    " left_windows int, left int, right int"
-)
-SEGMENT_SCHEMA = pa.schema(
+#: A segment on its way to the others with its anchor.
+SEGMENT = np.dtype(
     [
-        ("anchor", pa.int64()),
-        ("extent", pa.int64()),
-        ("doc_id", pa.int64()),
-        ("first", pa.int64()),
-        ("windows", pa.int32()),
-        ("settled", pa.bool_()),
-        ("left_windows", pa.int32()),
-        ("left", pa.int32()),
-        ("right", pa.int32()),
+        ("anchor", "<u8"),
+        ("extent", "<u8"),
+        ("doc_id", "<i8"),
+        ("first", "<i8"),
+        ("windows", "<i4"),
+        ("left_windows", "<i4"),
+        ("left", "<u4"),
+        ("right", "<u4"),
+        ("settled", "?"),
     ]
 )
+#: A run of window positions on its way to its text.
+RUN = np.dtype([("doc_id", "<i8"), ("first", "<i8"), ("windows", "<i4")])
+#: Bits of a grown anchor's fingerprint, and those of the anchor beside it.
+GROWN_BITS = 24
 
 
 def text_bases(documents: DataFrame) -> DataFrame:
@@ -165,7 +167,8 @@ def _settle_in_batch(ids: np.ndarray, doc: np.ndarray, extent: np.ndarray) -> np
 
 def _batch_rows(
     ids: np.ndarray, bases: np.ndarray, offsets: np.ndarray, found: tuple
-) -> pa.RecordBatch:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of a batch as an array of SEGMENT, and the keys that deal them out."""
     first, windows, anchor, extent, left_windows, left, right = found
     doc = np.searchsorted(offsets, first, "right") - 1
     settled = _settle_in_batch(ids, doc, extent)
@@ -173,33 +176,30 @@ def _batch_rows(
     start = np.ones(len(first), dtype=bool)
     start[1:] = ~(settled[1:] & settled[:-1] & (first[1:] == first[:-1] + windows[:-1]))
     heads = np.flatnonzero(start)
-    windows_each = windows
-    if len(heads):
-        windows = np.add.reduceat(windows, heads)
+    settled, doc = settled[heads], doc[heads]
+    # Anchors are the smallest fingerprints around, so they are mixed again to spread evenly.
     # Settled rows only pass through the grouping: a key of their own spreads them.
-    anchor = np.where(settled, arrays.mixed(first.astype(np.uint64) + anchor), anchor)
-    # Fingerprints that nothing asks for are zero, which costs next to nothing in the shuffle.
-    extent = np.where(settled, np.uint64(0), extent)
-    left = np.where(settled | (left_windows == 0), np.uint64(0), left)
-    right = np.where(settled | (left_windows == windows_each), np.uint64(0), right)
-    columns = (
-        anchor[heads].view(np.int64),
-        extent[heads].view(np.int64),
-        ids[doc[heads]],
-        (first - offsets[doc] + bases[doc])[heads],
-        windows.astype(np.int32),
-        settled[heads],
-        left_windows[heads],
-        # Half a fingerprint is enough beside that of the anchor, and only rules windows out.
-        left[heads].astype(np.uint32).view(np.int32),
-        right[heads].astype(np.uint32).view(np.int32),
-    )
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, f.type) for c, f in zip(columns, SEGMENT_SCHEMA)], schema=SEGMENT_SCHEMA
-    )
-
-
-def _segment_task(window: int, gram: int, words: bool):
+    own = np.where(settled, first[heads].astype(np.uint64), np.uint64(0))
+    keys = arrays.mixed(anchor[heads] + own)
+    rows = np.zeros(len(heads), SEGMENT)
+    rows["doc_id"] = ids[doc]
+    rows["first"] = first[heads] - offsets[doc] + bases[doc]
+    rows["windows"] = np.add.reduceat(windows, heads)
+    rows["settled"] = settled
+    # What nothing asks for is zero, which costs next to nothing in the shuffle.
+    zero, left_windows = np.uint64(0), np.where(settled, 0, left_windows[heads])
+    rows["anchor"] = np.where(settled, zero, keys >> np.uint64(GROWN_BITS))
+    rows["extent"] = np.where(settled, zero, extent[heads])
+    rows["left_windows"] = left_windows
+    # Part of a fingerprint is enough beside that of the anchor, and only rules windows out.
+    cut = np.uint64(64 - GROWN_BITS)
+    rows["left"] = np.where(left_windows == 0, zero, left[heads] >> cut)
+    on_right = ~settled & (left_windows < windows[heads])
+    rows["right"] = np.where(on_right, right[heads] >> cut, zero)
+    return rows, keys
+
+
+def _segment_task(window: int, gram: int, words: bool, bits: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -214,62 +214,108 @@ def _segment_task(window: int, gram: int, words: bool):
                 size, symbols_of = len(flat), lambda a, b: values[flat[a:b]]
             found = segments(symbols_of, size, offsets, window, gram)
             if len(found[0]):
-                yield _batch_rows(ids, bases, offsets, found)
+                yield packed(*_batch_rows(ids, bases, offsets, found), bits)
 
     return task
 
 
-def _grown_recurs(side: str, has_windows: Column) -> Column:
-    """Whether the anchor grown to one side stands in several documents."""
-    same = Window.partitionBy("anchor", side)
-    holder = F.when(has_windows, F.col("doc_id"))
-    return has_windows & (F.min(holder).over(same) < F.max(holder).over(same))
+def _grown_recurs(rows: np.ndarray, side: str, asks: np.ndarray) -> np.ndarray:
+    """Which of the rows that ask have an anchor that, grown to one side, stands in several of
+    their documents."""
+    keys = (rows["anchor"][asks] << np.uint64(GROWN_BITS)) | rows[side][asks]
+    low, high = holders(keys, rows["doc_id"][asks])
+    found = np.zeros(len(rows), dtype=bool)
+    found[asks] = low < high
+    return found
+
+
+def packed_runs(
+    doc_id: np.ndarray, first: np.ndarray, windows: np.ndarray | int, bits: int
+) -> pa.RecordBatch:
+    """Runs of window positions, dealt out by document for :func:`runs_by_text`."""
+    rows = np.empty(len(doc_id), RUN)
+    rows["doc_id"], rows["first"], rows["windows"] = doc_id, first, windows
+    return packed(rows, arrays.mixed(doc_id.astype(np.uint64)), bits)
+
+
+def _recurring_in_group(bits: int):
+    """Compare the segments of one group of anchors; see :func:`recurring_segments`."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        rows = unpacked(group.column("packed"), SEGMENT)
+        covered = rows["settled"].copy()
+        asks = np.flatnonzero(~covered)
+        ids = rows["doc_id"][asks]
+        covered[asks] = holders(rows["extent"][asks], ids)[0] < ids
+        # The earliest text of a passage stays open only if another open segment may need it.
+        left_windows = rows["left_windows"]
+        right_windows = rows["windows"] - left_windows
+        on_left = _grown_recurs(rows, "left", ~covered & (left_windows > 0))
+        on_right = _grown_recurs(rows, "right", ~covered & (right_windows > 0))
+        first = rows["first"] + np.where(on_left, 0, left_windows)
+        windows = on_left * left_windows + on_right * right_windows
+        is_open = on_left | on_right
+        whole = packed_runs(*(rows[name][covered] for name in RUN.names), bits)
+        part = packed_runs(rows["doc_id"][is_open], first[is_open], windows[is_open], bits)
+        return pa.concat_tables(
+            pa.Table.from_batches([runs]).append_column("covered", pa.array([flag] * len(runs), pa.bool_()))
+            for runs, flag in ((whole, True), (part, False))
+        )
+
+    return compare
 
 
 def recurring_segments(
-    documents: DataFrame, window: int, gram: int, words: bool = False
+    documents: DataFrame, window: int, gram: int, bits: int, words: bool = False
 ) -> DataFrame:
     """Segments of ``documents`` (doc_id, base, text) that may recur in another document.
 
-    Columns: ``doc_id``; ``first`` (position of the first window, in bytes or words) and
-    ``windows`` (their number); ``anchor``; ``covered``: true if every window of the segment
-    also starts in a document with a smaller id, false if that is still open. Open segments
-    include those that only serve as the earlier text of others.
+    Packed runs of windows (see :func:`runs_by_text`), with ``covered``: true if every window of
+    the run also starts in a document with a smaller id, false if that is still open. Open
+    segments include those that only serve as the earlier text of others. ``bits``: see
+    :func:`dimcal.llm.packing.group_bits`.
     """
-    found = documents.select("doc_id", "base", "text").mapInArrow(
-        _segment_task(window, gram, words), SEGMENTS
-    )
-    anchored = Window.partitionBy("anchor")
-    same_extent = Window.partitionBy("anchor", "extent")
-    settled: Column = F.col("settled")
-    is_open = ~F.col("covered")
-    left_windows, right_windows = F.col("left_windows"), F.col("windows") - F.col("left_windows")
-    on_left = F.when(F.col("on_left"), left_windows).otherwise(0)
-    on_right = F.when(F.col("on_right"), right_windows).otherwise(0)
     return (
-        found.withColumn("_low", F.min("doc_id").over(anchored))
-        .withColumn("_high", F.max("doc_id").over(anchored))
-        .withColumn("_one_extent", F.min("extent").over(anchored) == F.max("extent").over(anchored))
-        .where(settled | (F.col("_low") < F.col("_high")))
-        .withColumn("covered", settled | (F.min("doc_id").over(same_extent) < F.col("doc_id")))
-        # The first text of a passage that recurs in one form only has nothing left to settle.
-        .where(F.col("covered") | ~F.col("_one_extent"))
-        .withColumn("on_left", _grown_recurs("left", is_open & (left_windows > 0)))
-        .withColumn("on_right", _grown_recurs("right", is_open & (right_windows > 0)))
-        .where("covered OR on_left OR on_right")
-        .select(
-            "doc_id",
-            (F.col("first") + F.when(is_open & ~F.col("on_left"), left_windows).otherwise(0)).alias("first"),
-            F.when(is_open, on_left + on_right).otherwise(F.col("windows")).alias("windows"),
-            "anchor",
-            "covered",
-        )
+        documents.select("doc_id", "base", "text")
+        .mapInArrow(_segment_task(window, gram, words, bits), PACKED)
+        .groupBy("key_group")
+        .applyInArrow(_recurring_in_group(bits), f"{PACKED}, covered boolean")
     )
 
 
 RUNS = "array<struct<first:bigint,windows:bigint>>"
 
 
+def _runs_of_texts(group: pa.Table) -> pa.Table:
+    rows = unpacked(group.column("packed"), RUN)
+    rows = rows.take(np.lexsort((rows["first"], rows["doc_id"])))
+    ids, first, windows = (rows[name].astype(np.int64) for name in RUN.names)
+    within = first % TEXT_ROOM
+    base = first - within
+    new_text = np.ones(len(rows), dtype=bool)
+    new_text[1:] = (ids[1:] != ids[:-1]) | (base[1:] != base[:-1])
+    # Runs that adjoin become one.
+    new_run = new_text.copy()
+    new_run[1:] |= first[1:] != first[:-1] + windows[:-1]
+    heads, texts = np.flatnonzero(new_run), np.flatnonzero(new_text)
+    runs = pa.StructArray.from_arrays(
+        [pa.array(within[heads]), pa.array(np.add.reduceat(windows, heads))], names=["first", "windows"]
+    )
+    lists = np.append(np.searchsorted(heads, texts), len(heads)).astype(np.int32)
+    return pa.table(
+        {"doc_id": ids[texts], "base": base[texts], "runs": pa.ListArray.from_arrays(lists, runs)}
+    )
+
+
+def runs_by_text(runs: DataFrame) -> DataFrame:
+    """Packed runs as one row per text: doc_id, base and ``runs``, counted from the text's start."""
+    return (
+        runs.select("key_group", "packed")
+        .groupBy("key_group")
+        .applyInArrow(_runs_of_texts, f"doc_id long, base long, runs {RUNS}")
+    )
+
+
 def with_runs(documents: DataFrame, bases: DataFrame, covered: DataFrame) -> DataFrame:
     """Each input row as the struct ``document``, beside the covered ``runs`` of its text.
 
@@ -277,7 +323,7 @@ def with_runs(documents: DataFrame, bases: DataFrame, covered: DataFrame) -> Dat
     """
     runs = (
         covered.withColumn("base", own_base())
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("base").alias("_start"))
+        .groupBy("doc_id", "base")
         .agg(
             F.collect_list(
                 F.struct(
@@ -287,6 +333,12 @@ def with_runs(documents: DataFrame, bases: DataFrame, covered: DataFrame) -> Dat
             ).alias("runs")
         )
     )
+    return beside_runs(documents, bases, runs)
+
+
+def beside_runs(documents: DataFrame, bases: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each input row as the struct ``document``, beside the ``runs`` (doc_id, base, runs) of its text."""
+    runs = runs.select(F.col("doc_id").alias("_doc"), F.col("base").alias("_start"), "runs")
     rows = with_base(
         documents.select(F.struct("*").alias("document")), bases, "document.doc_id", "document.text"
     )

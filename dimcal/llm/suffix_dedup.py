@@ -1,6 +1,6 @@
 """Remove byte strings that an earlier document already holds, by ranking text positions.
 
-This is distributed prefix doubling over a sample of the suffixes. Spark sorts pairs of
+This is distributed prefix doubling over a sample of the suffixes. Spark groups pairs of
 (rank, position), where the rank stands for the first bytes of the suffix; positions whose
 rank is unique cannot start a repeat and leave, the others are ranked again over more bytes:
 
@@ -11,7 +11,7 @@ rank is unique cannot start a repeat and leave, the others are ranked again over
    of a repeated passage.
 
 A rank is a 64-bit fingerprint of the bytes rather than an order number, so a round needs no
-global renumbering. The last round folds the first rank into its own, which halves what is sorted.
+global renumbering. Pairs travel packed, many in one value (see :mod:`dimcal.llm.packing`).
 """
 
 from __future__ import annotations
@@ -20,89 +20,92 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcal.llm import arrays
+from dimcal.llm.packing import PACKED, group_bits, holders, packed, unpacked
 from dimcal.llm.recurring import (
+    beside_runs,
     kept_mask,
-    own_base,
+    packed_runs,
     recurring_segments,
     run_arrays,
+    runs_by_text,
     text_bases,
     with_base,
-    with_runs,
 )
 from dimcal.llm.storage import read_input, stored
 
 #: Shortest byte string that counts as a repeat.
 REPEAT_BYTES = 50
 FIRST_RANK_BYTES = 14
+#: A position on its way to the others with its rank.
+POSITION = np.dtype([("rank", "<u8"), ("doc_id", "<i8"), ("first", "<i8")])
 
 
-def _rank_positions(length: int):
-    """Rank every open position of a document over ``length`` bytes."""
+def _rank_positions(length: int, bits: int):
+    """Rank every open position of the documents over ``length`` bytes."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = arrays.byte_symbols()
-        for batch in batches:
+        for batch in arrays.small_batches(batches):
             flat, offsets = arrays.flat_bytes(batch.column("text"))
             bounds, first, windows = run_arrays(batch.column("runs"))
-            anchors = np.asarray(batch.column("anchors").flatten())
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            bases = batch.column("base").to_numpy(zero_copy_only=False)
-            for i in range(len(ids)):
-                own = slice(bounds[i], bounds[i + 1])
-                hashed = arrays.Sequences(values[flat[offsets[i] : offsets[i + 1]]])
-                counts = windows[own]
-                skipped = np.cumsum(counts) - counts
-                at = np.repeat(first[own] - skipped, counts) + np.arange(counts.sum())
-                within = np.repeat(anchors[own], counts).view(np.uint64)
-                rank = arrays.mixed(hashed(at, at + length) + within)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(rank.view(np.int64)),
-                        pa.array(np.full(len(at), ids[i])),
-                        pa.array(at + bases[i]),
-                    ],
-                    names=["rank", "doc_id", "first"],
-                )
+            doc = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            # Only the stretches with open positions are read, laid end to end.
+            sizes = windows + (length - 1)
+            begins = np.cumsum(sizes) - sizes
+            stretches = flat[_counted_from(offsets[doc] + first, sizes)]
+            ranks = arrays.Sequences(values[stretches]).every(length)
+            rows = np.empty(int(windows.sum()), POSITION)
+            rows["rank"] = ranks[_counted_from(begins, windows)]
+            rows["doc_id"] = np.repeat(batch.column("doc_id").to_numpy()[doc], windows)
+            rows["first"] = _counted_from(batch.column("base").to_numpy()[doc] + first, windows)
+            yield packed(rows, rows["rank"], bits)
 
     return task
 
 
+def _counted_from(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from ``starts[i]``, for each i in turn."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _later_positions(bits: int):
+    """Positions whose rank also stands in a document with a smaller id."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        rows = unpacked(group.column("packed"), POSITION)
+        later = holders(rows["rank"], rows["doc_id"])[0] < rows["doc_id"]
+        runs = packed_runs(rows["doc_id"][later], rows["first"][later], 1, bits)
+        return pa.Table.from_batches([runs])
+
+    return compare
+
+
 def repeated_positions(
     documents: DataFrame, bases: DataFrame, length: int = REPEAT_BYTES
 ) -> DataFrame:
     """Runs of positions whose ``length``-byte string also starts in a smaller doc_id.
 
-    Columns doc_id, first (byte position) and windows (how many positions follow on).
+    One row per text that has any: doc_id, base and ``runs`` (first byte position, and how many
+    positions follow on).
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    bits = group_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     texts = with_base(texts, bases, "doc_id", "text")
-    found = stored(recurring_segments(texts, length, FIRST_RANK_BYTES), "suffix_dedup")
-    still_open = (
-        found.where("NOT covered")
-        .withColumn("base", own_base())
-        .withColumn("first", F.col("first") - F.col("base"))
-        .groupBy("doc_id", "base")
-        .agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("runs"))
-        .withColumn("anchors", F.col("runs.anchor"))
-    )
+    found = stored(recurring_segments(texts, length, FIRST_RANK_BYTES, bits), "suffix_dedup")
     ranked = (
-        texts.join(still_open, ["doc_id", "base"])
-        .select("doc_id", "base", "text", "runs", "anchors")
-        .mapInArrow(_rank_positions(length), "rank long, doc_id long, first long")
+        texts.join(runs_by_text(found.where("NOT covered")), ["doc_id", "base"])
+        .select("doc_id", "base", "text", "runs")
+        .mapInArrow(_rank_positions(length, bits), PACKED)
     )
-    same = Window.partitionBy("rank")
     # Written, so that its shuffles are gone before the texts are dealt out again.
     settled = stored(
-        ranked.withColumn("_earliest", F.min("doc_id").over(same))
-        .where("_earliest < doc_id")
-        .select("doc_id", "first", F.lit(1).alias("windows")),
-        "suffix_dedup",
+        ranked.groupBy("key_group").applyInArrow(_later_positions(bits), PACKED), "suffix_dedup"
     )
-    return found.where("covered").select("doc_id", "first", "windows").unionByName(settled)
+    return runs_by_text(found.where("covered").select("key_group", "packed").unionByName(settled))
 
 
 def _cut_bytes(length: int):
@@ -143,7 +146,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> D
     a doc_id never remove each other, and each is cut by its own text. The kept bytes may split a character at a cut.
     """
     bases = text_bases(documents)
-    runs = with_runs(documents, bases, repeated_positions(documents, bases, length))
+    runs = beside_runs(documents, bases, repeated_positions(documents, bases, length))
     return runs.select("document", _cut_bytes(length)("document.text", "runs").alias("cut"))
 
 

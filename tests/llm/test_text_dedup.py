@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from dimcal.llm import phrase_dedup, simhash_dedup
+from dimcal.llm import packing, phrase_dedup, recurring, simhash_dedup
 from dimcal.llm.components import connected_components
 from dimcal.llm.phrase_dedup import remove_repeated_passages
 from dimcal.llm.suffix_dedup import remove_repeated_bytes
@@ -65,6 +66,30 @@ def test_repeated_bytes_match_brute_force(documents):
         assert row.n_spans == sum(not k and (i == 0 or own[i - 1]) for i, k in enumerate(own))
 
 
+def test_positions_travel_packed(spark):
+    """A row per position or anchor would make the shuffle outgrow the text many times."""
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(400_000))
+    rows = [(i, 0, text[i * 40_000 : (i + 1) * 40_000]) for i in range(10)]
+    texts = spark.createDataFrame(rows, "doc_id long, base long, text string").coalesce(1)
+    sent = texts.mapInArrow(recurring._segment_task(50, 14, False, 8), packing.PACKED)
+    assert sent.count() <= 256
+    size = sent.agg(F.sum(F.octet_length("packed"))).first()[0]
+    assert size % recurring.SEGMENT.itemsize == 0
+    assert size // recurring.SEGMENT.itemsize > 400_000 // 37
+
+
+def test_packed_rows_come_back_whole_with_their_group():
+    kind = np.dtype([("key", "<u8"), ("id", "<i8"), ("flag", "?")])
+    rows = np.zeros(1000, kind)
+    rows["key"] = np.random.default_rng(6).integers(0, 1 << 63, 1000, np.uint64) * np.uint64(2)
+    rows["id"] = np.arange(1000) - 500
+    batch = packing.packed(rows, rows["key"], 3)
+    assert batch.column("key_group").to_pylist() == list(range(8))
+    back = packing.unpacked(pa.chunked_array([batch.column("packed")]), kind)
+    assert np.array_equal(np.sort(back, order="key"), np.sort(rows, order="key"))
+
+
 def test_repeated_passages_match_brute_force(documents):
     words = {i: re.findall(WORD, t or "") for i, t in made_up_documents().items()}
     kept = earliest_kept(words, 13)
